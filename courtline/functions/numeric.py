@@ -23,6 +23,62 @@ def round_scaled_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def _split(a: Column) -> tuple[Column, Column]:
+    """Dekker's split of a double into two halves of 26 bits each."""
+    c = F.lit(134217729.0) * a
+    hi = c - (c - a)
+    return hi, a - hi
+
+
 def round_nearest(c: Column, digits: int) -> Column:
-    pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.call_function("format_number", c, F.lit(pattern)).try_cast("double")
+    """Round to the decimal nearest the double's exact binary value, exact
+    halves to even (the rule of Python's ``round``).
+
+    ``x * 10^d`` is formed exactly as ``p + e`` (Dekker's two-product, in
+    plain double arithmetic), so a value whose shortest decimal text looks
+    like a tie, such as ``0.0685``, rounds by the side its binary value
+    actually lies on.
+    """
+    scale = float(10 ** digits)
+    s_hi = float(int(scale) >> 26 << 26) if scale >= 2 ** 26 else scale
+    s_lo = scale - s_hi
+    p = c * F.lit(scale)
+    x_hi, x_lo = _split(c)
+    e = ((x_hi * F.lit(s_hi) - p) + x_hi * F.lit(s_lo) + x_lo * F.lit(s_hi)) + x_lo * F.lit(s_lo)
+    f = F.floor(p).cast("double")
+    frac = p - f
+    up = (frac > 0.5) | ((frac == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(f, F.lit(2.0)) == 1.0))))
+    rounded = F.when(up, f + 1.0).otherwise(f) / F.lit(scale)
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(rounded)
+
+
+_COARSE = 2.0 ** 20
+_FINE = 2.0 ** 72
+_FINE_INT = 2 ** 72
+
+
+def mean_round_nearest(c: Column, digits: int) -> Column:
+    """Aggregate: the exact mean of ``c`` rounded to ``digits`` decimals,
+    exact halves to even, independent of the order rows are summed in.
+
+    Each double is split exactly into a coarse part on a 2^-20 grid and a
+    fine remainder on a 2^-72 grid; both scale to integers, which are
+    summed exactly as decimals. The mean's side of the rounding tie is then
+    decided in integer arithmetic. Exact for values from 2^-20 to 2^43 in
+    magnitude, and within one unit in the last place below that.
+    """
+    scale = 10 ** digits
+    coarse = F.rint(c * F.lit(_COARSE))
+    fine = (c - coarse / F.lit(_COARSE)) * F.lit(_FINE)
+    big = "decimal(38,0)"
+    coarse_sum = F.sum(coarse.cast("bigint").cast(big))
+    fine_sum = F.sum(fine.cast("bigint").cast(big))
+    n = F.count(c)
+    numerator = coarse_sum * F.lit(2 ** 52).cast("decimal(20,0)") + fine_sum
+    approx = numerator.cast("double") / (n.cast("double") * F.lit(_FINE))
+    k = F.floor(approx * F.lit(float(scale)))
+    lhs = numerator * F.lit(2 * scale).cast("decimal(10,0)")
+    rhs = (k * 2 + 1).cast(big) * n.cast(big) * F.lit(str(_FINE_INT)).cast("decimal(24,0)")
+    rounded = (F.when(lhs > rhs, k + 1).when(lhs < rhs, k)
+               .otherwise(F.when(F.pmod(k, F.lit(2)) == 0, k).otherwise(k + 1)))
+    return F.when(n > 0, rounded.cast("double") / F.lit(float(scale)))

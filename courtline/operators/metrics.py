@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.numeric import round_nearest
+from courtline.functions.numeric import mean_round_nearest
 from courtline.functions.ordering import sequence_number
 from courtline.schemas import METRICS
 
@@ -23,15 +23,13 @@ def import_advanced_metrics(matched: DataFrame) -> DataFrame:
     """Unweighted means of the matched metrics per player and season.
 
     Missing values were zero-filled by the match, so they stay in the
-    count. ``metric_id`` numbers the rows by their lowest matched
-    ``stat_id``.
+    count. Means come from exact decimal sums, so the rounded figures do
+    not depend on the order the rows are summed in. ``metric_id`` numbers
+    the rows by their lowest matched ``stat_id``.
     """
     means = matched.groupBy("player_id", "season").agg(
         F.min("stat_id").alias("first_stat_id"),
-        *[F.avg(m).alias(m) for m in METRICS],
+        *[mean_round_nearest(F.col(m), METRIC_DECIMALS[m]).alias(m) for m in METRICS],
     )
     numbered = sequence_number(means, [F.col("first_stat_id").asc()], "metric_id")
-    return numbered.select(
-        "metric_id", "player_id", "season",
-        *[round_nearest(F.col(m), METRIC_DECIMALS[m]).alias(m) for m in METRICS],
-    )
+    return numbered.select("metric_id", "player_id", "season", *METRICS)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from pathlib import Path
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -91,9 +92,21 @@ def build_league(feeds: Feeds, seasons: Iterable[str] | None = games_ops.DEFAULT
     )
 
 
+def _code_version() -> str:
+    """A digest of this package's source, so staged tables built by other
+    code are never reused."""
+    digest = hashlib.sha256()
+    package = Path(__file__).resolve().parents[1]
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     listing = fs.listing(spark, root)
-    payload = json.dumps({"root": root, "files": listing, **extra}, sort_keys=True)
+    payload = json.dumps({"root": root, "files": listing, "code": _code_version(), **extra}, sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
 
@@ -132,3 +145,14 @@ def season_values(feeds: Feeds) -> list[str]:
 
 def null_safe_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def league_tables_sql(seasons: Iterable[str] | None = None) -> str:
+    """DuckDB statement prefix defining the league tables from the raw
+    feeds (registered as views under their names), for checking results."""
+    text = (Path(__file__).with_name("league_tables.sql")).read_text()
+    if seasons is None:
+        flt = "TRUE"
+    else:
+        flt = "season IN (" + ", ".join("'" + s.replace("'", "''") + "'" for s in sorted(set(seasons))) + ")"
+    return text.replace("{season_filter}", flt)
