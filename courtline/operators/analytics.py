@@ -161,3 +161,102 @@ def out_but_played(typed_injuries: DataFrame, game_log_rows: DataFrame) -> DataF
         F.max("minutes_played").alias("minutes_played"))
     return out.join(played, (out.player_id == played.player_id) & (out.report_date == played.game_date)).select(
         "injury_id", out.player_id, "report_date", "game_id", "minutes_played")
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+_TEAM_GAMES = """
+, tg AS (
+    SELECT game_id, season, home_team_id AS team_id, TRUE AS is_home,
+           coalesce(home_score > away_score, FALSE) AS won FROM games
+    UNION ALL
+    SELECT game_id, season, away_team_id, FALSE, NOT coalesce(home_score > away_score, FALSE) FROM games
+)
+"""
+TEAM_RECORDS_SQL = _TEAM_GAMES + """
+SELECT team_id, season, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE NOT won) AS losses,
+       count(*) FILTER (WHERE won AND is_home) AS home_wins,
+       count(*) FILTER (WHERE won AND NOT is_home) AS away_wins
+FROM tg GROUP BY team_id, season
+"""
+HEAD_TO_HEAD_SQL = """
+SELECT least(home_team_id, away_team_id) AS team_a_id, greatest(home_team_id, away_team_id) AS team_b_id,
+       count(*) AS games,
+       count(*) FILTER (WHERE CASE WHEN coalesce(home_score > away_score, FALSE) THEN home_team_id ELSE away_team_id END
+                              = least(home_team_id, away_team_id)) AS team_a_wins,
+       count(*) FILTER (WHERE CASE WHEN coalesce(home_score > away_score, FALSE) THEN home_team_id ELSE away_team_id END
+                              <> least(home_team_id, away_team_id)) AS team_b_wins
+FROM games WHERE home_team_id <> away_team_id GROUP BY 1, 2
+"""
+TEAM_STRENGTH_VS_RESULTS_SQL = _TEAM_GAMES + """
+, summary AS (
+    SELECT t.team_id, t.abbreviation AS team,
+           ((200 * sum(s.points) + count(*)) // (2 * count(*))) / 100.0 AS average_points,
+           CASE WHEN sum(s.field_goals_attempted) > 0 THEN
+               ((2000 * sum(s.field_goals_made) + sum(s.field_goals_attempted)) // (2 * sum(s.field_goals_attempted))) / 1000.0
+           END AS field_goal_pct
+    FROM player_game_stats s JOIN players p ON p.player_id = s.player_id JOIN teams t ON t.team_id = p.team_id
+    GROUP BY t.team_id, t.abbreviation
+),
+record AS (SELECT team_id, count(*) AS games, count(*) FILTER (WHERE won) AS wins FROM tg GROUP BY team_id)
+SELECT s.team, s.average_points, s.field_goal_pct, coalesce(r.games, 0) AS games, coalesce(r.wins, 0) AS wins,
+       CASE WHEN r.games > 0 THEN ((2000 * r.wins + r.games) // (2 * r.games)) / 1000.0 END AS win_pct
+FROM summary s LEFT JOIN record r ON r.team_id = s.team_id
+ORDER BY s.average_points DESC, s.team
+"""
+RECONCILE_SCORES_SQL = """
+, box AS (SELECT game_id, team_id, sum(points) AS box_points FROM lines GROUP BY game_id, team_id),
+sides AS (
+    SELECT game_id, 'home' AS side, home_team_id AS team_id, home_score AS reported FROM games
+    UNION ALL SELECT game_id, 'away', away_team_id, away_score FROM games
+)
+SELECT s.game_id, s.side, s.team_id, s.reported, coalesce(b.box_points, 0) AS box_points,
+       s.reported - coalesce(b.box_points, 0) AS difference
+FROM sides s LEFT JOIN box b ON b.game_id = s.game_id AND b.team_id = s.team_id
+WHERE s.reported IS NULL OR s.reported <> coalesce(b.box_points, 0)
+"""
+PLAYER_TEAM_STINTS_SQL = """
+SELECT player_id, team_id, season, min(game_date) AS first_game_date, max(game_date) AS last_game_date,
+       count(DISTINCT game_id) AS games
+FROM lines GROUP BY player_id, team_id, season
+"""
+PLAYER_SEASON_SUMMARY_SQL = """
+SELECT s.player_id, g.season, count(*) AS games, sum(s.points) AS total_points,
+       avg(s.points) AS average_points, avg(s.rebounds) AS average_rebounds,
+       avg(s.assists) AS average_assists, avg(s.minutes_played) AS average_minutes
+FROM player_game_stats s JOIN games g ON g.game_id = s.game_id GROUP BY s.player_id, g.season
+"""
+TOP_SCORING_BY_SEASON_SQL = """
+SELECT * FROM (
+    SELECT g.season, CAST(row_number() OVER (PARTITION BY g.season ORDER BY s.points DESC, s.stat_id) AS INTEGER) AS rank,
+           s.stat_id, s.player_id, s.game_id, s.points
+    FROM player_game_stats s JOIN games g ON g.game_id = s.game_id
+) WHERE rank <= 5
+"""
+_PLAYER_GAME_LOG = """
+, pgl AS (
+    SELECT l.stat_id, l.game_id, l.game_date, l.season, l.player_id, l.team_id,
+           CASE WHEN l.team_id = g.home_team_id THEN g.away_team_id
+                WHEN l.team_id = g.away_team_id THEN g.home_team_id END AS opponent_team_id,
+           CASE WHEN l.team_id = g.home_team_id THEN TRUE
+                WHEN l.team_id = g.away_team_id THEN FALSE END AS is_home,
+           l.minutes_played, l.points, l.rebounds, l.assists, m.offensive_rating, m.usage_rate
+    FROM lines l JOIN games g ON g.game_id = l.game_id LEFT JOIN matched m ON m.stat_id = l.stat_id
+)
+"""
+PLAYER_GAME_LOG_SQL = _PLAYER_GAME_LOG + "SELECT * FROM pgl"
+SEASON_TEAM_LEADERS_SQL = _PLAYER_GAME_LOG + """
+SELECT season, team_id, player_id, games, total_points,
+       CASE WHEN total_points >= 0 THEN ((200 * total_points + games) // (2 * games)) / 100.0
+            ELSE -((200 * (-total_points) + games) // (2 * games)) / 100.0 END AS average_points
+FROM (SELECT season, team_id, player_id, count(DISTINCT game_id) AS games, sum(points) AS total_points
+      FROM pgl GROUP BY season, team_id, player_id)
+QUALIFY row_number() OVER (PARTITION BY season, team_id ORDER BY total_points DESC, player_id) = 1
+"""
+OUT_BUT_PLAYED_SQL = _PLAYER_GAME_LOG + """
+SELECT i.injury_id, i.player_id, i.report_date, p.game_id, max(p.minutes_played) AS minutes_played
+FROM typed_injuries i JOIN pgl p ON p.player_id = i.player_id AND p.game_date = i.report_date
+WHERE lower(regexp_replace(i.status, '^\\s+|\\s+$', '', 'g')) = 'out' AND i.report_date IS NOT NULL
+GROUP BY i.injury_id, i.player_id, i.report_date, p.game_id
+"""

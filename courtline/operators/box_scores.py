@@ -227,3 +227,42 @@ def feed_landing_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+BOX_SCORE_VERSIONS_SQL = "SELECT * FROM versions"
+UNIFIED_BOX_SCORES_SQL = "SELECT * FROM unified"
+PLAYER_GAME_STATS_SQL = "SELECT * FROM player_game_stats"
+PLAYER_LINES_WITHOUT_IDS_SQL = """
+SELECT game_id, player_id, minutes_played, points, rebounds, assists, steals, blocks, turnovers,
+       field_goals_made, field_goals_attempted, three_points_made, three_points_attempted,
+       free_throws_made, free_throws_attempted
+FROM player_game_stats
+"""
+MATCHED_ADVANCED_ROWS_SQL = """
+SELECT stat_id, game_id, player_id, usage_rate, true_shooting_pct, player_efficiency_rating,
+       offensive_rating, defensive_rating
+FROM matched
+"""
+MINUTES_SQL = "SELECT t AS minutes_text, minutes_played FROM minute_values"
+BOX_SCORE_REJECTS_SQL = """
+SELECT * FROM (
+    SELECT u.game_id, u.row_seq, u.version, u.player_id, u.minutes_text,
+           CASE WHEN u.player_id IS NULL THEN 'no_player_id'
+                WHEN u.minutes_text IS NULL
+                  OR regexp_replace(u.minutes_text, '^\\s+|\\s+$', '', 'g') IN ('', '0', '0:00', 'PT00M00.00S')
+                THEN 'not_played'
+                WHEN mv.minutes_played IS NULL THEN 'bad_minutes' END AS reason
+    FROM unified u LEFT JOIN minute_values mv ON mv.t IS NOT DISTINCT FROM u.minutes_text
+) WHERE reason IS NOT NULL
+"""
+FEED_LANDING_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, g AS game_id, landings, first_landed_at, latest_landed_at,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed}) d WHERE d.{gid} = per.g AND d.landed_at = per.latest_landed_at) AS latest_rows,
+       n_rows - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed}) d WHERE d.{gid} = per.g) AS repeated_rows
+FROM (SELECT {gid} AS g, count(DISTINCT landed_at) AS landings, min(landed_at) AS first_landed_at,
+             max(landed_at) AS latest_landed_at, count(*) AS n_rows FROM {feed} GROUP BY {gid}) per"""
+    for feed, gid in [("box_trad_v3", "gameId"), ("box_trad_v2", "GAME_ID"),
+                      ("box_adv_v3", "gameId"), ("box_adv_v2", "GAME_ID")]
+)

@@ -98,3 +98,14 @@ def all_seasons(game_log: DataFrame, league_id: str = LEAGUE_ID,
     """The distinct seasons of the league's regular-season rows."""
     return (game_log.filter((F.col("league_id") == league_id) & (F.col("season_type") == season_type))
             .select("season").distinct())
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+SEASON_GAME_LOG_SQL = "SELECT * FROM gl"
+GAMES_SQL = "SELECT * FROM games"
+UNPAIRED_GAME_GROUPS_SQL = """
+SELECT GAME_ID AS game_id, row_count, home_rows, away_rows FROM game_groups
+WHERE NOT (row_count = 2 AND home_rows = 1 AND away_rows = 1)
+"""
+LATEST_GAMES_SQL = "SELECT * FROM games ORDER BY game_date DESC, game_id LIMIT 5"

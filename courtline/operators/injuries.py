@@ -64,3 +64,33 @@ def latest_injury_status(typed: DataFrame, with_description: bool = False) -> Da
               .agg(F.max_by(F.struct(*cols), F.struct("report_date", "injury_id")).alias("r")))
     return latest.select("player_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+TYPED_INJURIES_SQL = "SELECT * FROM typed_injuries"
+INJURIES_SQL = "SELECT * FROM injuries"
+INJURY_FILE_REJECTS_SQL = """
+, d AS (SELECT DISTINCT * FROM injury_reports)
+SELECT injury_id, 'report_date' AS column_name, report_date AS value FROM d
+WHERE report_date IS NULL OR NOT regexp_matches(report_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+   OR TRY_CAST(report_date AS DATE) IS NULL
+UNION ALL
+SELECT injury_id, 'expected_return_date', expected_return_date FROM d
+WHERE expected_return_date IS NOT NULL AND expected_return_date <> ''
+  AND (NOT regexp_matches(expected_return_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+       OR TRY_CAST(expected_return_date AS DATE) IS NULL)
+UNION ALL
+SELECT injury_id, 'status', status FROM d
+WHERE status IS NULL OR status NOT IN ('Available', 'Questionable', 'Doubtful', 'Out')
+"""
+CURRENT_INJURY_STATUS_SQL = """
+SELECT player_id, injury_id, report_date, status, expected_return_date FROM injuries
+WHERE report_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY report_date DESC, injury_id DESC) = 1
+"""
+LATEST_REPORT_PER_PLAYER_SQL = """
+SELECT player_id, injury_id, report_date, status, description, expected_return_date FROM typed_injuries
+WHERE report_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY report_date DESC, injury_id DESC) = 1
+"""

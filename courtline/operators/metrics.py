@@ -33,3 +33,7 @@ def import_advanced_metrics(matched: DataFrame) -> DataFrame:
     )
     numbered = sequence_number(means, [F.col("first_stat_id").asc()], "metric_id")
     return numbered.select("metric_id", "player_id", "season", *METRICS)
+
+
+# DuckDB statement of this job over the league-table expressions.
+ADVANCED_PLAYER_METRICS_SQL = "SELECT * FROM advanced_player_metrics"

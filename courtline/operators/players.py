@@ -64,3 +64,37 @@ def import_players_with_profiles(lines: DataFrame, player_profile: DataFrame) ->
         F.coalesce("position", F.lit(UNKNOWN)).alias("position"),
         "height_inches", "weight_lbs",
     )
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+SPLIT_PLAYER_NAMES_SQL = """
+SELECT player_name,
+       CASE WHEN nm <> '' THEN regexp_split_to_array(nm, '\\s+')[1] END AS first_name,
+       CASE WHEN nm <> '' THEN array_to_string(regexp_split_to_array(nm, '\\s+')[2:], ' ') END AS last_name
+FROM (SELECT DISTINCT PLAYER_NAME AS player_name,
+             regexp_replace(PLAYER_NAME, '^\\s+|\\s+$', '', 'g') AS nm
+      FROM box_trad_v2 WHERE PLAYER_NAME IS NOT NULL)
+"""
+_PROFILES_SQL = """
+SELECT player_id,
+       CASE WHEN p.POSITION IS NULL OR p.POSITION = '' THEN 'Unknown' ELSE p.POSITION END AS position,
+       CASE WHEN contains(p.HEIGHT, '-')
+             AND regexp_matches(split_part(p.HEIGHT, '-', 1), '^\\s*[+-]?[0-9]+\\s*$')
+             AND regexp_matches(substr(p.HEIGHT, strpos(p.HEIGHT, '-') + 1), '^\\s*[+-]?[0-9]+\\s*$')
+            THEN 12 * CAST(regexp_replace(split_part(p.HEIGHT, '-', 1), '\\s', '', 'g') AS BIGINT)
+                 + CAST(regexp_replace(substr(p.HEIGHT, strpos(p.HEIGHT, '-') + 1), '\\s', '', 'g') AS BIGINT)
+       END AS height_inches,
+       CASE WHEN regexp_matches(p.WEIGHT, '^\\s*[+-]?[0-9]+\\s*$')
+            THEN CAST(regexp_replace(p.WEIGHT, '\\s', '', 'g') AS BIGINT) END AS weight_lbs
+FROM (SELECT player_id, arg_min({'POSITION': POSITION, 'HEIGHT': HEIGHT, 'WEIGHT': WEIGHT}, row_seq) AS p
+      FROM player_profile GROUP BY player_id)
+"""
+CLEAN_PLAYER_PROFILES_SQL = _PROFILES_SQL
+PLAYERS_SQL = "SELECT * FROM players"
+PLAYERS_WITH_PROFILES_SQL = f"""
+, profiles AS ({_PROFILES_SQL})
+SELECT p.player_id, p.team_id, p.first_name, p.last_name, coalesce(pr.position, 'Unknown') AS position,
+       pr.height_inches, pr.weight_lbs
+FROM players p LEFT JOIN profiles pr ON pr.player_id = p.player_id
+"""

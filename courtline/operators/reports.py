@@ -129,3 +129,65 @@ def offensive_rating_leaders(advanced_player_metrics: DataFrame, players: DataFr
     return (rows.orderBy(F.col("offensive_rating").desc(), F.col("metric_id").asc()).limit(k)
             .select(display_name().alias("player"), "team", "true_shooting_pct",
                     "player_efficiency_rating", "offensive_rating"))
+
+
+# DuckDB statements of these reports over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+STAT_LINES_SQL = """
+SELECT p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team,
+       s.minutes_played, s.points, s.rebounds, s.assists, s.turnovers
+FROM player_game_stats s JOIN players p ON p.player_id = s.player_id JOIN teams t ON t.team_id = p.team_id
+"""
+ROSTER_SQL = """
+SELECT p.player_id, p.first_name || ' ' || p.last_name AS player, p.position, t.abbreviation AS team
+FROM players p JOIN teams t ON t.team_id = p.team_id
+ORDER BY team, p.last_name, p.player_id
+"""
+INJURY_REPORT_SQL = """
+SELECT p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team, i.report_date, i.status,
+       i.description, coalesce(strftime(i.expected_return_date, '%Y-%m-%d'), 'TBD') AS expected_return
+FROM injuries i JOIN players p ON p.player_id = i.player_id JOIN teams t ON t.team_id = p.team_id
+WHERE i.status <> 'Available'
+ORDER BY i.report_date DESC, i.injury_id
+"""
+GAME_RESULTS_SQL = """
+SELECT g.game_date, a.abbreviation AS away_team, g.away_score, h.abbreviation AS home_team, g.home_score,
+       CASE WHEN g.home_score > g.away_score THEN h.abbreviation ELSE a.abbreviation END AS winner
+FROM games g JOIN teams h ON h.team_id = g.home_team_id JOIN teams a ON a.team_id = g.away_team_id
+ORDER BY g.game_date, g.game_id
+"""
+# Half away from zero on the exact ratio of non-negative integer sums.
+TEAM_SUMMARY_SQL = """
+SELECT t.abbreviation AS team,
+       ((200 * sum(s.points) + count(*)) // (2 * count(*))) / 100.0 AS average_points,
+       ((200 * sum(s.rebounds) + count(*)) // (2 * count(*))) / 100.0 AS average_rebounds,
+       ((200 * sum(s.assists) + count(*)) // (2 * count(*))) / 100.0 AS average_assists,
+       CASE WHEN sum(s.field_goals_attempted) > 0 THEN
+           ((2000 * sum(s.field_goals_made) + sum(s.field_goals_attempted)) // (2 * sum(s.field_goals_attempted))) / 1000.0
+       END AS field_goal_pct
+FROM player_game_stats s JOIN players p ON p.player_id = s.player_id JOIN teams t ON t.team_id = p.team_id
+GROUP BY t.team_id, t.abbreviation
+ORDER BY average_points DESC, t.team_id
+"""
+TOP_SCORING_SQL = """
+SELECT p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team, g.game_date,
+       s.points, s.rebounds, s.assists
+FROM player_game_stats s JOIN players p ON p.player_id = s.player_id JOIN teams t ON t.team_id = p.team_id
+JOIN games g ON g.game_id = s.game_id
+ORDER BY s.points DESC, s.stat_id LIMIT 5
+"""
+TOP_POINTS_SQL = """
+SELECT player_id, game_id, points FROM player_game_stats ORDER BY points DESC, stat_id LIMIT 5
+"""
+ADVANCED_LEADERS_SQL = """
+SELECT p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team, m.usage_rate,
+       m.true_shooting_pct, m.player_efficiency_rating, m.offensive_rating, m.defensive_rating
+FROM advanced_player_metrics m JOIN players p ON p.player_id = m.player_id JOIN teams t ON t.team_id = p.team_id
+ORDER BY m.offensive_rating DESC, m.metric_id
+"""
+OFFENSIVE_RATING_LEADERS_SQL = """
+SELECT p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team, m.true_shooting_pct,
+       m.player_efficiency_rating, m.offensive_rating
+FROM advanced_player_metrics m JOIN players p ON p.player_id = m.player_id JOIN teams t ON t.team_id = p.team_id
+ORDER BY m.offensive_rating DESC, m.metric_id LIMIT 10
+"""

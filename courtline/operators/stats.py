@@ -189,3 +189,72 @@ def team_points_quantiles_approx(lines: DataFrame, accuracy: int = 10000) -> Dat
         F.percentile_approx(F.col("points").cast("double"), [0.5, 0.9], accuracy).alias("q"))
         .select("team", "n", F.col("q")[0].alias("median_points"), F.col("q")[1].alias("p90_points")))
 
+
+
+# DuckDB statements of these jobs over the league-table expressions of
+# ``courtline/plans/league_tables.sql``, used to check results.
+_STAT_LINES = """
+, sl AS (
+    SELECT s.player_id, p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team,
+           s.minutes_played, CAST(s.points AS DOUBLE) AS points, CAST(s.rebounds AS DOUBLE) AS rebounds,
+           CAST(s.assists AS DOUBLE) AS assists, CAST(s.turnovers AS DOUBLE) AS turnovers
+    FROM player_game_stats s JOIN players p ON p.player_id = s.player_id JOIN teams t ON t.team_id = p.team_id
+)
+"""
+
+
+def _even(expr: str, digits: int) -> str:
+    return f"round_even(({expr}) * {10 ** digits}, 0) / {10 ** digits}"
+
+
+_DESCRIBE_ROWS = [
+    ("count", "CAST(count({m}) AS DOUBLE)"), ("mean", "avg({m})"), ("std", "stddev_samp({m})"),
+    ("min", "min({m})"), ("25%", "quantile_cont({m}, 0.25)"), ("50%", "quantile_cont({m}, 0.5)"),
+    ("75%", "quantile_cont({m}, 0.75)"), ("max", "max({m})"),
+]
+DESCRIBE_STATS_SQL = _STAT_LINES + "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS statistic, "
+    + ", ".join(f"{_even(expr.format(m=m), 2)} AS {m}" for m in MEASURES)
+    + " FROM sl"
+    for label, expr in _DESCRIBE_ROWS
+)
+_PLAYER_COLUMNS = (
+    "count(points) AS games, "
+    f"{_even('avg(points)', 2)} AS average_points, "
+    f"{_even('stddev_samp(points)', 2)} AS points_standard_deviation, "
+    f"{_even('avg(rebounds)', 2)} AS average_rebounds, "
+    f"{_even('avg(assists)', 2)} AS average_assists"
+)
+PLAYER_SUMMARY_SQL = _STAT_LINES + f"""
+SELECT player, {_PLAYER_COLUMNS} FROM sl WHERE player IS NOT NULL GROUP BY player
+ORDER BY average_points DESC, player
+"""
+PLAYER_SUMMARY_BY_ID_SQL = _STAT_LINES + f"""
+SELECT player_id, max(player) AS player, {_PLAYER_COLUMNS} FROM sl GROUP BY player_id
+ORDER BY average_points DESC, player_id
+"""
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    sxy, sxx, syy = f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})"
+    return f"CASE WHEN {sxx} > 0 AND {syy} > 0 THEN {_even(f'{sxy} / sqrt({sxx} * {syy})', 3)} END"
+
+
+CORRELATION_MATRIX_SQL = _STAT_LINES + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS measure, " + ", ".join(f"{_pearson_sql(a, b)} AS {b}" for b in MEASURES) + " FROM sl"
+    for a in MEASURES
+)
+MINUTES_POINTS_FIT_SQL = _STAT_LINES + """
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(points, minutes_played) > 0
+            THEN regr_sxy(points, minutes_played) / regr_sxx(points, minutes_played) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(points, minutes_played) > 0
+            THEN avg(points) - regr_sxy(points, minutes_played) / regr_sxx(points, minutes_played) * avg(minutes_played) END AS intercept,
+       CASE WHEN count(*) >= 2 AND regr_sxx(points, minutes_played) > 0 AND regr_syy(points, minutes_played) > 0
+            THEN regr_sxy(points, minutes_played) / sqrt(regr_sxx(points, minutes_played) * regr_syy(points, minutes_played)) END AS correlation
+FROM sl WHERE minutes_played IS NOT NULL AND points IS NOT NULL
+"""
+DISTINCT_PLAYERS_SQL = """
+SELECT g.season, count(DISTINCT s.player_id) AS players
+FROM player_game_stats s JOIN games g ON g.game_id = s.game_id GROUP BY g.season
+"""

@@ -27,3 +27,7 @@ def import_teams(team_feed: DataFrame, division_lookup: DataFrame) -> DataFrame:
             F.coalesce("division", F.lit(UNKNOWN)).alias("division"),
         )
     )
+
+
+# DuckDB statement of this job over the league-table expressions.
+TEAMS_SQL = "SELECT * FROM teams"

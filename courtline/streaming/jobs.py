@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,8 +135,9 @@ def _read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField("__batch", T.LongType()), T.StructField("batch", T.LongType())])
     log = spark.read.schema(full).parquet(path)
-    newest = log.groupBy(*key).agg(F.max("__batch").alias("__batch"))
-    return log.join(newest, key + ["__batch"], "left_semi").select(*schema.fieldNames())
+    newest = F.max("__batch").over(Window.partitionBy(*key))
+    return log.withColumn("__newest", newest).filter(F.col("__batch") == F.col("__newest")) \
+        .select(*schema.fieldNames())
 
 
 INJURY_STATUS_SCHEMA = T.StructType([
@@ -197,3 +198,13 @@ def stream_landing_monitor(spark: SparkSession, folder: str, out: str,
         F.sum("rows").cast("bigint").alias("row_count"),
         F.when(F.col("feed").isin("player_profile", "injury_reports"), F.lit(None))
         .otherwise(F.count("game_id")).cast("bigint").alias("distinct_games"))
+
+
+# DuckDB statement of the landing monitor's final result, used to check it.
+LANDING_MONITOR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS landed_hour, "
+    f"count(*) AS row_count, "
+    + (f"count(DISTINCT {schemas.GAME_ID_COLUMN[feed]})" if feed in schemas.GAME_ID_COLUMN else "CAST(NULL AS BIGINT)")
+    + f" AS distinct_games FROM {feed} GROUP BY 1, 2"
+    for feed in ALL_FEEDS
+)
