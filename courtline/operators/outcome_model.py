@@ -19,23 +19,32 @@ from courtline.operators.analytics import team_games
 
 # Pseudo-games that pull a short record toward an even one.
 PRIOR_GAMES = 5.0
+# Pseudo-games that pull a team's long-run margin toward zero.
+HISTORY_PRIOR_GAMES = 10.0
 
-FEATURES = ["home_form", "away_form", "home_margin", "away_margin", "form_diff", "margin_diff"]
+FEATURES = ["home_form", "away_form", "home_margin", "away_margin", "home_history", "away_history",
+            "form_diff", "margin_diff", "history_diff"]
 
 
 def team_form(games: DataFrame) -> DataFrame:
-    """Per team and game: smoothed win share and mean margin of the team's
-    earlier games in the same season (strictly earlier dates)."""
+    """Per team and game, from the team's games on strictly earlier dates:
+    smoothed win share and mean margin within the season, and a shrunk
+    mean margin over all earlier seasons too (team strength carries over)."""
     tg = team_games(games).withColumn("day", F.unix_date("game_date"))
-    prior = (Window.partitionBy("team_id", "season").orderBy("day")
-             .rangeBetween(Window.unboundedPreceding, -1))
-    played = F.count(F.lit(1)).over(prior)
-    wins = F.sum(F.col("won").cast("double")).over(prior)
-    margin = F.sum((F.col("scored") - F.col("allowed")).cast("double")).over(prior)
+    margin_of = (F.col("scored") - F.col("allowed")).cast("double")
+    season_prior = (Window.partitionBy("team_id", "season").orderBy("day")
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    all_prior = Window.partitionBy("team_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    played = F.count(F.lit(1)).over(season_prior)
+    wins = F.sum(F.col("won").cast("double")).over(season_prior)
+    margin = F.sum(margin_of).over(season_prior)
+    history_games = F.count(F.lit(1)).over(all_prior)
+    history_margin = F.sum(margin_of).over(all_prior)
     return tg.select(
         "game_id", "team_id", "is_home",
         ((F.coalesce(wins, F.lit(0.0)) + PRIOR_GAMES / 2) / (played + PRIOR_GAMES)).alias("form"),
         (F.coalesce(margin, F.lit(0.0)) / (played + PRIOR_GAMES)).alias("margin"),
+        (F.coalesce(history_margin, F.lit(0.0)) / (history_games + HISTORY_PRIOR_GAMES)).alias("history"),
     )
 
 
@@ -43,16 +52,19 @@ def game_features(games: DataFrame) -> DataFrame:
     scored = games.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     form = team_form(scored)
     home = form.filter(F.col("is_home")).select("game_id", F.col("form").alias("home_form"),
-                                                F.col("margin").alias("home_margin"))
+                                                F.col("margin").alias("home_margin"),
+                                                F.col("history").alias("home_history"))
     away = form.filter(~F.col("is_home")).select("game_id", F.col("form").alias("away_form"),
-                                                 F.col("margin").alias("away_margin"))
+                                                 F.col("margin").alias("away_margin"),
+                                                 F.col("history").alias("away_history"))
     return (scored.select("game_id", "season", (F.col("home_score") > F.col("away_score")).alias("home_win"))
             .join(home, "game_id").join(away, "game_id")
             .withColumn("form_diff", F.col("home_form") - F.col("away_form"))
-            .withColumn("margin_diff", F.col("home_margin") - F.col("away_margin")))
+            .withColumn("margin_diff", F.col("home_margin") - F.col("away_margin"))
+            .withColumn("history_diff", F.col("home_history") - F.col("away_history")))
 
 
-def game_outcome_model(games: DataFrame, reg_param: float = 0.01) -> DataFrame:
+def game_outcome_model(games: DataFrame, reg_param: float = 0.05) -> DataFrame:
     """Home-win probability for every scored game of the latest season,
     from a model trained on the earlier seasons."""
     feats = game_features(games)
