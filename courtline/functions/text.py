@@ -6,7 +6,7 @@ code generation with no Python in the task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.numeric import round_nearest
@@ -47,36 +47,44 @@ def is_played(player_id: Column, minutes_text: Column) -> Column:
             & ~trimmed.isin(*NOT_PLAYED_MINUTES))
 
 
-def minutes_from_text(c: Column) -> Column:
-    """Decimal minutes from ``PT34M20.00S``, ``34:20`` or ``12.5`` text.
+def with_minutes(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add ``out``, the decimal minutes of the playing-time text column.
 
     NULL text gives 0. ISO-like text takes the whole minutes before the
     first ``M`` and the seconds up to the next ``S``; when either part is
     not a number it gives 0. Text without a colon is read as a plain
     number (0 when it is none). Colon text needs two integers, otherwise
     the value is unknown (NULL). ``nan`` text is unknown as well.
+
+    The parts are parsed in one projection and combined in the next, so
+    each regular expression runs once per row.
     """
-    iso_m = F.regexp_extract(c, "^PT([^M]*)M", 1)
+    c = F.col(text_col)
     after_m = F.regexp_extract(c, "^PT[^M]*M(.*)$", 1)
-    iso_s = F.when(F.instr(after_m, "S") > 0, F.substring_index(after_m, "S", 1)).otherwise(F.lit("0"))
-    iso_value = F.when(
-        integer_or_null(iso_m).isNotNull() & decimal_or_null(iso_s).isNotNull(),
-        round_nearest(integer_or_null(iso_m) + decimal_or_null(iso_s) / 60.0, 2),
-    ).otherwise(F.lit(0.0))
-    colon_m = F.substring_index(c, ":", 1)
-    colon_s = F.substring(c, F.instr(c, ":") + 1, F.lit(1 << 30))
-    colon_value = F.when(
-        integer_or_null(colon_m).isNotNull() & integer_or_null(colon_s).isNotNull(),
-        round_nearest(integer_or_null(colon_m) + integer_or_null(colon_s) / 60.0, 2),
-    )
-    plain_value = F.when(c.rlike(NAN_TEXT), F.lit(None).cast("double")).otherwise(
-        F.coalesce(decimal_or_null(c), F.lit(0.0)))
-    return (
-        F.when(c.isNull(), F.lit(0.0))
-        .when(c.startswith("PT") & (F.instr(c, "M") > 0), iso_value)
-        .when(F.instr(c, ":") == 0, plain_value)
-        .otherwise(colon_value)
-    )
+    parts = df.withColumns({
+        "__iso_m": integer_or_null(F.regexp_extract(c, "^PT([^M]*)M", 1)),
+        "__iso_s": decimal_or_null(F.when(F.instr(after_m, "S") > 0, F.substring_index(after_m, "S", 1))
+                                   .otherwise(F.lit("0"))),
+        "__col_m": integer_or_null(F.substring_index(c, ":", 1)),
+        "__col_s": integer_or_null(F.substring(c, F.instr(c, ":") + 1, F.lit(1 << 30))),
+        "__plain": F.when(c.rlike(NAN_TEXT), F.lit(None).cast("double"))
+                    .otherwise(F.coalesce(decimal_or_null(c), F.lit(0.0))),
+        "__kind": F.when(c.isNull(), F.lit(0))
+                   .when(c.startswith("PT") & (F.instr(c, "M") > 0), F.lit(1))
+                   .when(F.instr(c, ":") == 0, F.lit(2))
+                   .otherwise(F.lit(3)),
+    })
+    iso_ok = F.col("__iso_m").isNotNull() & F.col("__iso_s").isNotNull()
+    colon_ok = F.col("__col_m").isNotNull() & F.col("__col_s").isNotNull()
+    unrounded = parts.withColumn("__raw", (
+        F.when(F.col("__kind") == 1, F.when(iso_ok, F.col("__iso_m") + F.col("__iso_s") / 60.0))
+        .when(F.col("__kind") == 3, F.when(colon_ok, F.col("__col_m") + F.col("__col_s") / 60.0))))
+    value = (F.when(F.col("__kind") == 0, F.lit(0.0))
+             .when(F.col("__kind") == 1, F.coalesce(round_nearest(F.col("__raw"), 2), F.lit(0.0)))
+             .when(F.col("__kind") == 2, F.col("__plain"))
+             .otherwise(round_nearest(F.col("__raw"), 2)))
+    return unrounded.withColumn(out, value).drop("__iso_m", "__iso_s", "__col_m", "__col_s", "__plain",
+                                                 "__kind", "__raw")
 
 
 def name_tokens(c: Column) -> Column:
@@ -114,8 +122,10 @@ def empty_to_null(c: Column) -> Column:
 
 
 def game_key(c: Column) -> Column:
-    """A zero-padded game id text as its integer value."""
-    return integer_or_null(c)
+    """A zero-padded game id text as its integer value (NULL if it is not
+    an integer). A plain cast: the ids are digit strings, and this runs on
+    every box-score row."""
+    return c.try_cast("bigint")
 
 
 def counter_value(c: Column) -> Column:

@@ -17,7 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.text import minutes_from_text
+from courtline.functions.text import with_minutes
 from courtline.operators import (
     analytics,
     box_scores,
@@ -83,7 +83,7 @@ def normalize_minutes(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root)
     texts = f.box_trad_v3.select(F.col("minutes").alias("minutes_text")).unionByName(
         f.box_trad_v2.select(F.col("MIN").alias("minutes_text"))).distinct()
-    return texts.select("minutes_text", minutes_from_text(F.col("minutes_text")).alias("minutes_played"))
+    return with_minutes(texts, "minutes_text", "minutes_played")
 
 
 def split_player_names(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from courtline.functions.text import (
     is_played,
     last_name_of,
     metric_value,
-    minutes_from_text,
+    with_minutes,
 )
 from courtline.schemas import COUNTERS, METRICS
 
@@ -133,9 +133,9 @@ def box_score_rejects(unified: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("player_id").isNull(), "no_player_id")
         .when(~is_played(F.col("player_id"), F.col("minutes_text")), "not_played")
-        .when(minutes_from_text(F.col("minutes_text")).isNull(), "bad_minutes")
+        .when(F.col("__minutes").isNull(), "bad_minutes")
     )
-    return (unified.withColumn("reason", reason)
+    return (with_minutes(unified, "minutes_text", "__minutes").withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select("game_id", "row_seq", "version", "player_id", "minutes_text", "reason"))
 
@@ -150,8 +150,8 @@ def played_lines(unified: DataFrame, games: DataFrame, numbered: bool = True) ->
     where ids are not stable across runs).
     """
     played = (
-        unified.filter(is_played(F.col("player_id"), F.col("minutes_text")))
-        .withColumn("minutes_played", minutes_from_text(F.col("minutes_text")))
+        with_minutes(unified.filter(is_played(F.col("player_id"), F.col("minutes_text"))),
+                     "minutes_text", "minutes_played")
         .join(games.select("game_id", "game_date", "season"), "game_id")
     )
     if not numbered:

@@ -30,64 +30,67 @@ def _long(rows: DataFrame, measures: list[str]) -> DataFrame:
     return rows.select(F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    return long.groupBy("measure").agg(
-        F.count("value").cast("double").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
 def _lerp(a: F.Column, b: F.Column, t: F.Column) -> F.Column:
     """Linear interpolation, evaluated from the nearer end for accuracy."""
     return F.when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(a + (b - a) * t)
 
 
-def _exact_quartiles(long: DataFrame) -> DataFrame:
-    """Linear-interpolation quartiles per measure from a value histogram."""
+def _histogram_cells(long: DataFrame) -> DataFrame:
+    """(measure, statistic, x) for every statistic, from one histogram.
+
+    Rows are counted per distinct value of each measure (one shuffle of
+    small partial counts); running counts over the sorted values locate
+    the quartile ranks, and count, mean, the two-pass deviation, minimum
+    and maximum come from the same histogram.
+    """
     hist = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (hist.withColumn("upto", F.sum("n").over(w))
+    by_value = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("measure")
+    ranked = (hist.withColumn("upto", F.sum("n").over(by_value))
               .withColumn("from_rank", F.col("upto") - F.col("n"))
-              .withColumn("total", F.sum("n").over(Window.partitionBy("measure"))))
-    out = []
+              .withColumn("total", F.sum("n").over(whole))
+              .withColumn("mean", F.sum(F.col("value") * F.col("n")).over(whole) / F.col("total")))
+    aggs = [
+        F.max("total").cast("double").alias("count"),
+        F.max("mean").alias("mean"),
+        F.when(F.max("total") > 1, F.sqrt(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+                                          / (F.max("total") - 1))).alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
     for label, p in QUARTILES.items():
         pos = F.lit(p) * (F.col("total") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        picked = ranked.groupBy("measure").agg(
-            F.max(F.when((F.col("from_rank") <= lo) & (lo < F.col("upto")), F.col("value"))).alias("v_lo"),
-            F.max(F.when((F.col("from_rank") <= hi) & (hi < F.col("upto")), F.col("value"))).alias("v_hi"),
-            F.max(pos - lo).alias("frac"),
-        )
-        out.append(picked.select(
-            "measure", F.lit(label).alias("statistic"),
-            _lerp(F.col("v_lo"), F.col("v_hi"), F.col("frac")).alias("x"),
-        ))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
-
-
-def _approx_quartiles(long: DataFrame, accuracy: int) -> DataFrame:
+        aggs += [
+            F.max(F.when((F.col("from_rank") <= lo) & (lo < F.col("upto")), F.col("value"))).alias(f"{label}_lo"),
+            F.max(F.when((F.col("from_rank") <= hi) & (hi < F.col("upto")), F.col("value"))).alias(f"{label}_hi"),
+            F.max(pos - lo).alias(f"{label}_t"),
+        ]
+    per_measure = ranked.groupBy("measure").agg(*aggs)
+    cells = [F.struct(F.lit(s).alias("statistic"), F.col(s).alias("x")) for s in ["count", "mean", "std", "min", "max"]]
+    cells += [F.struct(F.lit(label).alias("statistic"),
+                       _lerp(F.col(f"{label}_lo"), F.col(f"{label}_hi"), F.col(f"{label}_t")).alias("x"))
+              for label in QUARTILES]
+    return per_measure.select("measure", F.inline(F.array(*cells)))
+
+
+def _approx_cells(long: DataFrame, accuracy: int) -> DataFrame:
+    """(measure, statistic, x) with exact moments and approximate quartiles,
+    all in one aggregation."""
     q = long.groupBy("measure").agg(
+        F.count("value").cast("double").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
         F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("q"))
-    return q.select("measure", F.inline(F.array(*[
-        F.struct(F.lit(label).alias("statistic"), F.col("q")[i].alias("x"))
-        for i, label in enumerate(QUARTILES)])))
+    cells = [F.struct(F.lit(s).alias("statistic"), F.col(s).alias("x")) for s in ["count", "mean", "std", "min", "max"]]
+    cells += [F.struct(F.lit(label).alias("statistic"), F.col("q")[i].alias("x")) for i, label in enumerate(QUARTILES)]
+    return q.select("measure", F.inline(F.array(*cells)))
 
 
-def _describe(rows: DataFrame, measures: list[str], quartiles: DataFrame | None, long: DataFrame) -> DataFrame:
+def _describe(rows: DataFrame, measures: list[str], cells: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    moments = _moments(long)
-    moment_long = moments.select("measure", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("statistic"), F.col(s).alias("x")) for s in ["count", "mean", "std", "min", "max"]])))
-    cells = moment_long.unionByName(quartiles)
     frame = spark.createDataFrame([(s, i, m) for i, s in enumerate(STATISTICS) for m in measures],
                                   "statistic string, ord int, measure string")
-    full = frame.join(cells, ["statistic", "measure"], "left").withColumn(
+    full = F.broadcast(frame).join(cells, ["statistic", "measure"], "left").withColumn(
         "x", F.when(F.col("statistic") == "count", F.coalesce("x", F.lit(0.0))).otherwise(F.col("x")))
     wide = full.groupBy("statistic", "ord").pivot("measure", measures).agg(F.first("x"))
     return wide.orderBy("ord").select(
@@ -96,16 +99,14 @@ def _describe(rows: DataFrame, measures: list[str], quartiles: DataFrame | None,
 
 def describe_stats(rows: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """count, mean, std, min, quartiles and max per measure, 2 places."""
-    long = _long(rows, measures)
-    return _describe(rows, measures, _exact_quartiles(long), long)
+    return _describe(rows, measures, _histogram_cells(_long(rows, measures)))
 
 
 def describe_stats_approx(rows: DataFrame, measures: list[str] = MEASURES,
                           accuracy: int = 10000) -> DataFrame:
     """As :func:`describe_stats` with approximate quartiles (rank error at
     most 1/accuracy of the count), for measures too large to histogram."""
-    long = _long(rows, measures)
-    return _describe(rows, measures, _approx_quartiles(long, accuracy), long)
+    return _describe(rows, measures, _approx_cells(_long(rows, measures), accuracy))
 
 
 def _player_aggs() -> list[F.Column]:

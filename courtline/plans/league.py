@@ -2,8 +2,9 @@
 
 :func:`build_league` declares the whole import as DataFrames: games,
 version choice, unified box scores, the numbered played rows, players,
-metrics, teams and injuries. The numbered played rows feed three tables,
-so they are checkpointed once in the shared work folder.
+metrics, teams and injuries. The unified box scores feed the fact table,
+the rejects and the staged copy, so they are checkpointed once in the
+shared work folder; the numbering checkpoints its own ranged input.
 
 :func:`league_tables` stages a full build (every season) as Parquet under
 the work folder, keyed by the landing folder's file fingerprint, so that
@@ -54,8 +55,8 @@ def build_games(feeds: Feeds, seasons: Iterable[str] | None) -> DataFrame:
 def build_box_scores(feeds: Feeds, games: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Versions, unified rows and numbered played rows for ``games``."""
     versions = box_scores.select_box_scores(games, feeds.box_trad_v3, feeds.box_trad_v2, feeds.box_adv_v3)
-    unified = box_scores.unify_box_scores(versions, feeds.box_trad_v3, feeds.box_trad_v2)
-    lines = checkpointed(box_scores.played_lines(unified, games))
+    unified = checkpointed(box_scores.unify_box_scores(versions, feeds.box_trad_v3, feeds.box_trad_v2))
+    lines = box_scores.played_lines(unified, games)
     return versions, unified, lines
 
 

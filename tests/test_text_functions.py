@@ -23,7 +23,8 @@ MINUTES = [
 
 
 def test_minutes_from_text(spark):
-    got = _eval(spark, [m for m, _ in MINUTES], text.minutes_from_text)
+    df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(MINUTES)], "i int, v string")
+    got = [r.out for r in text.with_minutes(df, "v", "out").orderBy("i").collect()]
     for (raw, want), value in zip(MINUTES, got):
         assert value == want, (raw, value, want)
 
