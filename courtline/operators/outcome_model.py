@@ -2,7 +2,7 @@
 on earlier seasons, scored on the latest season.
 
 Form features use only games with an earlier date: window frames over
-each team's season end one day before the game (``rangeBetween(.., -1)``
+each team's days end one day before the game (``rangeBetween(.., -1)``
 on the day number), so nothing from the game itself or later leaks in.
 Training is Spark ML's distributed logistic regression.
 """
@@ -29,22 +29,33 @@ FEATURES = ["home_form", "away_form", "home_margin", "away_margin", "home_histor
 def team_form(games: DataFrame) -> DataFrame:
     """Per team and game, from the team's games on strictly earlier dates:
     smoothed win share and mean margin within the season, and a shrunk
-    mean margin over all earlier seasons too (team strength carries over)."""
+    mean margin over all earlier seasons too (team strength carries over).
+
+    Team games are first summed per team and day, so the running windows
+    hold one row per team and calendar day: bounded by the calendar, not by
+    how many games the data holds.
+    """
     tg = team_games(games).withColumn("day", F.unix_date("game_date"))
-    margin_of = (F.col("scored") - F.col("allowed")).cast("double")
+    daily = tg.groupBy("team_id", "season", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("won").cast("double")).alias("w"),
+        F.sum((F.col("scored") - F.col("allowed")).cast("double")).alias("m"))
     season_prior = (Window.partitionBy("team_id", "season").orderBy("day")
                     .rangeBetween(Window.unboundedPreceding, -1))
     all_prior = Window.partitionBy("team_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    played = F.count(F.lit(1)).over(season_prior)
-    wins = F.sum(F.col("won").cast("double")).over(season_prior)
-    margin = F.sum(margin_of).over(season_prior)
-    history_games = F.count(F.lit(1)).over(all_prior)
-    history_margin = F.sum(margin_of).over(all_prior)
-    return tg.select(
+    running = daily.select(
+        "team_id", "season", "day",
+        F.coalesce(F.sum("n").over(season_prior), F.lit(0)).alias("played"),
+        F.coalesce(F.sum("w").over(season_prior), F.lit(0.0)).alias("wins"),
+        F.coalesce(F.sum("m").over(season_prior), F.lit(0.0)).alias("margin"),
+        F.coalesce(F.sum("n").over(all_prior), F.lit(0)).alias("history_games"),
+        F.coalesce(F.sum("m").over(all_prior), F.lit(0.0)).alias("history_margin"),
+    )
+    return tg.join(running, ["team_id", "season", "day"]).select(
         "game_id", "team_id", "is_home",
-        ((F.coalesce(wins, F.lit(0.0)) + PRIOR_GAMES / 2) / (played + PRIOR_GAMES)).alias("form"),
-        (F.coalesce(margin, F.lit(0.0)) / (played + PRIOR_GAMES)).alias("margin"),
-        (F.coalesce(history_margin, F.lit(0.0)) / (history_games + HISTORY_PRIOR_GAMES)).alias("history"),
+        ((F.col("wins") + PRIOR_GAMES / 2) / (F.col("played") + PRIOR_GAMES)).alias("form"),
+        (F.col("margin") / (F.col("played") + PRIOR_GAMES)).alias("margin"),
+        (F.col("history_margin") / (F.col("history_games") + HISTORY_PRIOR_GAMES)).alias("history"),
     )
 
 
