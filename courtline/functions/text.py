@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.numeric import round_nearest
 
-# White space as the feeds use it: ASCII space and controls plus the Unicode
-# space characters, so tabs, line breaks and no-break spaces all separate.
-WS = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+# White space: spaces, tabs and line breaks.
+WS = "\\s"
 
 INTEGER_TEXT = f"^{WS}*[+-]?[0-9]+{WS}*$"
 DECIMAL_TEXT = f"^{WS}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?{WS}*$"

@@ -80,23 +80,25 @@ def select_box_scores(games: DataFrame, box_trad_v3: DataFrame, box_trad_v2: Dat
     )
 
 
-def latest_landing(keyed: DataFrame) -> DataFrame:
+def latest_landing(keyed: DataFrame, id_col: str) -> DataFrame:
     """Rows of each game's latest landing in one feed, identical rows once.
 
     ``keyed`` carries the integer ``game_id``. The window is partitioned by
-    game, so the shuffle is by game and the distinct that follows reuses it.
+    game, so the shuffle is by game and the de-duplication that follows
+    reuses it. The feeds promise that rows equal in game id, landing time
+    and feed position are copies, so those three columns identify a row.
     """
     latest = F.max("landed_at").over(Window.partitionBy("game_id"))
     return (keyed.withColumn("__latest", latest)
             .filter(F.col("landed_at") == F.col("__latest"))
             .drop("__latest")
-            .distinct())
+            .dropDuplicates(["game_id", id_col, "landed_at", "row_seq"]))
 
 
 def _version_rows(feed: DataFrame, id_col: str, versions: DataFrame, version: str) -> DataFrame:
     chosen = versions.filter(F.col("version") == version).select("game_id", "version")
     keyed = feed.withColumn("game_id", game_key(F.col(id_col))).join(chosen, "game_id", "left_semi")
-    return latest_landing(keyed).withColumn("version", F.lit(version))
+    return latest_landing(keyed, id_col).withColumn("version", F.lit(version))
 
 
 def unify_box_scores(versions: DataFrame, box_trad_v3: DataFrame, box_trad_v2: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def build_games(feeds: Feeds, seasons: Iterable[str] | None) -> DataFrame:
 
 def build_box_scores(feeds: Feeds, games: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Versions, unified rows and numbered played rows for ``games``."""
-    versions = box_scores.select_box_scores(games, feeds.box_trad_v3, feeds.box_trad_v2, feeds.box_adv_v3)
+    versions = checkpointed(box_scores.select_box_scores(games, feeds.box_trad_v3, feeds.box_trad_v2,
+                                                         feeds.box_adv_v3))
     unified = checkpointed(box_scores.unify_box_scores(versions, feeds.box_trad_v3, feeds.box_trad_v2))
     lines = box_scores.played_lines(unified, games)
     return versions, unified, lines
@@ -67,7 +68,7 @@ def build_league(feeds: Feeds, seasons: Iterable[str] | None = games_ops.DEFAULT
 
     ``games`` overrides the game selection (for example the newest few).
     """
-    games_df = games if games is not None else build_games(feeds, seasons)
+    games_df = checkpointed(games if games is not None else build_games(feeds, seasons))
     versions, unified, lines = build_box_scores(feeds, games_df)
     if player_details:
         players_df = players.import_players_with_profiles(lines, feeds.player_profile)
