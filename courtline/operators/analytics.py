@@ -260,3 +260,32 @@ FROM typed_injuries i JOIN pgl p ON p.player_id = i.player_id AND p.game_date =
 WHERE lower(regexp_replace(i.status, '^\\s+|\\s+$', '', 'g')) = 'out' AND i.report_date IS NOT NULL
 GROUP BY i.injury_id, i.player_id, i.report_date, p.game_id
 """
+
+
+def team_rest_days(games: DataFrame) -> DataFrame:
+    """Per team and game: days since the team's previous game day in the
+    same season (NULL for its first), whether it is the second game of a
+    back-to-back, and whether the team won.
+
+    The previous day comes from a window over the distinct (team, season,
+    day) rows, so a window partition holds at most one season's calendar
+    for a team, however many games the data holds.
+    """
+    tg = team_games(games).filter(F.col("game_date").isNotNull())
+    days = tg.select("team_id", "season", "game_date").distinct()
+    previous = F.lag("game_date").over(Window.partitionBy("team_id", "season").orderBy("game_date"))
+    rest = days.withColumn("rest_days", F.datediff("game_date", previous).cast("int"))
+    return (tg.join(rest, ["team_id", "season", "game_date"])
+            .select("game_id", "team_id", "season", "game_date", "is_home", "rest_days",
+                    (F.col("rest_days") == 1).alias("back_to_back"), "won"))
+TEAM_REST_DAYS_SQL = _TEAM_GAMES.replace(
+    "SELECT game_id, season, home_team_id AS team_id,", "SELECT game_id, season, game_date, home_team_id AS team_id,"
+).replace("SELECT game_id, season, away_team_id,", "SELECT game_id, season, game_date, away_team_id,") + """
+, days AS (
+    SELECT team_id, season, game_date,
+           CAST(game_date - lag(game_date) OVER (PARTITION BY team_id, season ORDER BY game_date) AS INTEGER) AS rest_days
+    FROM (SELECT DISTINCT team_id, season, game_date FROM tg WHERE game_date IS NOT NULL)
+)
+SELECT tg.game_id, tg.team_id, tg.season, tg.game_date, tg.is_home, d.rest_days, d.rest_days = 1 AS back_to_back, tg.won
+FROM tg JOIN days d ON d.team_id = tg.team_id AND d.season = tg.season AND d.game_date = tg.game_date
+"""

@@ -20,7 +20,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.operators import box_scores, games as games_ops, injuries, metrics, players, teams
@@ -145,10 +144,6 @@ def season_values(feeds: Feeds) -> list[str]:
     return sorted(r.season for r in games_ops.all_seasons(feeds.game_log).collect())
 
 
-def null_safe_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 def league_tables_sql(seasons: Iterable[str] | None = None) -> str:
     """DuckDB statement prefix defining the league tables from the raw
     feeds (registered as views under their names), for checking results."""

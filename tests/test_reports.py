@@ -118,3 +118,26 @@ def test_records_and_head_to_head(league):
     assert rec == {(1, "2023-24"): (3, 0, 3, 0, 0), (2, "2023-24"): (3, 3, 0, 1, 2)}
     h2h = [tuple(r) for r in analytics.head_to_head(league["games"]).collect()]
     assert h2h == [(1, 2, 3, 0, 3)]
+
+
+def test_rest_days_against_brute_force(spark):
+    d = date(2024, 1, 1)
+    from datetime import timedelta
+    rows = [(1, d, "S", 1, 2, 90, 80), (2, d + timedelta(days=1), "S", 2, 1, 90, 80),
+            (3, d + timedelta(days=4), "S", 1, 3, 70, 80), (4, d + timedelta(days=4), "T", 1, 3, 70, 80),
+            (5, None, "S", 1, 2, 1, 2)]
+    games = spark.createDataFrame(rows, schemas.GAMES)
+    got = {(r.game_id, r.team_id): (r.rest_days, r.back_to_back) for r in analytics.team_rest_days(games).collect()}
+    played = {}
+    for gid, day, season, h, a, *_ in rows:
+        if day is None:
+            continue
+        for t in (h, a):
+            played.setdefault((t, season), []).append((day, gid))
+    want = {}
+    for (t, season), items in played.items():
+        ordered = sorted(items)
+        for i, (day, gid) in enumerate(ordered):
+            rest = None if i == 0 else (day - ordered[i - 1][0]).days
+            want[(gid, t)] = (rest, None if rest is None else rest == 1)
+    assert got == want
