@@ -205,7 +205,9 @@ def feed_landing_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     for name in FEED_NAMES:
         df = feeds[name]
         id_col = "gameId" if "gameId" in df.columns else "GAME_ID"
-        counted = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Rows equal in game id, landing time and feed position are copies,
+        # so those three columns count the distinct rows.
+        counted = (df.groupBy(id_col, "landed_at", "row_seq").agg(F.count(F.lit(1)).alias("__n"))
                    .withColumnRenamed(id_col, "__gid"))
         per_game = counted.groupBy("__gid").agg(
             F.count_distinct("landed_at").alias("landings"),

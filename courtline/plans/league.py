@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from pathlib import Path
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -126,13 +127,17 @@ def league_tables(spark: SparkSession, root: str, seasons: Iterable[str] | None
     """
     chosen = None if seasons is None else sorted(set(seasons))
     key = _fingerprint(spark, root, {"what": "league", "seasons": chosen, "version": 1})
-    base = f"{work_dir(spark)}/staged-league/{key}"
-    if not fs.exists(spark, f"{base}/_COMPLETE"):
+    pointer = f"{work_dir(spark)}/staged-league/{key}.current"
+    base = fs.read_text(spark, pointer)
+    if not base:
+        # Each build writes its own folder and then names it in the pointer,
+        # so two concurrent builds never write into the same files.
+        base = f"{work_dir(spark)}/staged-league/{key}-{uuid.uuid4().hex[:12]}"
         league = build_league(Feeds(spark, root), seasons=chosen)
         for name in STAGED:
             getattr(league, name).write.mode("overwrite").parquet(f"{base}/{name}")
-        fs.write_text(spark, f"{base}/_COMPLETE", "ok")
-    frames = {name: spark.read.parquet(f"{base}/{name}") for name in STAGED}
+        fs.write_text(spark, pointer, base)
+    frames = {name: spark.read.parquet(f"{base.strip()}/{name}") for name in STAGED}
     return League(**frames)
 
 
