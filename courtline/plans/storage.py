@@ -62,6 +62,15 @@ def publish(tables: Mapping[str, DataFrame], target: str) -> str:
     return version
 
 
+def create_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Publish six empty tables with their typed schemas under ``target``,
+    replacing whatever was current there (the previous version stays on
+    disk until removed by its owner)."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.LEAGUE_TABLES.items()}
+    publish(empty, target)
+    return read_published(spark, target)
+
+
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
     """The current published tables, or None before the first publish."""
     version = fs.read_text(spark, f"{target}/CURRENT")

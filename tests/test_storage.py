@@ -92,3 +92,13 @@ def test_clustered_write_reads_back_same_rows(spark):
         assert result["advanced_player_metrics"] == ("offensive_rating desc", 1)
         back = spark.read.parquet(f"{tmp}/teams")
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in t["teams"].collect())
+
+
+def test_create_tables_publishes_empty_typed_tables(spark):
+    with tempfile.TemporaryDirectory() as tmp:
+        storage.gate_and_publish(_tables(spark), f"{tmp}/league", f"{tmp}/stage")
+        tables = storage.create_tables(spark, f"{tmp}/league")
+        assert set(tables) == set(schemas.LEAGUE_TABLES)
+        for name, df in tables.items():
+            assert df.count() == 0
+            assert df.schema.fieldNames() == schemas.LEAGUE_TABLES[name].fieldNames()
