@@ -4,7 +4,7 @@ integrity checks, and publish them together.
 - :func:`feed_import`: chosen seasons, one publish.
 - :func:`sample_api_import`: the newest few games of one season.
 - :func:`history_backfill`: every season published on its own, resumable:
-  a season whose publish pointer exists is skipped on restart.
+  a season whose result file exists is skipped on restart.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
                 continue
             league = build_league(feeds, [season], True, False, games=games)
             rows = gate_and_publish(league.tables(), season_dir, f"{staging}/season={season}")
-            fs.write_text(spark, done, "\n".join(f"{n},{r},{v},{p}" for n, r, v, p in rows))
+            fs.write_new(spark, done, "\n".join(f"{n},{r},{v},{p}" for n, r, v, p in rows))
         for line in (fs.read_text(spark, done) or "").splitlines():
             n, r, v, p = line.split(",")
             results.append((season, n, int(r), int(v), p == "True"))

@@ -55,7 +55,8 @@ class IncrementalImport:
         self.log = GameChangeLog(spark, self.root)
 
     def _state(self) -> dict:
-        text = fs.read_text(self.spark, f"{self.root}/_state.json")
+        name = fs.latest_child(self.spark, f"{self.root}/_state")
+        text = fs.read_text(self.spark, f"{self.root}/_state/{name}") if name else None
         return json.loads(text) if text else {"run": 0, "mark": None}
 
     def run(self, feeds: Feeds, until: str | None = None) -> int:
@@ -82,7 +83,8 @@ class IncrementalImport:
                        lambda subset: {"changes": player_lines_for(subset, self.seasons)
                                        .select(*FACT_SCHEMA.fieldNames())},
                        GAME_FEEDS)
-        fs.write_text(self.spark, f"{self.root}/_state.json", json.dumps({"run": run_no, "mark": int(mark_row)}))
+        fs.write_new(self.spark, f"{self.root}/_state/run-{run_no:09d}.json",
+                     json.dumps({"run": run_no, "mark": int(mark_row)}))
         return run_no
 
     def table(self) -> DataFrame:

@@ -136,7 +136,8 @@ def league_tables(spark: SparkSession, root: str, seasons: Iterable[str] | None
         league = build_league(Feeds(spark, root), seasons=chosen)
         for name in STAGED:
             getattr(league, name).write.mode("overwrite").parquet(f"{base}/{name}")
-        fs.write_text(spark, pointer, base)
+        if not fs.write_new(spark, pointer, base):
+            base = fs.read_text(spark, pointer)
     frames = {name: spark.read.parquet(f"{base.strip()}/{name}") for name in STAGED}
     return League(**frames)
 

@@ -2,9 +2,9 @@
 publishing, CSV loading by header, and checked appends.
 
 Parquet has no multi-table transaction. A publish therefore writes all six
-tables into a new version folder and then replaces one small pointer file
-(``CURRENT``); readers follow the pointer, so they see the old tables until
-the new ones are complete, and never a mix.
+tables into a new version folder and then adds one small pointer file
+naming it (under ``_current``); readers follow the newest pointer, so they
+see the old tables until the new ones are complete, and never a mix.
 """
 
 from __future__ import annotations
@@ -57,11 +57,17 @@ def publish(tables: Mapping[str, DataFrame], target: str) -> str:
     version = uuid.uuid4().hex
     for name, df in tables.items():
         write_clustered(df, name, f"{target}/versions/{version}/{name}")
-    fs.write_text(spark, f"{target}/versions/{version}/_COMPLETE", "ok")
-    fs.write_text(spark, f"{target}/CURRENT", version)
+    fs.write_new(spark, f"{target}/versions/{version}/_COMPLETE", "ok")
+    fs.write_new(spark, f"{target}/_current/{fs.sequence_name(version)}", version)
     return version
 
 
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """The version id named by the newest pointer under ``target``."""
+    name = fs.latest_child(spark, f"{target}/_current")
+    return fs.read_text(spark, f"{target}/_current/{name}").strip() if name else None
+
+
 def create_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """Publish six empty tables with their typed schemas under ``target``,
     replacing whatever was current there (the previous version stays on
@@ -73,10 +79,10 @@ def create_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
     """The current published tables, or None before the first publish."""
-    version = fs.read_text(spark, f"{target}/CURRENT")
+    version = current_version(spark, target)
     if not version:
         return None
-    base = f"{target}/versions/{version.strip()}"
+    base = f"{target}/versions/{version}"
     return {name: spark.read.schema(schema).parquet(f"{base}/{name}")
             for name, schema in schemas.LEAGUE_TABLES.items()}
 

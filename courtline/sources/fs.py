@@ -1,11 +1,15 @@
 """Small file-system operations on any Hadoop-supported path.
 
 Publishing uses these for marker and pointer files: a table version is
-written first, then a small pointer file is replaced to make it current.
+written first, then a new pointer file naming it is added; the greatest
+pointer is current. Files are only ever added, never replaced or removed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,19 +24,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it through a rename."""
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that must not exist yet: the text goes to a
+    uniquely named file first, which is then renamed into place, so readers
+    see the whole file or none. Returns False when the path already exists.
+    Nothing is deleted."""
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    return bool(fs.rename(tmp, p))
+
+
+def latest_child(spark: SparkSession, folder: str) -> str | None:
+    """The greatest file name directly under ``folder`` (temporary files
+    excluded), or None when there is none."""
+    names = [n for n, _, _ in listing(spark, folder)
+             if not n.endswith(".tmp") and not n.startswith((".", "_"))]
+    return max(names) if names else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -58,8 +73,6 @@ def listing(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
-def list_dirs(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+def sequence_name(label: str) -> str:
+    """A file name that sorts after every earlier one from this clock."""
+    return f"{time.time_ns():020d}-{label}"

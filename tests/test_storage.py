@@ -26,11 +26,11 @@ def test_refused_publish_keeps_previous_tables(spark):
     with tempfile.TemporaryDirectory() as tmp:
         first = storage.gate_and_publish(_tables(spark), f"{tmp}/league", f"{tmp}/stage1")
         assert all(p for *_, p in first)
-        version = open(f"{tmp}/league/CURRENT").read()
+        version = storage.current_version(spark, f"{tmp}/league")
         refused = storage.gate_and_publish(_tables(spark, conference="Unknown"), f"{tmp}/league", f"{tmp}/stage2")
         assert not any(p for *_, p in refused)
         assert dict((n, v) for n, _, v, _ in refused)["teams"] == 1
-        assert open(f"{tmp}/league/CURRENT").read() == version
+        assert storage.current_version(spark, f"{tmp}/league") == version
         current = storage.read_published(spark, f"{tmp}/league")
         assert current["teams"].filter("conference = 'Unknown'").count() == 0
 
