@@ -32,7 +32,7 @@ from courtline.operators import (
     teams,
 )
 from courtline.plans import imports, storage
-from courtline.plans.incremental import IncrementalImport, landing_years
+from courtline.plans.incremental import IncrementalImport, landing_cuts
 from courtline.plans.league import league_tables
 from courtline.session import scratch_path
 from courtline.sources.feeds import Feeds
@@ -214,10 +214,10 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_import(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the landings year by year as incremental runs."""
+    """Replay the landings as three incremental runs of about equal size."""
     f = _feeds(spark, root)
     job = IncrementalImport(spark, scratch_path(spark, "incremental"), DEFAULT_SEASONS)
-    for bound in landing_years(f):
+    for bound in landing_cuts(f, 3):
         job.run(f, until=bound)
     job.run(f)
     return job.table()

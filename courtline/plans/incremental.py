@@ -59,9 +59,10 @@ class IncrementalImport:
         text = fs.read_text(self.spark, f"{self.root}/_state/{name}") if name else None
         return json.loads(text) if text else {"run": 0, "mark": None}
 
-    def run(self, feeds: Feeds, until: str | None = None) -> int:
-        """One run: take rows landed after the mark (up to ``until``).
-        Returns the number of games touched."""
+    def run(self, feeds: Feeds, until: int | None = None) -> int:
+        """One run: take rows landed after the mark, up to ``until``
+        (microseconds since the epoch) when given. Returns the run number,
+        or 0 when nothing new had landed."""
         state = self._state()
         run_no = state["run"] + 1
         batches = {}
@@ -70,7 +71,7 @@ class IncrementalImport:
             if state["mark"] is not None:
                 rows = rows.filter(F.unix_micros("landed_at") > F.lit(state["mark"]))
             if until is not None:
-                rows = rows.filter(F.col("landed_at") <= F.lit(until).cast("timestamp"))
+                rows = rows.filter(F.unix_micros("landed_at") <= F.lit(until))
             batches[feed] = rows
         mark_row = None
         for feed, rows in batches.items():
@@ -92,12 +93,11 @@ class IncrementalImport:
         return self.log.current(FACT_SCHEMA)
 
 
-def landing_years(feeds: Feeds) -> list[str]:
-    """Year-end bounds covering the landed rows, one per landing year
-    (a handful of values), for replaying a history run by run."""
-    years = set()
-    for feed in GAME_FEEDS:
-        for r in feeds.table(feed).select(F.year("landed_at").alias("y")).distinct().collect():
-            if r.y is not None:
-                years.add(int(r.y))
-    return [f"{y}-12-31 23:59:59.999999" for y in sorted(years)]
+def landing_cuts(feeds: Feeds, pieces: int = 3) -> list[int]:
+    """Landing times (microseconds since the epoch) that split the game
+    log's landings into ``pieces`` runs of about equal size, for replaying a
+    history run by run. Only ``pieces - 1`` values reach the driver."""
+    qs = [i / pieces for i in range(1, pieces)]
+    micros = feeds.table("game_log").select(
+        F.percentile_approx(F.unix_micros("landed_at"), qs, 1000).alias("q")).first()[0] or []
+    return sorted({int(m) for m in micros})

@@ -96,7 +96,9 @@ def test_incremental_runs_equal_full_import(spark, small):
     source = Feeds(spark, small)
     with tempfile.TemporaryDirectory() as tmp:
         job = IncrementalImport(spark, f"{tmp}/store", games_ops.DEFAULT_SEASONS)
-        for bound in ("2020-06-30 00:00:00", "2023-12-31 00:00:00", "2024-06-30 00:00:00"):
+        from datetime import datetime, timezone
+        for day in ("2020-06-30", "2023-12-31", "2024-06-30"):
+            bound = int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
             job.run(source, until=bound)
         job.run(source)
         got = _bag(job.table())
