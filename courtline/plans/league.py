@@ -150,12 +150,18 @@ def season_values(feeds: Feeds) -> list[str]:
     return sorted(r.season for r in games_ops.all_seasons(feeds.game_log).collect())
 
 
-def league_tables_sql(seasons: Iterable[str] | None = None) -> str:
+def league_tables_sql(seasons: Iterable[str] | None = None, newest_games: int | None = None,
+                      include_injuries: bool = True) -> str:
     """DuckDB statement prefix defining the league tables from the raw
-    feeds (registered as views under their names), for checking results."""
+    feeds (registered as views under their names), for checking results.
+    ``newest_games`` keeps only that many newest paired games."""
     text = (Path(__file__).with_name("league_tables.sql")).read_text()
     if seasons is None:
         flt = "TRUE"
     else:
         flt = "season IN (" + ", ".join("'" + s.replace("'", "''") + "'" for s in sorted(set(seasons))) + ")"
-    return text.replace("{season_filter}", flt)
+    games = "TRUE" if newest_games is None else (
+        "game_id IN (SELECT game_id FROM paired_games ORDER BY game_date DESC NULLS LAST, game_id "
+        f"LIMIT {int(newest_games)})")
+    return (text.replace("{season_filter}", flt).replace("{games_filter}", games)
+            .replace("{injuries_filter}", "TRUE" if include_injuries else "FALSE"))

@@ -1,8 +1,9 @@
 -- The six league tables derived from the landed feeds, as DuckDB common
 -- table expressions, for checking the Spark import against an independent
 -- statement of the same rules. {season_filter} selects the seasons (for
--- example TRUE, or season IN ('2023-24')). A query over the tables follows
--- this text directly.
+-- example TRUE, or season IN ('2023-24')), {games_filter} the paired games
+-- kept and {injuries_filter} whether injuries are imported. A query over
+-- the tables follows this text directly.
 WITH
 gl AS (
     SELECT DISTINCT * FROM game_log
@@ -15,7 +16,7 @@ game_groups AS (
            count(*) FILTER (WHERE contains(MATCHUP, ' @ ')) AS away_rows
     FROM gl GROUP BY GAME_ID
 ),
-games AS (
+paired_games AS (
     SELECT CAST(g.GAME_ID AS BIGINT) AS game_id,
            TRY_CAST(h.GAME_DATE AS DATE) AS game_date,
            h.season AS season,
@@ -28,6 +29,9 @@ games AS (
     JOIN gl a ON a.GAME_ID = g.GAME_ID AND contains(a.MATCHUP, ' @ ')
     WHERE g.row_count = 2 AND g.home_rows = 1 AND g.away_rows = 1
 ),
+games AS (
+    SELECT * FROM paired_games WHERE {games_filter}
+),
 membership AS (
     SELECT gid, bool_or(f = 't3') AS t3, bool_or(f = 'a3') AS a3, bool_or(f = 't2') AS t2
     FROM (SELECT TRY_CAST(gameId AS BIGINT) AS gid, 't3' AS f FROM box_trad_v3
@@ -234,5 +238,5 @@ typed_injuries AS (
     FROM (SELECT DISTINCT * FROM injury_reports)
 ),
 injuries AS (
-    SELECT * FROM typed_injuries WHERE player_id IN (SELECT player_id FROM players)
+    SELECT * FROM typed_injuries WHERE {injuries_filter} AND player_id IN (SELECT player_id FROM players)
 )
