@@ -1,5 +1,6 @@
 """Margin ratings against a brute-force least-squares solve, and the
-home-win model against the base rate on held-out games."""
+home-win model against the base rate on held-out games. The small game
+lists are made up for the tests."""
 
 import math
 from datetime import date, timedelta
