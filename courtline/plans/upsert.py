@@ -85,18 +85,33 @@ class GameChangeLog:
             .withColumn("__deleted", F.lit(True))
         live.unionByName(tomb).write.mode("overwrite").parquet(f"{self.root}/{name}/{RUN}={run}")
 
-    def current(self, schema: T.StructType, name: str = "changes") -> DataFrame:
-        """The rows of each game's newest run, tombstones removed."""
+    def current(self, schema: T.StructType, name: str = "changes", upto_run: int | None = None,
+                key: tuple[str, ...] = ("game_id",)) -> DataFrame:
+        """The rows of each key's newest run (up to ``upto_run``), tombstones
+        removed."""
         path = f"{self.root}/{name}"
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("__deleted", T.BooleanType()),
                                              T.StructField(RUN, T.LongType())])
         log = self.spark.read.schema(full).parquet(path)
-        newest = log.groupBy("game_id").agg(F.max(RUN).alias(RUN))
-        return (log.join(newest, ["game_id", RUN], "left_semi")
+        if upto_run is not None:
+            log = log.filter(F.col(RUN) <= upto_run)
+        newest = log.groupBy(*key).agg(F.max(RUN).alias(RUN))
+        return (log.join(newest, [*key, RUN], "left_semi")
                 .filter(~F.col("__deleted")).select(*schema.fieldNames()))
 
+    def write_keyed_changes(self, run: int, keys: DataFrame, rows: DataFrame, name: str) -> None:
+        """Record the current rows of the given keys (tombstones for keys
+        with no row) under ``run``; ``keys`` holds just the key columns."""
+        key = keys.columns
+        value_cols = [c for c in rows.columns if c not in key]
+        live = rows.withColumn("__deleted", F.lit(False))
+        gone = keys.join(rows.select(*key).distinct(), key, "left_anti")
+        tomb = gone.select(*key, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in value_cols]) \
+            .withColumn("__deleted", F.lit(True))
+        live.unionByName(tomb).write.mode("overwrite").parquet(f"{self.root}/{name}/{RUN}={run}")
+
     # ------------------------------------------------------------ one run
     def apply(self, run: int, batches: Mapping[str, DataFrame],
               recompute: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],

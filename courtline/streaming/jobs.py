@@ -9,6 +9,9 @@ Feeds are read as file streams with their explicit schemas. Two patterns:
   :class:`courtline.plans.upsert.GameChangeLog` under the batch id. A
   replayed batch after a restart overwrites its own output, and the
   stream checkpoint records which batches are done.
+- Team records follow the games: each batch recomputes the records of the
+  team-seasons its games touched and records them by key, tombstones
+  included.
 - Results that are plain aggregates (latest injury report per player,
   arrivals per feed and hour) use Spark's streaming aggregation with
   state in the checkpoint, emitted in update mode and upserted by key.
@@ -95,11 +98,59 @@ def stream_games(spark: SparkSession, folder: str, out: str, seasons: Iterable[s
     return GameChangeLog(spark, out).current(schemas.GAMES)
 
 
+RECORD_SCHEMA = T.StructType([
+    T.StructField("team_id", T.LongType()), T.StructField("season", T.StringType()),
+    T.StructField("games", T.LongType()), T.StructField("wins", T.LongType()),
+    T.StructField("losses", T.LongType()), T.StructField("home_wins", T.LongType()),
+    T.StructField("away_wins", T.LongType()),
+])
+
+
 def stream_team_records(spark: SparkSession, folder: str, out: str, seasons: Iterable[str] | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Season records per team over the streamed games table; a withdrawn
-    game drops out of the counts."""
-    return team_records(stream_games(spark, folder, out, seasons, max_files_per_trigger))
+    """Season records per team, kept current as game-log rows stream in.
+
+    Each micro-batch updates the streamed games (as :func:`stream_games`),
+    then recomputes the records of every team and season that a touched
+    game belonged to before or after the batch, and records them by
+    (team_id, season); a team-season left without games gets a tombstone,
+    so counts fall again when a game is withdrawn. A replayed batch reads
+    the games as of the previous batch and rewrites its own output.
+    """
+    log = GameChangeLog(spark, out)
+
+    def sides(df: DataFrame) -> DataFrame:
+        return df.select(F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), "season"),
+            F.struct(F.col("away_team_id").alias("team_id"), "season"))))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        run = batch_id + 1
+        batch = batch.persist()
+        try:
+            rows = _split(batch, ("game_log",))
+            touched = GameChangeLog.touched_games(rows).select("game_id").cache()
+            before = log.current(schemas.GAMES, upto_run=run - 1).join(touched, "game_id", "left_semi")
+            before_sides = sides(before).cache()
+            before_sides.count()
+            log.apply(run, rows, lambda sub: {"changes": games_ops.import_games(sub["game_log"], seasons)},
+                      ("game_log",))
+            games_now = log.current(schemas.GAMES, upto_run=run)
+            after_sides = sides(games_now.join(touched, "game_id", "left_semi"))
+            keys = before_sides.unionByName(after_sides).filter(F.col("team_id").isNotNull()).distinct()
+            records = team_records(games_now).join(keys, ["team_id", "season"], "left_semi")
+            log.write_keyed_changes(run, keys, records.select(*RECORD_SCHEMA.fieldNames()), "records")
+            before_sides.unpersist()
+            touched.unpersist()
+        finally:
+            batch.unpersist()
+
+    query = (feeds_as_one_stream(spark, folder, ("game_log",), max_files_per_trigger)
+             .writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return log.current(RECORD_SCHEMA, name="records", key=("team_id", "season"))
 
 
 def stream_player_lines(spark: SparkSession, folder: str, out: str, seasons: Iterable[str] | None = None,

@@ -77,10 +77,25 @@ def test_stream_games_equals_batch_with_late_withdrawal(spark):
         assert sorted(r.game_id for r in after_late.collect()) == [22300002]
         again = streams.stream_games(spark, f"{tmp}/land", out, max_files_per_trigger=1)
         assert _bag(again) == _bag(after_late)
-        records = streams.team_records(after_late)
+    with tempfile.TemporaryDirectory() as tmp2:
+        import os
+        import shutil
+        os.makedirs(f"{tmp2}/land")
+        shutil.copy(_one(spark, first, f"{tmp2}/a"), f"{tmp2}/land/game_log-001.parquet")
+        rec_out = f"{tmp2}/records"
+        early = streams.stream_team_records(spark, f"{tmp2}/land", rec_out, max_files_per_trigger=1)
+        assert sorted((r.team_id, r.games, r.wins) for r in early.collect()) == [(1, 1, 1), (2, 1, 0), (3, 1, 0), (4, 1, 1)]
+        shutil.copy(_one(spark, repeat + late, f"{tmp2}/b"), f"{tmp2}/land/game_log-002.parquet")
+        records = streams.stream_team_records(spark, f"{tmp2}/land", rec_out, max_files_per_trigger=1)
         assert sorted((r.team_id, r.games) for r in records.collect()) == [(3, 1), (4, 1)]
 
 
+def _one(spark, rows, path):
+    import glob
+    frame(spark, "game_log", rows).coalesce(1).write.parquet(path)
+    return glob.glob(f"{path}/part-*.parquet")[0]
+
+
 def test_stream_player_lines_equals_batch(spark, small):
     source = Feeds(spark, small)
     with tempfile.TemporaryDirectory() as tmp:
