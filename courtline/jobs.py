@@ -417,6 +417,10 @@ def out_but_played(spark: SparkSession, root: str) -> DataFrame:
     return analytics.out_but_played(typed, player_game_log(spark, root))
 
 
+def player_efficiency_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_efficiency_trend(player_game_log(spark, root))
+
+
 def team_rest_days(spark: SparkSession, root: str) -> DataFrame:
     return analytics.team_rest_days(_league(spark, root).games)
 

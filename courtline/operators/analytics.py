@@ -289,3 +289,32 @@ TEAM_REST_DAYS_SQL = _TEAM_GAMES.replace(
 SELECT tg.game_id, tg.team_id, tg.season, tg.game_date, tg.is_home, d.rest_days, d.rest_days = 1 AS back_to_back, tg.won
 FROM tg JOIN days d ON d.team_id = tg.team_id AND d.season = tg.season AND d.game_date = tg.game_date
 """
+
+
+def player_efficiency_trend(game_log_rows: DataFrame, window_games: int = 10) -> DataFrame:
+    """Per played row with an advanced row: the mean usage and offensive
+    rating over the player's last ``window_games`` such games, this one
+    included, in game order (date, then game id).
+
+    The window is partitioned by player: a partition holds one player's
+    career of games, which the calendar bounds, not the size of the data.
+    """
+    rated = game_log_rows.filter(F.col("offensive_rating").isNotNull())
+    w = (Window.partitionBy("player_id").orderBy("game_date", "game_id", "stat_id")
+         .rowsBetween(-(window_games - 1), 0))
+    return rated.select(
+        "stat_id", "player_id", "game_id", "game_date",
+        F.count(F.lit(1)).over(w).cast("bigint").alias("games_in_window"),
+        F.avg("usage_rate").over(w).alias("rolling_usage_rate"),
+        F.avg("offensive_rating").over(w).alias("rolling_offensive_rating"),
+    )
+
+
+PLAYER_EFFICIENCY_TREND_SQL = _PLAYER_GAME_LOG + """
+SELECT stat_id, player_id, game_id, game_date,
+       count(*) OVER w AS games_in_window,
+       avg(usage_rate) OVER w AS rolling_usage_rate,
+       avg(offensive_rating) OVER w AS rolling_offensive_rating
+FROM pgl WHERE offensive_rating IS NOT NULL
+WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id, stat_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

@@ -141,3 +141,23 @@ def test_rest_days_against_brute_force(spark):
             rest = None if i == 0 else (day - ordered[i - 1][0]).days
             want[(gid, t)] = (rest, None if rest is None else rest == 1)
     assert got == want
+
+
+def test_efficiency_trend_against_pandas_rolling(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for player in (1, 2):
+        for k in range(25):
+            rating = None if k % 7 == 3 else float(rng.uniform(90, 130))
+            rows.append((player * 100 + k, player, 1000 + k, date(2024, 1, 1 + k), rating, float(rng.uniform(0, 0.4))))
+    df = spark.createDataFrame(rows, "stat_id long, player_id long, game_id long, game_date date, "
+                                     "offensive_rating double, usage_rate double")
+    got = {r.stat_id: r for r in analytics.player_efficiency_trend(df, 4).collect()}
+    pdf = pd.DataFrame(rows, columns=["stat_id", "player_id", "game_id", "game_date", "offensive_rating", "usage_rate"])
+    pdf = pdf[pdf.offensive_rating.notna()].sort_values(["player_id", "game_date"])
+    for _, grp in pdf.groupby("player_id"):
+        roll = grp[["offensive_rating", "usage_rate"]].rolling(4, min_periods=1).mean()
+        for sid, (o, u) in zip(grp.stat_id, roll.itertuples(index=False)):
+            assert got[sid].rolling_offensive_rating == pytest.approx(o)
+            assert got[sid].rolling_usage_rate == pytest.approx(u)
+    assert len(got) == len(pdf)
