@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
+from courtline.sources import fs
 
 
 def feed_path(root: str, name: str) -> str:
@@ -28,13 +29,16 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """One landed feed read as a stream of files.
 
-    ``folder`` holds the feed's files; new files dropped there are picked
-    up as they land. Files named ``<feed>.parquet`` and files under a
-    ``<feed>`` sub-folder both count.
+    New files are picked up as they land: either files named
+    ``<feed>*.parquet`` directly in ``folder``, or, when ``<feed>.parquet``
+    is itself a folder (as Spark writes it), the files inside it.
     """
     reader = spark.readStream.schema(schemas.FEEDS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    own_folder = feed_path(folder, name)
+    if fs.is_dir(spark, own_folder):
+        return reader.load(own_folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder.rstrip("/"))
 
 

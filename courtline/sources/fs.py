@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_new(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small text file that must not exist yet: the text goes to a
     uniquely named file first, which is then renamed into place, so readers
