@@ -102,3 +102,19 @@ def test_create_tables_publishes_empty_typed_tables(spark):
         for name, df in tables.items():
             assert df.count() == 0
             assert df.schema.fieldNames() == schemas.LEAGUE_TABLES[name].fieldNames()
+
+
+def test_backfill_restart_skips_finished_seasons(spark, data_dir):
+    import time
+
+    from courtline.plans import imports
+    from courtline.sources.feeds import Feeds
+
+    feeds = Feeds(spark, str(data_dir / "sf0.001"))
+    with tempfile.TemporaryDirectory() as tmp:
+        first = sorted(tuple(r) for r in imports.history_backfill(feeds, f"{tmp}/history", f"{tmp}/stage").collect())
+        start = time.perf_counter()
+        again = sorted(tuple(r) for r in imports.history_backfill(feeds, f"{tmp}/history", f"{tmp}/stage").collect())
+        assert again == first
+        assert time.perf_counter() - start < 30
+        assert {r[0] for r in first}
