@@ -29,10 +29,12 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_parts(docs: DataFrame, total: int) -> DataFrame:
-    """Id and text of each row, and the part that it is dealt to."""
+def in_parts(docs: DataFrame, total: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Id and text of each row, the part that it is dealt to, and the struct
+    ``carried`` of any columns that should stay with it."""
     parts = max(1, -(-total // PART_BYTES))
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"))
+    more = [F.struct(*carry).alias("carried")] if carry else []
+    return docs.select("doc_id", "text", *more, F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"))
 
 
 def buckets(total: int) -> int:

@@ -72,7 +72,7 @@ def _shared_digits(digits: np.ndarray, wholes: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
-                            whole_characters: bool = False) -> DataFrame:
+                            whole_characters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also
     starts anywhere else in the texts, in the same one included. Strings are
     judged on the input and never cross from one document to the next.
@@ -82,10 +82,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
     (the remaining bytes). A missing text has no bytes. Rows that repeat
     others, with or without an id, are documents of their own and so repeat
     each other. With ``whole_characters`` a character that would lose only
-    some of its bytes stays, so that kept is valid UTF-8.
+    some of its bytes stays, so that kept is valid UTF-8. The columns named in
+    ``carry`` come back in the struct carried.
     """
     total = P.text_bytes(docs)
-    dealt, n = P.in_parts(docs, total), P.buckets(total)
+    dealt, n = P.in_parts(docs, total, carry), P.buckets(total)
+    more = f", carried {dealt.schema['carried'].dataType.simpleString()}" if carry else ""
     runs_of = lambda docs: [(t, _runs(t, length, digit)) for t in T.texts(docs["text"], 1 << 17)]
 
     def first_digits(docs: pa.Table) -> pa.Table:
@@ -115,7 +117,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
 
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
         if not len(docs):
-            return _OUT.empty_table()
+            table = _OUT.empty_table()
+            return table.append_column("carried", docs["carried"]) if carry else table
         whole, split, windows = (P.answers(found, c) if len(found) else np.zeros(0, np.uint64)
                                  for c in (WHOLE, SPLIT, WINDOW))
         pieces = runs_of(docs)
@@ -151,10 +154,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
                 removed.append(int(drop.sum()))
                 spans.append(np.flatnonzero(np.diff(np.concatenate([[0], drop.view(np.int8), [0]]))).astype(np.int32))
                 kept.append((t.data[a:b][~drop] if removed[-1] else t.data[a:b]).tobytes())
-        return pa.Table.from_arrays([
+        table = pa.Table.from_arrays([
             docs["doc_id"].combine_chunks().cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
             pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary()),
         ], schema=_OUT)
+        return table.append_column("carried", docs["carried"]) if carry else table
 
     by_part = lambda df: df.groupBy("part")
     runs = P.answer(by_part(dealt).applyInArrow(first_digits, P.SENT),
@@ -162,7 +166,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
     windows = P.answer(by_part(dealt).cogroup(by_part(runs)).applyInArrow(single_suffixes, P.SENT),
                        lambda keys, parts, ids: WINDOW * P.repeated(keys))
     return by_part(dealt).cogroup(by_part(runs.unionByName(windows))).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, removed array<int>, kept binary")
+        cut, "doc_id long, n_bytes long, n_removed long, removed array<int>, kept binary" + more)
 
 
 def repeated_strings(spark, folder: str) -> DataFrame:
