@@ -88,7 +88,7 @@ def _matches(t: T.Texts, known: list, every: np.ndarray, threshold: float) -> It
     first, last = np.searchsorted(w.start, units[:, 0]), np.searchsorted(w.start, units[:, 1])
     hits = np.append(0, np.cumsum(T.member(grams, every)))
     size = np.maximum(last - first - 1, 0)
-    found = hits[np.maximum(last - 1, first)] - hits[first]
+    found = np.where(size > 0, hits[np.maximum(last - 1, 0)] - hits[np.minimum(first, len(grams))], 0)
     # a match shares half the threshold of both sizes, so of the smaller template at least
     least = threshold / (2 - threshold) * min(len(g) for _, g in known)
     for k in np.flatnonzero((size > 0) & (found >= least)):

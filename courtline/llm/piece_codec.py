@@ -194,6 +194,32 @@ class Known:
         return self.ids[np.arange(int(n.sum())) + np.repeat(self.begin[words] - (np.cumsum(n) - n), n)]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    known = Known()
+    for batch in batches:
+        for first in range(0, len(batch), 1024):
+            part = batch.slice(first, 1024)
+            known = Known() if len(known.number) > WORDS else known
+            number = known.number
+            rows = [None if t is None else np.array([number.setdefault(w, len(number)) for w in _WORD.findall(
+                SPACE + t.replace(" ", SPACE))] if t else [], np.int64) for t in part["text"].to_pylist()]
+            known.add(pieces)
+            ids = [None if row is None else known.pieces_of(row) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].cast(pa.int64()), part["text"], pa.array(ids, pa.list_(pa.int32()))],
+                ["doc_id", "text", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], raw: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [b"".join(map(raw.__getitem__, x.values.to_numpy().tolist()))[1:].decode("utf-8", "replace")
+                 if x.is_valid else None for x in batch["token_ids"]]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+
+ENCODED = "doc_id long, text string, token_ids array<int>"
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """Encode every text whole.
 
@@ -201,48 +227,27 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     has no tokens; a missing one has missing tokens.
     """
     model = docs.sparkSession.sparkContext.broadcast(pieces)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = model.value, Known()
-        for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.slice(first, 1024)
-                known = Known() if len(known.number) > WORDS else known
-                number = known.number
-                rows = [None if t is None else np.array([number.setdefault(w, len(number)) for w in _WORD.findall(
-                    SPACE + t.replace(" ", SPACE))] if t else [], np.int64) for t in part["text"].to_pylist()]
-                known.add(own)
-                ids = [None if row is None else known.pieces_of(row) for row in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), part["text"], pa.array(ids, pa.list_(pa.int32()))],
-                    ["doc_id", "text", "token_ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, token_ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, model.value), ENCODED)
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for."""
     raw = encoded.sparkSession.sparkContext.broadcast(pieces.raw)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = raw.value
-        for batch in batches:
-            texts = [b"".join(map(table.__getitem__, x.values.to_numpy().tolist()))[1:].decode("utf-8", "replace")
-                     if x.is_valid else None for x in batch["token_ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
     fields = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(run, f"{fields}, decoded string")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, raw.value), f"{fields}, decoded string")
 
 
 def token_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
     """doc_id, n_tokens, token_ids and round_trip (whether decoding gives back
     the text) of each row. ``model`` is a file's path; without one, the
-    folder in TOKENIZER_DIR is searched for it."""
-    pieces = load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode(encode(docs, pieces), pieces).select(
-        "doc_id", F.coalesce(F.array_size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    folder in TOKENIZER_DIR is searched for it. One Python process encodes and
+    decodes, so the model is in memory once."""
+    pieces = docs.sparkSession.sparkContext.broadcast(
+        load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    both = docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, pieces.value), pieces.value.raw), f"{ENCODED}, decoded string")
+    return both.select("doc_id", F.coalesce(F.array_size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids",
+                       F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
