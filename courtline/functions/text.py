@@ -65,7 +65,7 @@ def with_minutes(df: DataFrame, text_col: str, out: str) -> DataFrame:
         "__iso_s": decimal_or_null(F.when(F.instr(after_m, "S") > 0, F.substring_index(after_m, "S", 1))
                                    .otherwise(F.lit("0"))),
         "__col_m": integer_or_null(F.substring_index(c, ":", 1)),
-        "__col_s": integer_or_null(F.substring(c, F.instr(c, ":") + 1, F.lit(1 << 30))),
+        "__col_s": integer_or_null(F.substr(c, F.instr(c, ":") + 1)),
         "__plain": F.when(c.rlike(NAN_TEXT), F.lit(None).cast("double"))
                     .otherwise(F.coalesce(decimal_or_null(c), F.lit(0.0))),
         "__kind": F.when(c.isNull(), F.lit(0))
@@ -98,13 +98,13 @@ def first_name_of(c: Column) -> Column:
 
 def last_name_of(c: Column) -> Column:
     tokens = name_tokens(c)
-    return F.when(tokens.isNotNull(), F.array_join(F.slice(tokens, 2, F.lit(1 << 20)), " "))
+    return F.when(tokens.isNotNull(), F.array_join(F.slice(tokens, F.lit(2), F.size(tokens)), " "))
 
 
 def height_inches_of(c: Column) -> Column:
     """``F-I`` feet and inches as inches; NULL unless both parts are integers."""
     feet = F.substring_index(c, "-", 1)
-    inches = F.substring(c, F.instr(c, "-") + 1, F.lit(1 << 30))
+    inches = F.substr(c, F.instr(c, "-") + 1)
     return F.when(
         (F.instr(c, "-") > 0) & integer_or_null(feet).isNotNull() & integer_or_null(inches).isNotNull(),
         integer_or_null(feet) * 12 + integer_or_null(inches),

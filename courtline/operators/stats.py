@@ -177,7 +177,7 @@ def minutes_points_fit(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_players_approx(player_game_stats: DataFrame, games: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_players_approx(player_game_stats: DataFrame, games: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct players per season (HyperLogLog++)."""
     return (player_game_stats.select("game_id", "player_id").join(games.select("game_id", "season"), "game_id")
             .groupBy("season").agg(F.approx_count_distinct("player_id", rsd).cast("bigint").alias("players")))

@@ -59,7 +59,8 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
 
     Each season is gated and published on its own; a failed season leaves
     the others published. Results are kept per season next to the tables,
-    so a restart skips seasons already done and reports them as before.
+    so a restart skips seasons already published and reports them as before;
+    a refused season is tried again.
     """
     spark = feeds.spark
     results = []
@@ -72,6 +73,9 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
                 continue
             league = build_league(feeds, [season], True, False, games=games)
             rows = gate_and_publish(league.tables(), season_dir, f"{staging}/season={season}")
+            if not all(published for *_, published in rows):  # tried again next time
+                results += [(season, *row) for row in rows]
+                continue
             fs.write_new(spark, done, "\n".join(f"{n},{r},{v},{p}" for n, r, v, p in rows))
         for line in (fs.read_text(spark, done) or "").splitlines():
             n, r, v, p = line.split(",")

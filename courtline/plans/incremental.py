@@ -69,9 +69,9 @@ class IncrementalImport:
         for feed in GAME_FEEDS:
             rows = feeds.table(feed)
             if state["mark"] is not None:
-                rows = rows.filter(F.unix_micros("landed_at") > F.lit(state["mark"]))
+                rows = rows.filter(F.col("landed_at") > F.timestamp_micros(F.lit(state["mark"])))
             if until is not None:
-                rows = rows.filter(F.unix_micros("landed_at") <= F.lit(until))
+                rows = rows.filter(F.col("landed_at") <= F.timestamp_micros(F.lit(until)))
             batches[feed] = rows
         mark_row = None
         for feed, rows in batches.items():

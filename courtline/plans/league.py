@@ -107,7 +107,7 @@ def _code_version() -> str:
 
 
 def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
-    listing = fs.listing(spark, root)
+    listing = fs.tree(spark, root)
     payload = json.dumps({"root": root, "files": listing, "code": _code_version(), **extra}, sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 

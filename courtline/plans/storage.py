@@ -119,12 +119,16 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader(io.StringIO(line[0].value)))
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+def read_csv_table(spark: SparkSession, path: str, table: str,
+                   multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """One league table from a CSV file with a header, columns bound by
     name in any order, empty fields as NULL, typed with ``try_cast``.
 
     Returns the typed rows and the rows' values that did not cast, as
-    (table_name, rule, row_key) violations. An unknown column fails.
+    (table_name, rule, row_key) violations. An unknown column fails, and so
+    does a folder whose files order their columns differently. Quotes inside
+    a field are doubled. ``multi_line`` allows line breaks inside quotes, at
+    the price of one task a file.
     """
     schema = schemas.LEAGUE_TABLES[table]
     header = _header(spark, path)
@@ -133,7 +137,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFram
         raise ValueError(f"{path}: unknown columns {unknown}")
     text_schema = ", ".join(f"`{c}` string" for c in header) or "`__empty` string"
     raw = (spark.read.schema(text_schema).option("header", "true").option("mode", "FAILFAST")
-           .option("enforceSchema", "true").csv(path))
+           .option("enforceSchema", "false").option("escape", '"').option("multiLine", str(multi_line).lower()).csv(path))
     typed_cols, bad = [], []
     for field in schema.fields:
         if field.name in header:
@@ -175,7 +179,8 @@ def csv_load_all(spark: SparkSession, folder: str, target: str, staging: str) ->
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """One table as CSV with a header (dates ISO, NULL as empty field)."""
-    df.coalesce(1).write.mode("overwrite").option("header", "true").option("dateFormat", "yyyy-MM-dd") \
+    df.write.mode("overwrite").option("header", "true").option("dateFormat", "yyyy-MM-dd") \
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .option("emptyValue", "").option("nullValue", "").csv(path)
 
 
@@ -198,12 +203,12 @@ def table_append(stored_path: str, batch: DataFrame, table: str,
     stored = spark.read.schema(schema).parquet(stored_path)
     batch = batch.select(*schema.fieldNames()).cache()
     try:
-        key = [k for t, k in schemas.UNIQUE_KEYS if t == table][0]
         problems = []
-        if batch.join(stored.select(*key), list(key), "left_semi").limit(1).count():
-            problems.append("key already stored")
-        if batch.groupBy(*key).count().filter("count > 1").limit(1).count():
-            problems.append("key repeated in batch")
+        for key in (k for t, k in schemas.UNIQUE_KEYS if t == table):
+            if batch.join(stored.select(*key), list(key), "left_semi").limit(1).count():
+                problems.append("key already stored")
+            if batch.groupBy(*key).count().filter("count > 1").limit(1).count():
+                problems.append("key repeated in batch")
         required = [c for c in schema.fieldNames() if (table, c) not in schemas.NULLABLE]
         any_null = F.lit(False)
         for c in required:

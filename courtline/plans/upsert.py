@@ -46,7 +46,7 @@ class GameChangeLog:
         id_col = schemas.GAME_ID_COLUMN[feed]
         (rows.select(*schemas.FEEDS[feed].fieldNames())
          .withColumn(BUCKET, _bucket(game_key(F.col(id_col))))
-         .write.mode("overwrite").partitionBy(BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET)
          .parquet(f"{self.root}/landed/{feed}/{RUN}={run}"))
 
     def landed(self, feed: str) -> DataFrame:

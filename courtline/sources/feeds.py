@@ -1,8 +1,7 @@
 """Readers for the landed feeds.
 
 Every feed is read with its explicit schema from :mod:`courtline.schemas`.
-A folder of landed files is laid out with one ``<feed>.parquet`` file or
-folder per feed. Parquet column pruning and filter pushdown apply, since
+A landing folder holds ``<feed>*.parquet`` files or folders for each feed. Parquet column pruning and filter pushdown apply, since
 all later work is declared on these DataFrames.
 """
 
@@ -13,11 +12,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
-from courtline.sources import fs
 
 
 def feed_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """All that has landed of one feed: files and folders by its name, such as
+    ``game_log.parquet`` and ``game_log-002.parquet``."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,19 +27,12 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """One landed feed read as a stream of files.
-
-    New files are picked up as they land: either files named
-    ``<feed>*.parquet`` directly in ``folder``, or, when ``<feed>.parquet``
-    is itself a folder (as Spark writes it), the files inside it.
-    """
+    """One landed feed read as a stream of the files that the batch reader
+    reads; new ones are picked up as they land."""
     reader = spark.readStream.schema(schemas.FEEDS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    own_folder = feed_path(folder, name)
-    if fs.is_dir(spark, own_folder):
-        return reader.load(own_folder)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder.rstrip("/"))
+    return reader.load(feed_path(folder, name))
 
 
 @dataclass

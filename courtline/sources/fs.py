@@ -78,6 +78,16 @@ def listing(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def tree(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of all files below ``root``."""
+    fs, p = _fs(spark, root)
+    out, files = [], fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def sequence_name(label: str) -> str:
     """A file name that sorts after every earlier one from this clock."""
     return f"{time.time_ns():020d}-{label}"

@@ -104,17 +104,54 @@ def test_create_tables_publishes_empty_typed_tables(spark):
             assert df.schema.fieldNames() == schemas.LEAGUE_TABLES[name].fieldNames()
 
 
-def test_backfill_restart_skips_finished_seasons(spark, data_dir):
-    import time
+def test_backfill_skips_published_seasons_and_retries_refused_ones(spark, data_dir, monkeypatch, tmp_path):
+    from types import SimpleNamespace
 
     from courtline.plans import imports
     from courtline.sources.feeds import Feeds
 
-    feeds = Feeds(spark, str(data_dir / "sf0.001"))
-    with tempfile.TemporaryDirectory() as tmp:
-        first = sorted(tuple(r) for r in imports.history_backfill(feeds, f"{tmp}/history", f"{tmp}/stage").collect())
-        start = time.perf_counter()
-        again = sorted(tuple(r) for r in imports.history_backfill(feeds, f"{tmp}/history", f"{tmp}/stage").collect())
-        assert again == first
-        assert time.perf_counter() - start < 30
-        assert {r[0] for r in first}
+    feeds, tried, refused = Feeds(spark, str(data_dir / "sf0.001")), [], {"2022-23"}
+    monkeypatch.setattr(imports, "season_values", lambda feeds: ["2022-23", "2023-24"])
+    monkeypatch.setattr(imports, "build_league", lambda *args, **more: SimpleNamespace(tables=dict))
+
+    def publish(tables, target, staging):
+        season = target.rpartition("=")[2]
+        tried.append(season)
+        return [("games", 1, int(season in refused), season not in refused)]
+
+    monkeypatch.setattr(imports, "gate_and_publish", publish)
+    run = lambda: {r.season: r.published for r in imports.history_backfill(feeds, f"{tmp_path}/out", f"{tmp_path}/stage").collect()}
+    assert run() == {"2022-23": False, "2023-24": True}
+    refused.clear()
+    assert run() == {"2022-23": True, "2023-24": True}
+    assert tried == ["2022-23", "2023-24", "2022-23"]
+
+
+def test_csv_fields_written_by_another_program(spark, tmp_path):
+    import csv
+
+    text = ['Knee "sprain", left', " padded ", "two\nlines"]
+    with open(tmp_path / "injuries.csv", "w", newline="") as file:
+        out = csv.writer(file)
+        out.writerow(["description", "injury_id"])
+        out.writerows([t, i] for i, t in enumerate(text))
+    rows, bad = storage.read_csv_table(spark, str(tmp_path / "injuries.csv"), "injuries", multi_line=True)
+    assert [r.description for r in rows.orderBy("injury_id").collect()] == text
+    assert bad.count() == 0
+
+
+def test_files_that_land_beside_and_inside_a_feed_are_read(spark, tmp_path):
+    from courtline.plans import league
+    from courtline.sources.feeds import read_feed, read_feed_stream
+
+    row = spark.createDataFrame([("AAA", "East", "Atlantic")], "abbreviation string, conference string, division string")
+    keys = set()
+    for path in ("division_lookup.parquet", "division_lookup.parquet", "division_lookup-002.parquet"):
+        row.write.mode("append").parquet(f"{tmp_path}/{path}")
+        keys.add(league._fingerprint(spark, str(tmp_path), {}))
+    assert len(keys) == 3
+    assert read_feed(spark, str(tmp_path), "division_lookup").count() == 3
+    query = read_feed_stream(spark, str(tmp_path), "division_lookup").writeStream.format("memory") \
+        .queryName("landed_lookup").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_lookup").count() == 3
