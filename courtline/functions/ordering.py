@@ -18,6 +18,9 @@ from courtline.session import checkpointed
 
 _PART = "__range_part"
 _OFFSET = "__range_offset"
+_ID = "__range_id"
+#: Spark's increasing ids hold the partition above so many bits of position.
+_POSITION_BITS = 33
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -26,6 +29,13 @@ def _partitions(df: DataFrame, requested: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
+def _offsets(ranged: DataFrame, weight: Column) -> DataFrame:
+    """Per range, the sum of ``weight`` over all ranges before it."""
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.groupBy(_PART).agg(F.sum(weight).alias("__t")).select(
+        _PART, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias(_OFFSET))
+
+
 def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
                   partitions: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows up to and including this
@@ -34,17 +44,9 @@ def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
     ranged = checkpointed(
         df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
     )
-    totals = ranged.groupBy(_PART).agg(F.sum(weight).alias("__t"))
-    offsets = totals.select(
-        _PART,
-        F.coalesce(
-            F.sum("__t").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
     within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(offsets), _PART)
+        ranged.join(F.broadcast(_offsets(ranged, weight)), _PART)
         .withColumn(out, F.col(_OFFSET) + F.sum(weight).over(within))
         .drop(_PART, _OFFSET)
     )
@@ -52,6 +54,19 @@ def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
 
 def sequence_number(df: DataFrame, order: list[Column], out: str,
                     partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, 3, ... in ``order`` (a total order), gapless."""
-    return running_total(df, order, F.lit(1).cast("bigint"), out, partitions) \
-        .withColumn(out, F.col(out).cast("bigint"))
+    """Add ``out`` = 1, 2, 3, ... in ``order`` (a total order), gapless.
+
+    Rows are shuffled once. They are sorted inside their range before the
+    checkpoint, which also keeps the id that holds their range and position;
+    what follows only adds the range's offset.
+    """
+    ranged = checkpointed(
+        df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+        .withColumn(_ID, F.monotonically_increasing_id())
+    ).withColumn(_PART, F.shiftright(_ID, _POSITION_BITS))
+    position = F.col(_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (
+        ranged.join(F.broadcast(_offsets(ranged, F.lit(1))), _PART)
+        .withColumn(out, (F.col(_OFFSET) + position + 1).cast("bigint"))
+        .drop(_ID, _PART, _OFFSET)
+    )
