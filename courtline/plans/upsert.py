@@ -8,8 +8,7 @@ the newest run that touched it. Writing a run replaces that run's folder,
 so repeating a run after a stop gives the same result.
 
 Landed feed rows are kept per run and per game bucket. Recomputing the
-touched games reads only their buckets: the join on the bucket column lets
-Spark prune the other folders (dynamic partition pruning).
+touched games reads only the folders of their buckets.
 """
 
 from __future__ import annotations
@@ -57,10 +56,11 @@ class GameChangeLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def landed_for(self, feed: str, touched: DataFrame, upto_run: int) -> DataFrame:
-        """Landed rows of the touched games, runs up to ``upto_run``."""
+    def landed_for(self, feed: str, touched: DataFrame, upto_run: int, buckets: list[int]) -> DataFrame:
+        """Landed rows of the touched games, which lie in ``buckets``, from
+        runs up to ``upto_run``."""
         id_col = schemas.GAME_ID_COLUMN[feed]
-        rows = self.landed(feed).filter(F.col(RUN) <= upto_run)
+        rows = self.landed(feed).filter((F.col(RUN) <= upto_run) & F.col(BUCKET).isin(buckets))
         keyed = rows.withColumn("__gid", game_key(F.col(id_col)))
         keys = touched.select(F.col("game_id").alias("__gid"), F.col(BUCKET))
         return keyed.join(keys, [BUCKET, "__gid"], "left_semi").drop("__gid", RUN, BUCKET)
@@ -76,14 +76,13 @@ class GameChangeLog:
         return out.filter(F.col("game_id").isNotNull()).distinct().withColumn(BUCKET, _bucket(F.col("game_id")))
 
     # ------------------------------------------------------------ changes
-    def write_changes(self, run: int, touched: DataFrame, rows: DataFrame, name: str = "changes") -> None:
-        """Record the touched games' current rows (tombstones for none)."""
-        value_cols = [c for c in rows.columns if c != "game_id"]
+    def write_changes(self, run: int, keys: DataFrame, rows: DataFrame, name: str = "changes") -> None:
+        """Record the current rows of the given keys under ``run``, with a
+        tombstone for each key that has none. ``keys`` holds just the key
+        columns, each key once."""
         live = rows.withColumn("__deleted", F.lit(False))
-        gone = touched.select("game_id").join(rows.select("game_id").distinct(), "game_id", "left_anti")
-        tomb = gone.select("game_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in value_cols]) \
-            .withColumn("__deleted", F.lit(True))
-        live.unionByName(tomb).write.mode("overwrite").parquet(f"{self.root}/{name}/{RUN}={run}")
+        keys.join(live, keys.columns, "left").withColumn("__deleted", F.coalesce("__deleted", F.lit(True))) \
+            .write.mode("overwrite").parquet(f"{self.root}/{name}/{RUN}={run}")
 
     def current(self, schema: T.StructType, name: str = "changes", upto_run: int | None = None,
                 key: tuple[str, ...] = ("game_id",)) -> DataFrame:
@@ -101,17 +100,6 @@ class GameChangeLog:
         return (log.join(newest, [*key, RUN], "left_semi")
                 .filter(~F.col("__deleted")).select(*schema.fieldNames()))
 
-    def write_keyed_changes(self, run: int, keys: DataFrame, rows: DataFrame, name: str) -> None:
-        """Record the current rows of the given keys (tombstones for keys
-        with no row) under ``run``; ``keys`` holds just the key columns."""
-        key = keys.columns
-        value_cols = [c for c in rows.columns if c not in key]
-        live = rows.withColumn("__deleted", F.lit(False))
-        gone = keys.join(rows.select(*key).distinct(), key, "left_anti")
-        tomb = gone.select(*key, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in value_cols]) \
-            .withColumn("__deleted", F.lit(True))
-        live.unionByName(tomb).write.mode("overwrite").parquet(f"{self.root}/{name}/{RUN}={run}")
-
     # ------------------------------------------------------------ one run
     def apply(self, run: int, batches: Mapping[str, DataFrame],
               recompute: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
@@ -122,9 +110,10 @@ class GameChangeLog:
             self.land(feed, rows, run)
         touched = self.touched_games(batches).cache()
         try:
-            subset = {feed: self.landed_for(feed, touched, run) for feed in feeds}
+            buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]  # BUCKETS at most
+            subset = {feed: self.landed_for(feed, touched, run, buckets) for feed in feeds}
             for name, rows in recompute(subset).items():
-                self.write_changes(run, touched, rows, name)
+                self.write_changes(run, touched.select("game_id"), rows, name)
         finally:
             touched.unpersist()
 

@@ -139,7 +139,7 @@ def stream_team_records(spark: SparkSession, folder: str, out: str, seasons: Ite
             after_sides = sides(games_now.join(touched, "game_id", "left_semi"))
             keys = before_sides.unionByName(after_sides).filter(F.col("team_id").isNotNull()).distinct()
             records = team_records(games_now).join(keys, ["team_id", "season"], "left_semi")
-            log.write_keyed_changes(run, keys, records.select(*RECORD_SCHEMA.fieldNames()), "records")
+            log.write_changes(run, keys, records.select(*RECORD_SCHEMA.fieldNames()), "records")
             before_sides.unpersist()
             touched.unpersist()
         finally:

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtline import schemas
 from courtline.operators import games as games_ops
 from courtline.plans.incremental import FACT_SCHEMA, IncrementalImport
 from courtline.plans.league import build_league
@@ -122,3 +123,16 @@ def test_incremental_runs_equal_full_import(spark, small):
         assert got == want
         assert job.run(source) == 0
         assert _bag(job.table()) == want
+
+
+def test_touched_games_read_only_their_buckets(spark, tmp_path):
+    from courtline.plans.upsert import BUCKET, GameChangeLog
+
+    log = GameChangeLog(spark, str(tmp_path))  # made-up games
+    log.land("game_log", spark.createDataFrame([], schemas.FEEDS["game_log"]).unionByName(
+        spark.range(1, 200).select(F.col("id").cast("string").alias("GAME_ID")), allowMissingColumns=True), 1)
+    touched = spark.createDataFrame([(7,)], "game_id long").withColumn(BUCKET, F.pmod(F.xxhash64("game_id"), F.lit(64)).cast("int"))
+    rows = log.landed_for("game_log", touched, 1, [touched.first()[BUCKET]])
+    assert [r.GAME_ID for r in rows.collect()] == ["7"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bucket" in plan.split("PartitionFilters")[1].split("]")[0]
