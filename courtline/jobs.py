@@ -202,14 +202,15 @@ def clustered_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, root: str) -> DataFrame:
-    """Store the 2023-24 games, then append the 2024-25 games after the
-    key, NULL and team checks; returns the stored table."""
+    """Store the 2023-24 games, then append the 2024-25 games after all
+    checks; prints how many were appended and returns the stored table."""
     f = _feeds(spark, root)
     stored = scratch_path(spark, "games-table")
     storage.write_clustered(games_ops.import_games(f.game_log, ["2023-24"]), "games", stored)
     batch = games_ops.import_games(f.game_log, ["2024-25"])
-    table, _ = storage.table_append(stored, batch, "games",
-                                    {"teams": teams.import_teams(f.team_feed, f.division_lookup)})
+    table, appended = storage.table_append(stored, batch, "games",
+                                           {"teams": teams.import_teams(f.team_feed, f.division_lookup)})
+    print(f"appended {appended} games")
     return table
 
 
@@ -409,7 +410,7 @@ def player_game_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_team_leaders(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.season_team_leaders(player_game_log(spark, root))
+    return analytics.season_team_leaders(_league(spark, root).lines)
 
 
 def out_but_played(spark: SparkSession, root: str) -> DataFrame:

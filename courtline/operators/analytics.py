@@ -123,9 +123,9 @@ def top_scoring_by_season(player_game_stats: DataFrame, games: DataFrame, k: int
             .select("season", F.col("rank").cast("int").alias("rank"), "stat_id", "player_id", "game_id", "points"))
 
 
-def season_team_leaders(game_log_rows: DataFrame) -> DataFrame:
+def season_team_leaders(lines: DataFrame) -> DataFrame:
     """Top scorer of each team and season, over games played for it."""
-    totals = game_log_rows.groupBy("season", "team_id", "player_id").agg(
+    totals = lines.groupBy("season", "team_id", "player_id").agg(
         F.count_distinct("game_id").cast("bigint").alias("games"),
         F.sum("points").cast("bigint").alias("total_points"))
     best = totals.groupBy("season", "team_id").agg(

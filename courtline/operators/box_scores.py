@@ -209,24 +209,15 @@ def feed_landing_summary(feeds: dict[str, DataFrame]) -> DataFrame:
         # so those three columns count the distinct rows.
         counted = (df.groupBy(id_col, "landed_at", "row_seq").agg(F.count(F.lit(1)).alias("__n"))
                    .withColumnRenamed(id_col, "__gid"))
-        per_game = counted.groupBy("__gid").agg(
-            F.count_distinct("landed_at").alias("landings"),
+        per_landing = counted.where("__gid is not null and landed_at is not null").groupBy("__gid", "landed_at").agg(
+            F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__rows"))
+        parts.append(per_landing.groupBy(F.col("__gid").alias("game_id")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("landings"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("latest_landed_at"),
-            F.sum("__n").alias("__rows"),
-            F.count(F.lit(1)).alias("__distinct"),
-        )
-        latest = counted.join(per_game.select("__gid", "latest_landed_at"), "__gid") \
-            .filter(F.col("landed_at") == F.col("latest_landed_at")) \
-            .groupBy("__gid").agg(F.count(F.lit(1)).alias("latest_rows"))
-        parts.append(per_game.join(latest, "__gid").select(
-            F.lit(name).alias("feed"),
-            F.col("__gid").alias("game_id"),
-            F.col("landings").cast("bigint").alias("landings"),
-            "first_landed_at", "latest_landed_at",
-            F.col("latest_rows").cast("bigint").alias("latest_rows"),
-            (F.col("__rows") - F.col("__distinct")).cast("bigint").alias("repeated_rows"),
-        ))
+            F.max_by("__distinct", "landed_at").cast("bigint").alias("latest_rows"),
+            F.sum(F.col("__rows") - F.col("__distinct")).cast("bigint").alias("repeated_rows"),
+        ).select(F.lit(name).alias("feed"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -77,11 +77,15 @@ def game_features(games: DataFrame) -> DataFrame:
 
 def game_outcome_model(games: DataFrame, reg_param: float = 0.05) -> DataFrame:
     """Home-win probability for every scored game of the latest season,
-    from a model trained on the earlier seasons."""
+    from a model trained on the earlier seasons. Without earlier seasons
+    every game has even odds."""
+    scored = games.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    first, latest = scored.agg(F.min("season"), F.max("season")).first()
+    if first == latest:
+        return scored.filter(F.col("season") == F.lit(latest)).select(
+            "game_id", (F.col("home_score") > F.col("away_score")).alias("home_win"),
+            F.lit(0.5).alias("home_win_probability"))
     feats = game_features(games)
-    latest = feats.agg(F.max("season")).first()[0]
-    if latest is None:
-        return feats.select("game_id", "home_win", F.lit(None).cast("double").alias("home_win_probability")).limit(0)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         feats.withColumn("label", F.col("home_win").cast("double")))
     train = assembled.filter(F.col("season") < latest)

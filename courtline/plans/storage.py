@@ -187,14 +187,14 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 # ----------------------------------------------------------------- appends
 
 class AppendRefused(ValueError):
-    """A batch broke a key, NULL or parent rule; nothing was appended."""
+    """A batch broke a rule of its table; nothing was appended."""
 
 
 def table_append(stored_path: str, batch: DataFrame, table: str,
                  parents: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
     """Append ``batch`` to the table stored at ``stored_path`` by column
-    name, after checking keys against the stored rows, NULLs and foreign
-    keys. Refuses the whole batch on any violation.
+    name, after checking keys against the stored rows, NULLs, allowed values,
+    row rules and foreign keys. Refuses the whole batch on any violation.
 
     Returns the stored table after the append and the rows appended.
     """
@@ -215,6 +215,11 @@ def table_append(stored_path: str, batch: DataFrame, table: str,
             any_null = any_null | F.col(c).isNull()
         if batch.filter(any_null).limit(1).count():
             problems.append("required column is NULL")
+        for name, col, rule, values in schemas.DOMAINS:
+            if name == table and batch.filter(~F.col(col).isin(*values)).limit(1).count():
+                problems.append(rule)
+        if table == "games" and checks.check_row_rule({table: batch}).limit(1).count():
+            problems.append("a team plays itself")
         for child, col, parent, pcol in schemas.FOREIGN_KEYS:
             if child != table:
                 continue

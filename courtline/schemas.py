@@ -188,12 +188,14 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("advanced_player_metrics", "player_id", "players", "player_id"),
 ]
 
-# File layout per table: range-partition and sort keys, and their label.
+# File layout per table: a label of the leading keys, and all range-partition
+# and sort keys. They end with the table's own key, so that rows which share a
+# team, a date or a status can still be split over several files.
 LAYOUTS: dict[str, tuple[str, list[tuple[str, bool]]]] = {
     "teams": ("team_id", [("team_id", True)]),
-    "players": ("team_id", [("team_id", True)]),
-    "games": ("game_date", [("game_date", True)]),
+    "players": ("team_id", [("team_id", True), ("player_id", True)]),
+    "games": ("game_date", [("game_date", True), ("game_id", True)]),
     "player_game_stats": ("player_id,game_id", [("player_id", True), ("game_id", True)]),
-    "injuries": ("status,report_date", [("status", True), ("report_date", True)]),
-    "advanced_player_metrics": ("offensive_rating desc", [("offensive_rating", False)]),
+    "injuries": ("status,report_date", [("status", True), ("report_date", True), ("injury_id", True)]),
+    "advanced_player_metrics": ("offensive_rating desc", [("offensive_rating", False), ("metric_id", True)]),
 }

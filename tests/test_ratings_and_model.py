@@ -73,3 +73,10 @@ def test_model_beats_base_rate_on_latest_season(spark, data_dir):
     base_acc = sum((rate >= 0.5) == r.home_win for r in scored) / len(scored)
     assert model_loss <= base_loss
     assert model_acc >= base_acc
+
+
+def test_a_single_season_has_even_odds(spark):
+    rows = [(i, date(2024, 1, 1 + i), "S", 1, 2, 100 + i, 101) for i in range(3)]
+    got = game_outcome_model(_games(spark, rows)).orderBy("game_id").collect()
+    assert [tuple(r) for r in got] == [(0, False, 0.5), (1, False, 0.5), (2, True, 0.5)]
+    assert game_outcome_model(_games(spark, rows).limit(0)).count() == 0

@@ -5,6 +5,7 @@ import tempfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.plans import storage
@@ -79,6 +80,9 @@ def test_append_refuses_whole_batch(spark):
         orphan = spark.createDataFrame([(103, date(2024, 1, 3), "2024-25", 9, 1, 1, 2)], schemas.GAMES)
         with pytest.raises(storage.AppendRefused):
             storage.table_append(f"{tmp}/games", orphan, "games", {"teams": t["teams"]})
+        itself = spark.createDataFrame([(104, date(2024, 1, 3), "2024-25", 1, 1, 1, 2)], schemas.GAMES)
+        with pytest.raises(storage.AppendRefused, match="plays itself"):
+            storage.table_append(f"{tmp}/games", itself, "games", {"teams": t["teams"]})
         assert spark.read.parquet(f"{tmp}/games").count() == 2
         empty = spark.createDataFrame([], schemas.GAMES)
         assert storage.table_append(f"{tmp}/games", empty, "games", {"teams": t["teams"]})[1] == 0
@@ -155,3 +159,24 @@ def test_files_that_land_beside_and_inside_a_feed_are_read(spark, tmp_path):
         .queryName("landed_lookup").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("landed_lookup").count() == 3
+
+
+def test_append_checks_every_key_and_allowed_values(spark, tmp_path):
+    t = _tables(spark)
+    for table, change, reason in (
+            ("player_game_stats", {"stat_id": F.lit(99).cast("long")}, "key already stored"),
+            ("injuries", {"injury_id": F.lit(99).cast("long"), "status": F.lit("Unknown")}, "domain:status")):
+        storage.write_clustered(t[table], table, f"{tmp_path}/{table}")
+        with pytest.raises(storage.AppendRefused, match=reason):
+            storage.table_append(f"{tmp_path}/{table}", t[table].withColumns(change), table, t)
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == 1
+
+
+def test_rows_of_one_date_are_split_over_files_in_key_order(spark, tmp_path):
+    games = spark.range(20000).select(
+        F.col("id").alias("game_id"), F.lit(date(2024, 1, 1)).alias("game_date"), F.lit("2023-24").alias("season"),
+        *(F.lit(n).alias(c) for n, c in enumerate(("home_team_id", "away_team_id", "home_score", "away_score"))))
+    storage.write_clustered(games, "games", f"{tmp_path}/games", partitions=4)
+    files = spark.read.parquet(f"{tmp_path}/games").groupBy(F.input_file_name()).agg(
+        F.min("game_id").alias("a"), F.max("game_id").alias("b"), F.count("*").alias("n")).orderBy("a").collect()
+    assert len(files) == 4 and all(r.b - r.a + 1 == r.n for r in files)
