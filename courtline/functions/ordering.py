@@ -65,8 +65,9 @@ def sequence_number(df: DataFrame, order: list[Column], out: str,
         .withColumn(_ID, F.monotonically_increasing_id())
     ).withColumn(_PART, F.shiftright(_ID, _POSITION_BITS))
     position = F.col(_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    offsets = checkpointed(_offsets(ranged, F.lit(1)))  # counted once, however often the result is read
     return (
-        ranged.join(F.broadcast(_offsets(ranged, F.lit(1))), _PART)
+        ranged.join(F.broadcast(offsets), _PART)
         .withColumn(out, (F.col(_OFFSET) + position + 1).cast("bigint"))
         .drop(_ID, _PART, _OFFSET)
     )

@@ -2,17 +2,22 @@
 job's result as a DataFrame.
 
 The landing folder holds one Parquet file or folder per feed (see
-:mod:`courtline.sources.feeds`). Reports over the league tables read the
-full import (every season), staged once per work folder by
+:mod:`courtline.sources.feeds`). Reports over the league tables also
+take a folder that :func:`feed_import` published to. Given a landing folder,
+they read the full import (every season), staged once per work folder by
 :func:`courtline.plans.league.league_tables`. Import and check jobs use the
-default season ``2023-24`` unless called with other seasons. Jobs that
-write (publishing, quarantine, streams) write under a fresh folder of the
-shared work folder (``spark.checkpoint.dir``) and return what they wrote.
+default season ``2023-24`` unless called with other seasons.
+
+Jobs that write return what they wrote. Publishing jobs, incremental imports
+and streams take the folder ``out``; called again with the same one, they go
+on where they stopped. Without it they write to a fresh folder of the shared
+work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +38,7 @@ from courtline.operators import (
 )
 from courtline.plans import imports, storage
 from courtline.plans.incremental import IncrementalImport, landing_cuts
-from courtline.plans.league import league_tables
+from courtline.plans.league import League, league_tables
 from courtline.session import scratch_path
 from courtline.sources.feeds import Feeds
 from courtline.streaming import jobs as streams
@@ -47,20 +52,20 @@ def _feeds(spark: SparkSession, root: str) -> Feeds:
 
 # ------------------------------------------------------------ feed cleaning
 
-def season_game_log(spark: SparkSession, root: str) -> DataFrame:
-    return games_ops.season_game_log(_feeds(spark, root).game_log, DEFAULT_SEASONS)
+def season_game_log(spark: SparkSession, root: str, seasons: Iterable[str] | None = DEFAULT_SEASONS) -> DataFrame:
+    return games_ops.season_game_log(_feeds(spark, root).game_log, seasons)
 
 
-def import_games(spark: SparkSession, root: str) -> DataFrame:
-    return games_ops.import_games(_feeds(spark, root).game_log, DEFAULT_SEASONS)
+def import_games(spark: SparkSession, root: str, seasons: Iterable[str] | None = DEFAULT_SEASONS) -> DataFrame:
+    return games_ops.import_games(_feeds(spark, root).game_log, seasons)
 
 
 def unpaired_game_groups(spark: SparkSession, root: str) -> DataFrame:
     return games_ops.unpaired_game_groups(_feeds(spark, root).game_log, DEFAULT_SEASONS)
 
 
-def latest_games(spark: SparkSession, root: str) -> DataFrame:
-    return games_ops.latest_games(import_games(spark, root), 5)
+def latest_games(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
+    return games_ops.latest_games(import_games(spark, root), most)
 
 
 def import_teams(spark: SparkSession, root: str) -> DataFrame:
@@ -177,24 +182,29 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- publishing
 
-def feed_import(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "league")
-    return imports.feed_import(_feeds(spark, root), out, f"{out}-staging", DEFAULT_SEASONS)
+def feed_import(spark: SparkSession, root: str, out: str | None = None,
+                seasons: Iterable[str] | None = DEFAULT_SEASONS, include_injuries: bool = True,
+                player_details: bool = False) -> DataFrame:
+    """Import the seasons, check them, and publish all six tables to ``out``."""
+    return imports.feed_import(_feeds(spark, root), out or scratch_path(spark, "league"),
+                               scratch_path(spark, "league-staging"), seasons, include_injuries, player_details)
 
 
-def sample_api_import(spark: SparkSession, root: str) -> DataFrame:
-    """The default small import, then the three fixed reports printed."""
-    out = scratch_path(spark, "sample-league")
-    result = imports.sample_api_import(_feeds(spark, root), out, f"{out}-staging")
+def sample_api_import(spark: SparkSession, root: str, out: str | None = None, season: str = "2023-24",
+                      max_games: int = 5, include_injuries: bool = False, player_details: bool = False) -> DataFrame:
+    """Import the newest games of one season, then print the three fixed reports."""
+    out = out or scratch_path(spark, "sample-league")
+    result = imports.sample_api_import(_feeds(spark, root), out, scratch_path(spark, "sample-staging"), season,
+                                       max_games, include_injuries, player_details)
     published = storage.read_published(spark, out)
     if published is not None:
         _print_reports(published)
     return result
 
 
-def history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "history")
-    return imports.history_backfill(_feeds(spark, root), out, f"{out}-staging")
+def history_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return imports.history_backfill(_feeds(spark, root), out or scratch_path(spark, "history"),
+                                    scratch_path(spark, "history-staging"))
 
 
 def clustered_write(spark: SparkSession, root: str) -> DataFrame:
@@ -214,10 +224,10 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def incremental_import(spark: SparkSession, root: str) -> DataFrame:
+def incremental_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replay the landings as three incremental runs of about equal size."""
     f = _feeds(spark, root)
-    job = IncrementalImport(spark, scratch_path(spark, "incremental"), DEFAULT_SEASONS)
+    job = IncrementalImport(spark, out or scratch_path(spark, "incremental"), DEFAULT_SEASONS)
     for bound in landing_cuts(f, 3):
         job.run(f, until=bound)
     job.run(f)
@@ -226,8 +236,10 @@ def incremental_import(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reports
 
-def _league(spark: SparkSession, root: str):
-    return league_tables(spark, root)
+def _league(spark: SparkSession, root: str) -> League:
+    """The tables published to ``root``, or else those of its landed feeds."""
+    published = storage.read_published(spark, root)
+    return League(**published) if published else league_tables(spark, root)
 
 
 def roster(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +314,7 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
     """The interactive analysis in one run: roster, reports, statistics and
-    a timed top-five query; returns each step's rows and seconds."""
+    a top-five query, each written in full; returns their rows and seconds."""
     lg = _league(spark, root)
     lines = reports.stat_lines(lg.player_game_stats, lg.players, lg.teams)
     steps = {
@@ -317,11 +329,12 @@ def analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
         "correlation_matrix": stats.correlation_matrix(lines),
         "top_points": reports.top_points(lg.player_game_stats),
     }
-    rows = []
+    rows, out = [], scratch_path(spark, "analysis")
     for name, df in steps.items():
         start = time.perf_counter()
-        n = df.count()
-        rows.append((name, int(n), time.perf_counter() - start))
+        df.write.parquet(f"{out}/{name}")
+        seconds = time.perf_counter() - start
+        rows.append((name, spark.read.parquet(f"{out}/{name}").count(), seconds))
     return spark.createDataFrame(rows, "step string, rows bigint, seconds double")
 
 
@@ -382,7 +395,7 @@ def team_strength_vs_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
-    lg = _league(spark, root)
+    lg = league_tables(spark, root)
     return analytics.reconcile_scores(lg.games, lg.lines)
 
 
@@ -391,7 +404,7 @@ def current_injury_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_team_stints(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.player_team_stints(_league(spark, root).lines)
+    return analytics.player_team_stints(league_tables(spark, root).lines)
 
 
 def player_season_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -405,12 +418,12 @@ def top_scoring_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_game_log(spark: SparkSession, root: str) -> DataFrame:
-    lg = _league(spark, root)
+    lg = league_tables(spark, root)
     return analytics.player_game_log(lg.lines, lg.games, lg.matched)
 
 
 def season_team_leaders(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.season_team_leaders(_league(spark, root).lines)
+    return analytics.season_team_leaders(league_tables(spark, root).lines)
 
 
 def out_but_played(spark: SparkSession, root: str) -> DataFrame:
@@ -436,26 +449,26 @@ def game_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def stream_games(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_games(spark, root, scratch_path(spark, "stream-games"))
+def stream_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_games(spark, root, out or scratch_path(spark, "stream-games"))
 
 
-def stream_player_lines(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_player_lines(spark, root, scratch_path(spark, "stream-lines"))
+def stream_player_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_player_lines(spark, root, out or scratch_path(spark, "stream-lines"))
 
 
-def stream_box_score_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_box_score_rejects(spark, root, scratch_path(spark, "stream-rejects"))
+def stream_box_score_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_box_score_rejects(spark, root, out or scratch_path(spark, "stream-rejects"))
 
 
-def stream_injury_status(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_injury_status(spark, root, scratch_path(spark, "stream-injuries"))
+def stream_injury_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_injury_status(spark, root, out or scratch_path(spark, "stream-injuries"))
 
 
-def stream_team_records(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_team_records(spark, root, scratch_path(spark, "stream-records"))
+def stream_team_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_team_records(spark, root, out or scratch_path(spark, "stream-records"))
 
 
-def stream_landing_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return streams.stream_landing_monitor(spark, root, scratch_path(spark, "stream-monitor"))
+def stream_landing_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streams.stream_landing_monitor(spark, root, out or scratch_path(spark, "stream-monitor"))
 

@@ -9,13 +9,19 @@ integrity checks, and publish them together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from courtline import schemas
+from courtline.functions.text import game_key
 from courtline.operators import games as games_ops
+from courtline.operators.box_scores import FEED_NAMES
 from courtline.plans.league import build_league, season_values
 from courtline.plans.storage import gate_and_publish
+from courtline.session import checkpointed, scratch_path
 from courtline.sources import fs
 from courtline.sources.feeds import Feeds
 
@@ -26,9 +32,33 @@ class NoGamesFound(ValueError):
     """The chosen seasons hold no valid game; nothing was published."""
 
 
-def _require_games(games: DataFrame, what: str) -> None:
-    if games.limit(1).count() == 0:
+def _require_games(games: DataFrame, what: str) -> DataFrame:
+    """``games``, paired once and kept for the import."""
+    games = checkpointed(games)
+    if games.isEmpty():
         raise NoGamesFound(f"no valid game found for {what}")
+    return games
+
+
+def split_by_season(feeds: Feeds, folder: str) -> Callable[[str], Feeds]:
+    """Write the box-score feeds once to ``folder``, split by their games'
+    seasons, and return what gives the feeds of one season."""
+    seasons = feeds.game_log.select(game_key(F.col("GAME_ID")).alias("__game"), F.col("season").alias("__season")) \
+        .where("__season is not null").distinct()
+    for name in FEED_NAMES:
+        feeds.table(name).withColumn("__game", game_key(F.col(schemas.GAME_ID_COLUMN[name]))).join(seasons, "__game") \
+            .repartitionByRange("__season", "__game", "row_seq").drop("__game") \
+            .write.partitionBy("__season").parquet(f"{folder}/{name}")
+
+    def of_season(season: str) -> Feeds:
+        frames = {name: feeds.table(name) for name in schemas.FEEDS}
+        for name in FEED_NAMES:
+            schema = StructType([*schemas.FEEDS[name].fields, StructField("__season", StringType())])
+            frames[name] = feeds.spark.read.schema(schema).parquet(f"{folder}/{name}") \
+                .where(F.col("__season") == season).drop("__season")
+        return Feeds.of_frames(feeds.spark, frames)
+
+    return of_season
 
 
 def feed_import(feeds: Feeds, target: str, staging: str,
@@ -36,7 +66,7 @@ def feed_import(feeds: Feeds, target: str, staging: str,
                 include_injuries: bool = True, player_details: bool = False) -> DataFrame:
     """Import, check and publish the six tables for ``seasons``."""
     games = games_ops.import_games(feeds.game_log, seasons)
-    _require_games(games, f"seasons {seasons}")
+    games = _require_games(games, f"seasons {seasons}")
     league = build_league(feeds, seasons, include_injuries, player_details, games=games)
     rows = gate_and_publish(league.tables(), target, staging)
     return feeds.spark.createDataFrame(rows, RESULT_SCHEMA)
@@ -48,7 +78,7 @@ def sample_api_import(feeds: Feeds, target: str, staging: str, season: str = "20
     """The newest ``max_games`` games of one season with their box scores,
     players and metrics, checked and published as six tables."""
     games = games_ops.latest_games(games_ops.import_games(feeds.game_log, [season]), max_games)
-    _require_games(games, f"season {season}")
+    games = _require_games(games, f"season {season}")
     league = build_league(feeds, [season], include_injuries, fetch_player_details, games=games)
     rows = gate_and_publish(league.tables(), target, staging)
     return feeds.spark.createDataFrame(rows, RESULT_SCHEMA)
@@ -63,15 +93,16 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
     a refused season is tried again.
     """
     spark = feeds.spark
-    results = []
+    results, of_season = [], None
     for season in season_values(feeds):
         season_dir = f"{target}/season={season}"
         done = f"{season_dir}/_RESULT"
         if not fs.exists(spark, done):
-            games = games_ops.import_games(feeds.game_log, [season])
-            if games.limit(1).count() == 0:
+            games = checkpointed(games_ops.import_games(feeds.game_log, [season]))
+            if games.isEmpty():
                 continue
-            league = build_league(feeds, [season], True, False, games=games)
+            of_season = of_season or split_by_season(feeds, scratch_path(spark, "season-feeds"))
+            league = build_league(of_season(season), [season], True, False, games=games)
             rows = gate_and_publish(league.tables(), season_dir, f"{staging}/season={season}")
             if not all(published for *_, published in rows):  # tried again next time
                 results += [(season, *row) for row in rows]

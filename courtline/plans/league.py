@@ -2,9 +2,9 @@
 
 :func:`build_league` declares the whole import as DataFrames: games,
 version choice, unified box scores, the numbered played rows, players,
-metrics, teams and injuries. The unified box scores feed the fact table,
-the rejects and the staged copy, so they are checkpointed once in the
-shared work folder; the numbering checkpoints its own ranged input.
+metrics, teams and injuries. The unified box scores and the matched advanced
+rows feed several tables, so they are checkpointed once in the shared work
+folder; the numbering checkpoints its own ranged input.
 
 :func:`league_tables` stages a full build (every season) as Parquet under
 the work folder, keyed by the landing folder's file fingerprint, so that
@@ -66,15 +66,16 @@ def build_league(feeds: Feeds, seasons: Iterable[str] | None = games_ops.DEFAULT
                  games: DataFrame | None = None) -> League:
     """The six candidate tables for the chosen seasons (``None`` = all).
 
-    ``games`` overrides the game selection (for example the newest few).
+    ``games`` overrides the game selection (for example the newest few). It is
+    read several times, so pass it checkpointed.
     """
-    games_df = checkpointed(games if games is not None else build_games(feeds, seasons))
+    games_df = checkpointed(build_games(feeds, seasons)) if games is None else games
     versions, unified, lines = build_box_scores(feeds, games_df)
     if player_details:
         players_df = players.import_players_with_profiles(lines, feeds.player_profile)
     else:
         players_df = players.import_players(lines)
-    matched = box_scores.match_advanced_rows(lines, versions, feeds.box_adv_v3, feeds.box_adv_v2)
+    matched = checkpointed(box_scores.match_advanced_rows(lines, versions, feeds.box_adv_v3, feeds.box_adv_v2))
     metrics_df = metrics.import_advanced_metrics(matched)
     if include_injuries:
         injuries_df = injuries.import_injuries(injuries.type_injury_rows(feeds.injury_reports), players_df)

@@ -28,4 +28,4 @@ def test_running_total_of_weights(spark):
 def test_numbered_rows_are_not_shuffled_again(spark):
     numbered = sequence_number(spark.range(100), [F.col("id")], "n", partitions=4)
     plan = numbered._jdf.queryExecution().optimizedPlan().toString()
-    assert "Repartition" not in plan and plan.count("Window") == 1  # over one row a range
+    assert "Repartition(" not in plan and "RepartitionBy" not in plan and "Window" not in plan

@@ -180,3 +180,25 @@ def test_rows_of_one_date_are_split_over_files_in_key_order(spark, tmp_path):
     files = spark.read.parquet(f"{tmp_path}/games").groupBy(F.input_file_name()).agg(
         F.min("game_id").alias("a"), F.max("game_id").alias("b"), F.count("*").alias("n")).orderBy("a").collect()
     assert len(files) == 4 and all(r.b - r.a + 1 == r.n for r in files)
+
+
+def test_reports_read_published_tables(spark, tmp_path):
+    from courtline import jobs
+
+    storage.gate_and_publish(_tables(spark), f"{tmp_path}/league", f"{tmp_path}/stage")
+    row = jobs.top_scoring(spark, f"{tmp_path}/league").first()
+    assert (row.points, "Lee" in str(row)) == (1, True)
+
+
+def test_feeds_split_by_season_hold_that_seasons_games(spark, tmp_path):
+    from courtline.plans.imports import split_by_season
+    from feedrows import feeds, game_rows
+
+    landed = feeds(spark, game_log=game_rows("0022300001", 1, 2, 9.0, 8.0) + game_rows("0022400001", 1, 2, 9.0, 8.0, season="2024-25"),
+                   box_trad_v3=[dict(gameId=g, personId=p, row_seq=p) for p, g in enumerate(
+                       ("0022300001", "0022400001", "0022400001", "0029900001", None))])
+    of_season = split_by_season(landed, str(tmp_path))
+    found = {s: sorted(r.personId for r in of_season(s).box_trad_v3.collect()) for s in ("2023-24", "2024-25", "1999-00")}
+    assert found == {"2023-24": [0], "2024-25": [1, 2], "1999-00": []}
+    assert of_season("2023-24").box_trad_v3.columns == landed.box_trad_v3.columns
+    assert of_season("2023-24").box_adv_v2.count() == 0

@@ -13,7 +13,7 @@ from courtline.plans.incremental import FACT_SCHEMA, IncrementalImport
 from courtline.plans.league import build_league
 from courtline.sources.feeds import Feeds
 from courtline.streaming import jobs as streams
-from feedrows import frame, game_rows
+from feedrows import at, frame, game_rows
 
 GAME_FEEDS = ("game_log", "box_trad_v3", "box_trad_v2", "box_adv_v3", "box_adv_v2")
 
@@ -125,6 +125,34 @@ def test_incremental_runs_equal_full_import(spark, small):
         assert _bag(job.table()) == want
 
 
+def test_stopped_streams_go_on_with_late_and_repeated_rows(spark, tmp_path):
+    """Made-up injury reports: a late one with an older date, and a repeated one."""
+    from courtline import jobs
+
+    def report(i, player, day, status, hour):
+        return dict(injury_id=str(i), player_id=str(player), report_date=day, status=status, landed_at=at(hour))
+
+    def land(name, rows):
+        types = {f.name: f.dataType for f in schemas.FEEDS["injury_reports"]}
+        text = spark.createDataFrame([{k: v for k, v in r.items()} for r in rows])
+        text.select(*(F.col(c).cast(types[c]) for c in text.columns)).coalesce(1) \
+            .write.parquet(f"{tmp_path}/land/injury_reports-{name}.parquet")
+
+    for feed in streams.ALL_FEEDS:
+        spark.createDataFrame([], schemas.FEEDS[feed]).write.parquet(f"{tmp_path}/land/{feed}.parquet")
+    run = lambda job: getattr(jobs, job)(spark, f"{tmp_path}/land", out=f"{tmp_path}/{job}").collect()
+    status = lambda: {r.player_id: (r.injury_id, r.status) for r in run("stream_injury_status")}
+    landed = lambda: {(r.landed_hour, r.row_count) for r in run("stream_landing_monitor") if r.feed == "injury_reports"}
+    first = [report(1, 7, "2024-01-05", "Out", 0), report(2, 8, "2024-01-05", "Out", 0)]
+    land("001", first)
+    assert status() == {7: (1, "Out"), 8: (2, "Out")}
+    before = landed()
+    assert [n for _, n in before] == [2]
+    land("002", [first[0], report(3, 7, "2024-01-01", "Questionable", 1), report(4, 8, "2024-01-06", "Questionable", 1)])
+    assert status() == {7: (1, "Out"), 8: (4, "Questionable")}
+    assert sorted(n for _, n in landed()) == [2, 3]
+
+
 def test_touched_games_read_only_their_buckets(spark, tmp_path):
     from courtline.plans.upsert import BUCKET, GameChangeLog
 
