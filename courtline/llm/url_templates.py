@@ -39,6 +39,13 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Col
     return rule, verdict
 
 
+def _matched(left: DataFrame, right: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
+    """Join by all names as one key. Spark would else keep a side that already
+    lies by some of them, and move all rows of a large host to one task."""
+    right = right.withColumn("key", F.struct(*names)).drop(*names)
+    return left.withColumn("key", F.struct(*names)).join(right, "key", how).drop("key")
+
+
 def path_templates(paths: DataFrame, least: float = 0.02, deviations: float = 2.0) -> DataFrame:
     """Add ``template`` to distinct paths (host, path, n, labelled, bad).
 
@@ -59,10 +66,10 @@ def path_templates(paths: DataFrame, least: float = 0.02, deviations: float = 2.
             F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
         share = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) * F.col("labelled"))
-        named = branch.join(parent, ["host", "template"]).where(
+        named = _matched(branch, parent, ["host", "template"]).where(
             (F.col("n") >= least * F.col("all_n")) & (F.abs(F.col("bad") - share * F.col("labelled")) > deviations * error)) \
             .select("host", "template", "segment", F.col("segment").alias("name"))
-        tree = checkpointed(here.join(named, ["host", "template", "segment"], "left").withColumn(
+        tree = checkpointed(_matched(here, named, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
                 F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))).drop("segment", "name"))
     return tree.drop("segments")
@@ -93,8 +100,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES, weight
     hosts = tree.groupBy("host").agg(*sums).select("host", F.coalesce(smooth(F.lit(overall)), F.lit(0.0)).alias("host_share"))
     shares = tree.groupBy("host", "template").agg(*sums).join(hosts, "host") \
         .select("host", "template", smooth(F.col("host_share")).alias("bad_share"))
-    by_path = tree.select("host", "path", "template").join(shares, ["host", "template"])
-    return found.join(by_path, ["host", "path"]).select(
+    by_path = _matched(tree.select("host", "path", "template"), shares, ["host", "template"])
+    return _matched(found, by_path, ["host", "path"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("says", F.when(F.col("bad_share") > threshold, "block").otherwise("allow")).alias("verdict"),
         "template", "bad_share")
