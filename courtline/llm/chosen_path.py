@@ -6,7 +6,10 @@ the classes by minwise tokens: at each level the documents of a node go on to
 the child named by their next token, which two documents share with a chance
 equal to their similarity. Nodes stop branching once they are small enough to
 compare exhaustively, by sketches that estimate similarity. What the sketches
-hold together is a family; its full sets decide about every link.
+hold together is a family, and so is a node that never gets small; full sets
+decide about every link. A large family is compared in blocks first, which
+joins what is alike in bulk, and then by the rarest shingles of its sets, which
+finds every link that is left between the groups so far.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ TREES, DEPTH = 16, 8
 TOKENS = TREES * DEPTH
 #: A node or family of so many classes is compared within one task.
 NODE = 2048
+#: Each band of set sizes reaches so many times as far as the one below.
+BAND = 1.05
 _MIXERS = np.random.default_rng(77).integers(0, 2**32, (TOKENS, 2), dtype=np.uint32) | np.uint32(1)
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                      ("tokens", pa.list_(pa.int32()))])
@@ -82,8 +87,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 def blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Members (key, set_id) with a block each: one for a key of up to NODE
     members. More are spread over blocks by hash, and a random quarter of a
-    block's worth is in every block, so that what a block links also hangs
-    together across blocks."""
+    block's worth is in every block, so that large groups hang together across
+    blocks. What they miss is left to ``_links_by_rare_shingles``."""
     n = F.ceil(F.col("n") / NODE).cast("int")
     spread = F.pmod(F.xxhash64("set_id"), n).cast("int")
     common = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("n")) < NODE // 4
@@ -91,26 +96,25 @@ def blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
         F.when((n > 1) & common, F.sequence(F.lit(0), n - 1)).otherwise(F.array(spread)))).drop("n")
 
 
-def _leaves(classes: DataFrame) -> DataFrame:
-    """(key, block, set_id) of the nodes at which the trees stop branching."""
+def _leaves(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, set_id) of the nodes that became small enough to compare, and
+    links (u, v) that hold together each node that is large to the last."""
     open_nodes = classes.select("set_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     leaves = []
     for depth in range(1, DEPTH + 1):
         keyed = open_nodes.select("set_id", "tree", F.xxhash64(
             "tree", F.slice("tokens", F.col("tree") * DEPTH + 1, depth)).alias("key"))
-        sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first")).where("n > 1")
         placed = checkpointed(keyed.join(sizes, "key"))
+        leaves.append(placed.where(F.col("n") <= NODE).select("key", "set_id"))
         large = placed.where(F.col("n") > NODE)
-        if depth == DEPTH or large.isEmpty():
-            rest = placed.select("key", "n").distinct()
-            leaves.append(blocks(placed.select("key", "set_id"), rest).select("key", "block", "set_id"))
+        if large.isEmpty():
             break
-        leaves.append(placed.where(F.col("n") <= NODE).select("key", F.lit(0).alias("block"), "set_id"))
         open_nodes = large.select("set_id", "tree").join(classes.select("set_id", "tokens"), "set_id")
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
-    return out
+    return out, large.select(F.col("set_id").alias("u"), F.col("first").alias("v"))
 
 
 def _groups(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -145,11 +149,11 @@ def _by_group(rows: pa.Table, *names: str) -> tuple[pa.Table, np.ndarray]:
 
 def _families(classes: DataFrame, threshold: float) -> DataFrame:
     """(node, label): classes that sketches link, at a lower threshold that
-    holds four deviations of the estimate."""
+    holds four deviations of the estimate, or that share a large node."""
     least = threshold - 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows, at = _by_group(rows, "key", "block")
+        rows, at = _by_group(rows, "key")
         ids, found = rows["set_id"].to_numpy(), []
         tokens = rows["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS).astype(np.uint8)
         pair = at[:-1][np.diff(at) == 2]
@@ -161,11 +165,12 @@ def _families(classes: DataFrame, threshold: float) -> DataFrame:
                 found.append(_links(ids[a:b], _groups(b - a, lambda i, rest: (own[rest] == own[i]).mean(1) >= least)))
         return _edges(found)
 
-    leaves = _leaves(classes).join(classes.select("set_id", "tokens"), "set_id")
+    leaves, crowds = _leaves(classes)
+    leaves = leaves.join(classes.select("set_id", "tokens"), "set_id")
     buckets = F.lit(max(12, int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4)
-    edges = leaves.withColumn("bucket", F.pmod(F.xxhash64("key", "block"), buckets)).groupBy("bucket") \
+    edges = leaves.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).groupBy("bucket") \
         .applyInArrow(compare, "u long, v long")
-    return connected(edges)
+    return connected(edges.unionByName(crowds))
 
 
 def _exact(rows: pa.Table, size: int, threshold: float) -> pa.Table:
@@ -200,6 +205,63 @@ def _exact(rows: pa.Table, size: int, threshold: float) -> pa.Table:
     return _edges(found)
 
 
+def _full_sets(rows: DataFrame, size: int) -> DataFrame:
+    """(set_id, part, n, shingles) of rows (set_id, part, text) whose text has
+    the set that set_id names."""
+
+    def run(batches):
+        for batch in batches:
+            for t in T.texts(batch["text"]):
+                shingles, row = shingle_sets(t, size)
+                at = np.append(np.flatnonzero(P.starts_group(row)), len(row)) if len(row) else np.zeros(1, np.int64)
+                own = t.first + row[at[:-1]]
+                lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                ids = np.add.reduceat(T.mix(shingles), at[:-1]).view(np.int64) if len(own) else np.zeros(0, np.int64)
+                true = pa.array(ids == batch["set_id"].to_numpy(zero_copy_only=False)[own])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), batch["part"].take(pa.array(own)), pa.array(np.diff(at)), lists],
+                    ["set_id", "part", "n", "shingles"]).filter(true)
+
+    return rows.mapInArrow(run, "set_id long, part long, n long, shingles array<long>").dropDuplicates(["set_id"])
+
+
+def _links_by_rare_shingles(rows: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All links (u, v) between sets of different parts.
+
+    Two sets that share at least k shingles share one among the first n - k + 1
+    of each, in any common order. Here those come first that the fewest parts
+    hold; one that a single part holds can't link anything. k depends on both
+    sizes, so sets meet by bands of size as well.
+    """
+    percent = round(100 * threshold)
+    sets = _staged(_full_sets(rows, size), "full-sets")
+    single = sets.select("set_id", "part", F.explode("shingles").alias("shingle"))
+    shared = _staged(single.select("shingle", "part").distinct().groupBy("shingle").agg(F.count("*").alias("parts"))
+                     .where("parts > 1"), "shared-shingles")
+    ordered = single.join(shared, "shingle").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("parts", "shingle"))).alias("common")).join(sets.drop("shingles"), "set_id")
+    band = lambda n: F.floor(F.log(n) / float(np.log(BAND)))
+    least = lambda n, other: F.ceil(percent * (n + other) / (100 + percent) - 1e-6)
+    near = ordered.select("set_id", "part", "n", (F.col("n") - F.size("common")).alias("before"), F.posexplode("common")) \
+        .select("set_id", "part", "n", (F.col("before") + F.col("pos")).alias("at"), "col.shingle") \
+        .where(F.col("at") <= F.col("n") - F.ceil(percent * F.col("n") / 100 - 1e-6)) \
+        .withColumn("band", band(F.col("n"))).withColumn("other", F.explode(F.sequence(
+            band(F.greatest(percent * F.col("n") / 100 - 1e-6, F.lit(1.0))), band(100 * F.col("n") / percent + 1e-6)))) \
+        .where(F.col("at") <= F.col("n") - least(F.col("n"), F.pow(F.lit(BAND), F.col("other")) * (1 - 1e-9)))
+    near = _staged(near, "rare-shingles")
+    a, b = near.alias("a"), near.alias("b")
+    overlap = least(F.col("a.n"), F.col("b.n"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.other"))
+                   & (F.col("a.other") == F.col("b.band")) & (F.col("a.set_id") < F.col("b.set_id"))
+                   & (F.col("a.part") != F.col("b.part")) & (F.col("a.at") <= F.col("a.n") - overlap)
+                   & (F.col("b.at") <= F.col("b.n") - overlap)) \
+        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v")).distinct()
+    full = lambda end: sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"of_{end}"))
+    both = F.size(F.array_intersect("of_u", "of_v"))
+    return pairs.join(full("u"), "u").join(full("v"), "v").where(
+        100 * both >= percent * (F.size("of_u") + F.size("of_v") - both)).select("u", "v")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
     """Link documents whose sets of ``size``-word shingles (A-Z lower-cased)
     have a Jaccard similarity of ``threshold`` or more, a whole percentage.
@@ -212,7 +274,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
     missing doc_id is never a component's name if there is another.
 
     Two documents at the threshold meet in one of the trees with a chance of
-    1 - 0.25**16 unless thousands of others share their tokens.
+    1 - 0.25**16, and of 1 - (1 - 0.75**d)**16 where thousands of others share
+    their first d - 1 tokens. All links within a family are found.
     """
     rows = sketches(docs, size)
     classes = _staged(rows.where("n_shingles > 0").groupBy("set_id").agg(
@@ -220,14 +283,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
     family = _families(classes, threshold)
     member = checkpointed(family.select(F.col("label").alias("key"), F.col("node").alias("set_id")).unionByName(
         family.select(F.col("label").alias("key"), F.col("label").alias("set_id")).distinct()))
-    placed = blocks(member, member.groupBy("key").agg(F.count("*").alias("n"))).join(
-        classes.select("set_id", "doc_id"), "set_id")
-    full = placed.join(docs.select(F.col("doc_id").alias("id"), "text"), F.col("doc_id").eqNullSafe(F.col("id"))) \
-        .select("key", "block", "set_id", "text")
+    sizes = checkpointed(member.groupBy("key").agg(F.count("*").alias("n")))
+
+    def with_text(members: DataFrame) -> DataFrame:
+        return members.join(classes.select("set_id", "doc_id"), "set_id").join(
+            docs.select(F.col("doc_id").alias("id"), "text"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id")
+
+    full = with_text(blocks(member, sizes)).select("key", "block", "set_id", "text")
     groups = F.lit(4 * max(12, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     edges = full.withColumn("bucket", F.pmod(F.xxhash64("key", "block"), groups)).groupBy("bucket") \
         .applyInArrow(lambda t: _exact(t, size, threshold), "u long, v long")
     label = connected(edges)
+    large = sizes.where(F.col("n") > NODE).select("key")
+    if not large.isEmpty():
+        parts = checkpointed(member.join(large, "key").join(label, F.col("set_id") == F.col("node"), "left").select(
+            "key", "set_id", F.coalesce("label", "set_id").alias("part")))
+        several = parts.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a <> b").select("key")
+        if not several.isEmpty():
+            more = _links_by_rare_shingles(with_text(parts.join(several, "key")).select("set_id", "part", "text"), size, threshold)
+            label = connected(label.select(F.col("node").alias("u"), F.col("label").alias("v")).unionByName(more))
     named = classes.select("set_id", "doc_id").join(label, F.col("set_id") == F.col("node"), "left") \
         .select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     component = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))

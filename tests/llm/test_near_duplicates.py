@@ -61,6 +61,18 @@ def test_nodes_over_the_size_limit(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_separate_pairs_in_a_family_over_the_size_limit(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "NODE", 8)
+    rng = random.Random(5)
+    frame, rows = [f"w{i}" for i in range(160)], []
+    for i in range(60):  # made-up pages on one template, two versions of each
+        own = [f"p{i}x{k}" for k in range(rng.randint(34, 44))]
+        rows.append((2 * i, " ".join(frame + own), "x", 1))
+        rows.append((2 * i + 1, " ".join(frame + own[:-3] + ["new"]), "x", 1))
+    found = chosen_path.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_missing_and_repeated_ids(spark):
     text = "a b c d e f g"
     rows = [(None, text), (5, text), (5, text), (5, "other words here"), (None, None)]
