@@ -17,8 +17,6 @@ from courtline.session import checkpointed
 #: (verdict, host, start of the path); a rule holds for all subdomains.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
-#: Levels of the tree; what is deeper in a path is one last segment.
-LEVELS = 8
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -46,33 +44,37 @@ def _matched(left: DataFrame, right: DataFrame, names: list[str], how: str = "in
     return left.withColumn("key", F.struct(*names)).join(right, "key", how).drop("key")
 
 
-def path_templates(paths: DataFrame, least: float = 0.02, deviations: float = 2.0) -> DataFrame:
+def path_templates(paths: DataFrame, least: int = 10, deviations: float = 2.0) -> DataFrame:
     """Add ``template`` to distinct paths (host, path, n, labelled, bad).
 
-    A segment keeps its name if at least a share ``least`` of its parent's
-    pages has it and its bad share lies more than ``deviations`` standard
-    errors from its parent's."""
-    segments = F.filter(F.split("path", "/"), lambda x: x != "")
-    tail = F.when(F.size("all") > LEVELS, F.array(F.array_join(F.slice("all", LEVELS, F.size("all")), "/")))
-    tree = checkpointed(paths.withColumn("all", segments).withColumn("segments", F.when(
-        F.size("all") > LEVELS, F.concat(F.slice("all", 1, LEVELS - 1), tail)).otherwise(F.col("all")))
-        .drop("all").withColumn("template", F.lit("")))
-    depth = tree.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(depth):
-        here = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        branch = here.where("segment is not null").groupBy("host", "template", "segment").agg(
-            *(F.sum(c).alias(c) for c in ("n", "labelled", "bad")))
+    A segment keeps its name if it has at least ``least`` labels and its bad
+    share lies more than ``deviations`` standard errors from its parent's; the
+    more segments are tested below one parent, the further it has to lie, so
+    that chance names none. How many pages a segment has doesn't matter. The
+    tree goes as deep as a parent has enough labels that differ."""
+    tree = checkpointed(paths.withColumn("segments", F.filter(F.split("path", "/"), lambda x: x != ""))
+                        .withColumn("template", F.lit("")))
+    while True:
+        here = tree.withColumn("segment", F.get("segments", F.lit(0)))
+        branch = checkpointed(here.where("segment is not null").groupBy("host", "template", "segment").agg(
+            *(F.sum(c).alias(c) for c in ("labelled", "bad"))))
         parent = branch.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+            F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"),
+            F.count_if(F.col("labelled") >= least).alias("tested")).where(
+            (F.col("tested") > 0) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled")))
+        if parent.isEmpty():
+            break
         share = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) * F.col("labelled"))
-        named = _matched(branch, parent, ["host", "template"]).where(
-            (F.col("n") >= least * F.col("all_n")) & (F.abs(F.col("bad") - share * F.col("labelled")) > deviations * error)) \
+        far = F.sqrt(F.lit(deviations ** 2) + 2 * F.log("tested"))
+        named = _matched(branch.where(F.col("labelled") >= least), parent, ["host", "template"]).where(
+            F.abs(F.col("bad") - share * F.col("labelled")) > far * error) \
             .select("host", "template", "segment", F.col("segment").alias("name"))
         tree = checkpointed(_matched(here, named, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))).drop("segment", "name"))
-    return tree.drop("segments")
+                F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))))
+            .withColumn("segments", F.slice("segments", 2, F.greatest(F.size("segments"), F.lit(1)))).drop("segment", "name"))
+    return tree.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments")))).drop("segments")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES, weight: float = 5.0,

@@ -33,6 +33,15 @@ def test_url_rules_and_learned_templates(spark):
     assert found[101].template == "/ads/*"
 
 
+def test_small_and_deep_bad_sections_of_a_large_host(spark):
+    deep = "/a/b/c/d/e/f/g/h"
+    urls = [f"/users/u{i % 100}/{i}" for i in range(3000)] + [f"{deep}/{'bad' if i % 2 else 'good'}/{i}" for i in range(100)]
+    bad = [int("/u7/" in u or "/bad/" in u) for u in urls]  # made-up labels: one user of a hundred, one deep section
+    found = judge_urls(spark.createDataFrame([(i, f"http://s.net{u}") for i, u in enumerate(urls)], "page_id long, url string"),
+                       spark.createDataFrame(list(enumerate(bad)), "page_id long, bad int")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {i for i, b in enumerate(bad) if b}
+
+
 def test_top_products_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = [(i, [float(x) for x in rng.normal(0, 0.2, 12).astype(np.float32)]) for i in range(400)]
