@@ -29,7 +29,7 @@ SLOT_BITS = 18
 #: Groups with one prefix shingle that one task compares.
 RUN = 4096
 #: Shingles of the documents that one task compares.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 _LINKS = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 _LOW = np.uint64((1 << 64 - SLOT_BITS) - 1)
 _SHIFT = np.uint64(64 - SLOT_BITS)
@@ -192,7 +192,7 @@ def _similar_groups(rows: pa.Table, percent: int) -> pa.Table:
     what their prefixes share, plus what the shorter rest holds after the last
     shared shingle, or what follows on one of the prefixes."""
     rows = rows.sort_by([("shingle", "ascending"), ("group_id", "ascending")])
-    ids, n = rows["group_id"].to_numpy(), rows["n"].to_numpy()
+    ids, n = rows["group_id"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
     beyond = -(-percent * n // 100) - 1
     (values, sizes), places = _flat(rows["shared"]), _flat(rows["places"])[0].astype(np.int64)
     start, found = np.append(0, np.cumsum(sizes)), []
@@ -230,24 +230,27 @@ def _by_task(rows: DataFrame, *keys: str) -> GroupedData:
 
 def group_families(rows: DataFrame, percent: int) -> DataFrame:
     """(node, label) of the groups that may hold links to others."""
-    groups = _staged(rows.where("n_shingles > 0").groupBy("group_id").agg(
-        F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "prefix-groups")
-    single = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    runs = single.groupBy("shingle").agg(F.count("*").alias("groups"), F.min("group_id").alias("first")).where("groups > 1")
+    groups = rows.where("n_shingles > 0").groupBy("group_id").agg(
+        F.first("n_shingles").cast("int").alias("n"), F.first("prefix").alias("prefix"))
+    # one shuffle serves both the counts and the join
+    single = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle")).repartition("shingle")
+    runs = single.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
     runs = _staged(single.join(runs, "shingle"), "prefix-runs")
-    shared = runs.groupBy("group_id").agg(F.collect_list(F.struct("shingle", (F.col("place") + 1).alias("place"))).alias("of")) \
-        .select("group_id", F.col("of.shingle").alias("shared"), F.col("of.place").alias("places"))
+    of = F.collect_list(F.struct("shingle", (F.col("place") + 1).alias("place")))
+    shared = runs.groupBy("group_id").agg(of.alias("of")).select(
+        "group_id", F.col("of.shingle").alias("shared"), F.col("of.place").alias("places"))
     links = _by_task(runs.where(F.col("groups") <= RUN).select("shingle", "group_id", "n").join(shared, "group_id"), "shingle") \
         .applyInArrow(lambda t: _similar_groups(t, percent), "u long, v long")
-    links = _staged(links, "group-links")
     # a longer run is one family as it stands
-    crowds = runs.where(F.col("groups") > RUN).select(F.col("group_id").alias("u"), F.col("first").alias("v"))
-    return connected(links.unionByName(crowds))
+    long = runs.where(F.col("groups") > RUN).select("shingle", "group_id")
+    crowds = long.join(long.groupBy("shingle").agg(F.min("group_id").alias("v")), "shingle")
+    return connected(_staged(links.unionByName(crowds.select(F.col("group_id").alias("u"), "v")), "group-links"))
 
 
 def _linked_members(rows: pa.Table, size: int, percent: int) -> pa.Table:
     """Links between the full sets of each block of a family."""
     rows = rows.sort_by([(name, "ascending") for name in ("family", "block", "set_id")])
+    rows = rows.filter(pa.array(P.starts_group(*(rows[name].to_numpy() for name in ("family", "block", "set_id")))))
     at = np.append(np.flatnonzero(P.starts_group(rows["family"].to_numpy(), rows["block"].to_numpy())), len(rows))
     found = []
     for a, b in zip(at, at[1:]):
@@ -267,8 +270,15 @@ def _linked_members(rows: pa.Table, size: int, percent: int) -> pa.Table:
     return _table(found)
 
 
-def _compared(members: DataFrame, size: int, percent: int) -> DataFrame:
-    return _staged(_by_task(members.select("family", "block", "set_id", "text"), "family", "block").applyInArrow(
+def _compared(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links among the members of each block, by the texts that they name."""
+    wanted = _staged(members.select("family", "block", "set_id", "text_id", "id"), "wanted-texts")
+    # rows that repeat a text have one set
+    found = docs.where("doc_id is not null").join(
+        wanted.withColumnRenamed("id", "doc_id"), ["text_id", "doc_id"]).select("family", "block", "set_id", "text")
+    nameless = docs.where("doc_id is null").dropDuplicates(["text_id"]).join(
+        wanted.where("id is null"), "text_id").select("family", "block", "set_id", "text")
+    return _staged(_by_task(found.unionByName(nameless), "family", "block").applyInArrow(
         lambda t: _linked_members(t, size, percent), "u long, v long"), "set-links")
 
 
@@ -320,12 +330,10 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.75) -
 
     wanted = classes.join(sizes.where("sets > 1"), "family").select(
         "set_id", "family", "blocks", "n", F.col("of.text_id").alias("text_id"), F.col("of.doc_id").alias("id"))
-    members = docs.join(wanted, "text_id").where(F.col("doc_id").eqNullSafe(F.col("id"))) \
-        .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("family", "blocks", "n", "text")))
-    members = _staged(members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))), "family-members")
-    label = connected(_compared(members, size, percent))
+    members = _staged(wanted, "family-members")
+    label = connected(_compared(members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))), docs, size, percent))
     if not members.where("blocks > 1").isEmpty():
-        more = _compared(_across_blocks(members.drop("block"), label), size, percent)
+        more = _compared(_across_blocks(members, label), docs, size, percent)
         label = connected(label.select(F.col("node").alias("u"), F.col("label").alias("v")).unionByName(more))
 
     named = classes.select("set_id", "of.doc_id").join(label, F.col("set_id") == F.col("node"), "left") \
