@@ -202,18 +202,14 @@ def _similar_groups(rows: pa.Table, percent: int) -> pa.Table:
         most = np.minimum(np.minimum(n[i] - here, n[k] - there), np.maximum(beyond[i], beyond[k]))
         return both + most >= _least_common(n[i], n[k], percent)
 
-    # most runs are pairs, and often the same ones
+    # most runs are pairs
     pair = at[:-1][np.diff(at) == 2]
-    pair = pair[np.unique(np.stack([ids[pair], ids[pair + 1]]), axis=1, return_index=True)[1]]
     pair = pair[_near_size(n, pair, pair + 1, percent)]
     near = pair[alike(*_common_in_pairs(values, places, start, pair), pair, pair + 1)]
     found.append((ids[near + 1], ids[near]))
-    done = set()
-    for a, b in zip(at.tolist(), at[1:].tolist()):
-        run = ids[a:b].tobytes()
-        if b - a < 3 or run in done:
+    for a, b in zip(at, at[1:]):
+        if b - a < 3:
             continue
-        done.add(run)
         own = _Sets(values[start[a]:start[b]], sizes[a:b], places[start[a]:start[b]])
         found.append(_links(ids[a:b], _forest(b - a, lambda i, rest: _picked(
             rest, _near_size(n, a + i, a + rest, percent), lambda near: alike(*own.common(i, near), a + i, a + near)))))
@@ -234,12 +230,15 @@ def group_families(rows: DataFrame, percent: int) -> DataFrame:
         F.first("n_shingles").cast("int").alias("n"), F.first("prefix").alias("prefix"))
     # one shuffle serves both the counts and the join
     single = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle")).repartition("shingle")
-    runs = single.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
+    runs = single.groupBy("shingle").agg(F.count("*").alias("groups"), F.bit_xor(F.xxhash64("group_id")).alias("members")).where("groups > 1")
     runs = _staged(single.join(runs, "shingle"), "prefix-runs")
     of = F.collect_list(F.struct("shingle", (F.col("place") + 1).alias("place")))
     shared = runs.groupBy("group_id").agg(of.alias("of")).select(
         "group_id", F.col("of.shingle").alias("shared"), F.col("of.place").alias("places"))
-    links = _by_task(runs.where(F.col("groups") <= RUN).select("shingle", "group_id", "n").join(shared, "group_id"), "shingle") \
+    # copies share many shingles: runs of the same groups are compared once
+    first = _staged(runs.where(F.col("groups") <= RUN).groupBy("groups", "members").agg(F.min("shingle").alias("shingle"))
+                    .select("shingle"), "different-runs")
+    links = _by_task(runs.join(first, "shingle", "left_semi").select("shingle", "group_id", "n").join(shared, "group_id"), "shingle") \
         .applyInArrow(lambda t: _similar_groups(t, percent), "u long, v long")
     # a longer run is one family as it stands
     long = runs.where(F.col("groups") > RUN).select("shingle", "group_id")
