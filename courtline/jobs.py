@@ -24,21 +24,26 @@ from pyspark.sql import functions as F
 
 from courtline.functions.text import with_minutes
 from courtline.operators import (
+    absences,
     analytics,
     box_scores,
     checks,
+    corrections,
     games as games_ops,
     injuries,
     outcome_model,
     players,
+    points_model,
     ratings,
     reports,
+    standings,
     stats,
     teams,
 )
-from courtline.plans import imports, storage
+from courtline.plans import imports, quarantine, storage
 from courtline.plans.incremental import IncrementalImport, landing_cuts
-from courtline.plans.league import League, league_tables
+from courtline.plans.league import League, build_league, league_tables
+from courtline.plans.refresh import LeagueRefresh
 from courtline.session import scratch_path
 from courtline.sources.feeds import Feeds
 from courtline.streaming import jobs as streams
@@ -190,6 +195,34 @@ def feed_import(spark: SparkSession, root: str, out: str | None = None,
                                scratch_path(spark, "league-staging"), seasons, include_injuries, player_details)
 
 
+def quarantine_import(spark: SparkSession, root: str, out: str | None = None, seasons: Iterable[str] | None = None,
+                      include_injuries: bool = True, player_details: bool = False) -> DataFrame:
+    """Publish every sound row of the seasons (all by default) to ``out``,
+    print the three fixed reports from there, and return the rows held back."""
+    out = out or scratch_path(spark, "league")
+    if include_injuries and not player_details:
+        league = league_tables(spark, root, seasons)
+    else:
+        league = build_league(_feeds(spark, root), seasons, include_injuries, player_details)
+    if league.games.isEmpty():
+        raise imports.NoGamesFound(f"no valid game found for {seasons or 'any season'}")
+    quarantine.publish_sound_rows(league.tables(), out, scratch_path(spark, "judged-league"))
+    _print_reports(storage.read_published(spark, out))
+    return quarantine.held_rows(storage.read_held(spark, out))
+
+
+def league_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the six tables under ``out`` up to date. A first call replays the
+    landings as two runs of about equal size. Prints what each run changed and
+    returns the published and held rows of each table."""
+    f = _feeds(spark, root)
+    job = LeagueRefresh(spark, out or scratch_path(spark, "refreshed-league"))
+    for bound in (*landing_cuts(f, 2), None):
+        for table, added, replaced, withdrawn in job.run(f, until=bound):
+            print(f"{table}: {added} added, {replaced} replaced, {withdrawn} withdrawn")
+    return quarantine.row_counts(job.tables(), job.held())
+
+
 def sample_api_import(spark: SparkSession, root: str, out: str | None = None, season: str = "2023-24",
                       max_games: int = 5, include_injuries: bool = False, player_details: bool = False) -> DataFrame:
     """Import the newest games of one season, then print the three fixed reports."""
@@ -447,6 +480,26 @@ def game_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return outcome_model.game_outcome_model(_league(spark, root).games)
 
 
+def injury_games_missed(spark: SparkSession, root: str) -> DataFrame:
+    lg = league_tables(spark, root)
+    typed = injuries.type_injury_rows(_feeds(spark, root).injury_reports)
+    return absences.injury_games_missed(typed, lg.lines, lg.games, lg.versions)
+
+
+def daily_standings(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    return standings.daily_standings(games_ops.import_games(f.game_log, None), teams.import_teams(f.team_feed, f.division_lookup))
+
+
+def player_points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return points_model.player_points_forecast(player_game_log(spark, root))
+
+
+def box_score_corrections(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    return corrections.box_score_corrections({n: f.table(n) for n in box_scores.FEED_NAMES})
+
+
 # ---------------------------------------------------------------- streaming
 
 def stream_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

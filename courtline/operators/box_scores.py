@@ -156,8 +156,11 @@ def played_lines(unified: DataFrame, games: DataFrame, numbered: bool = True) ->
                      "minutes_text", "minutes_played")
         .join(games.select("game_id", "game_date", "season"), "game_id")
     )
-    if not numbered:
-        return played
+    return number_lines(played) if numbered else played
+
+
+def number_lines(played: DataFrame) -> DataFrame:
+    """Played rows with their ``stat_id``."""
     return sequence_number(
         played,
         [F.col("game_date").desc_nulls_last(), F.col("game_id").asc(), F.col("row_seq").asc()],

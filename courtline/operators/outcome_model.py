@@ -33,10 +33,11 @@ def team_form(games: DataFrame) -> DataFrame:
 
     Team games are first summed per team and day, so the running windows
     hold one row per team and calendar day: bounded by the calendar, not by
-    how many games the data holds.
+    how many games the data holds. A game without a date counts for no other game
+    and starts from the priors.
     """
     tg = team_games(games).withColumn("day", F.unix_date("game_date"))
-    daily = tg.groupBy("team_id", "season", "day").agg(
+    daily = tg.where("day is not null").groupBy("team_id", "season", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("won").cast("double")).alias("w"),
         F.sum((F.col("scored") - F.col("allowed")).cast("double")).alias("m"))
@@ -51,7 +52,8 @@ def team_form(games: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(all_prior), F.lit(0)).alias("history_games"),
         F.coalesce(F.sum("m").over(all_prior), F.lit(0.0)).alias("history_margin"),
     )
-    return tg.join(running, ["team_id", "season", "day"]).select(
+    return tg.join(running, ["team_id", "season", "day"], "left").na.fill(
+        0, ["played", "wins", "margin", "history_games", "history_margin"]).select(
         "game_id", "team_id", "is_home",
         ((F.col("wins") + PRIOR_GAMES / 2) / (F.col("played") + PRIOR_GAMES)).alias("form"),
         (F.col("margin") / (F.col("played") + PRIOR_GAMES)).alias("margin"),

@@ -45,6 +45,23 @@ def rejects_for(subset: dict[str, DataFrame], seasons: Iterable[str] | None) ->
     return box_scores.box_score_rejects(unified)
 
 
+def newly_landed(feeds: Feeds, names: Iterable[str], mark: int | None,
+                 until: int | None) -> tuple[dict[str, DataFrame], int | None]:
+    """The rows of some feeds landed after ``mark`` and up to ``until``, and
+    the latest landing time among them (None if there are none). Times are
+    microseconds since the epoch."""
+    batches, latest = {}, []
+    for name in names:
+        rows = feeds.table(name)
+        if mark is not None:
+            rows = rows.filter(F.col("landed_at") > F.timestamp_micros(F.lit(mark)))
+        if until is not None:
+            rows = rows.filter(F.col("landed_at") <= F.timestamp_micros(F.lit(until)))
+        batches[name] = rows
+        latest.append(rows.agg(F.max(F.unix_micros("landed_at"))).first()[0])
+    return batches, max((int(m) for m in latest if m is not None), default=None)
+
+
 class IncrementalImport:
     """The stored fact table under ``root`` and its high-water mark."""
 
@@ -65,27 +82,15 @@ class IncrementalImport:
         or 0 when nothing new had landed."""
         state = self._state()
         run_no = state["run"] + 1
-        batches = {}
-        for feed in GAME_FEEDS:
-            rows = feeds.table(feed)
-            if state["mark"] is not None:
-                rows = rows.filter(F.col("landed_at") > F.timestamp_micros(F.lit(state["mark"])))
-            if until is not None:
-                rows = rows.filter(F.col("landed_at") <= F.timestamp_micros(F.lit(until)))
-            batches[feed] = rows
-        mark_row = None
-        for feed, rows in batches.items():
-            m = rows.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-            if m is not None and (mark_row is None or m > mark_row):
-                mark_row = m
-        if mark_row is None:
+        batches, mark = newly_landed(feeds, GAME_FEEDS, state["mark"], until)
+        if mark is None:
             return 0
         self.log.apply(run_no, batches,
                        lambda subset: {"changes": player_lines_for(subset, self.seasons)
                                        .select(*FACT_SCHEMA.fieldNames())},
                        GAME_FEEDS)
         fs.write_new(self.spark, f"{self.root}/_state/run-{run_no:09d}.json",
-                     json.dumps({"run": run_no, "mark": int(mark_row)}))
+                     json.dumps({"run": run_no, "mark": mark}))
         return run_no
 
     def table(self) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from courtline import schemas
 from courtline.operators import checks
@@ -50,13 +51,16 @@ def clustered_write(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
 
 # --------------------------------------------------------------- publishing
 
-def publish(tables: Mapping[str, DataFrame], target: str) -> str:
+def publish(tables: Mapping[str, DataFrame], target: str, held: Mapping[str, DataFrame] | None = None) -> str:
     """Write the tables as a new version under ``target`` and make it
-    current with a single pointer replacement. Returns the version id."""
+    current with a single pointer replacement. Rows ``held`` back from them
+    are kept beside them. Returns the version id."""
     spark = next(iter(tables.values())).sparkSession
     version = uuid.uuid4().hex
     for name, df in tables.items():
         write_clustered(df, name, f"{target}/versions/{version}/{name}")
+    for name, df in (held or {}).items():
+        df.write.parquet(f"{target}/versions/{version}/held/{name}")
     fs.write_new(spark, f"{target}/versions/{version}/_COMPLETE", "ok")
     fs.write_new(spark, f"{target}/_current/{fs.sequence_name(version)}", version)
     return version
@@ -87,6 +91,14 @@ def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame] | N
             for name, schema in schemas.LEAGUE_TABLES.items()}
 
 
+def read_held(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The rows held back from the current published tables, with the rules
+    that they break in the array ``broken``."""
+    base = f"{target}/versions/{current_version(spark, target)}/held"
+    return {name: spark.read.schema(StructType([*schema.fields, StructField("broken", ArrayType(StringType()))]))
+            .parquet(f"{base}/{name}") for name, schema in schemas.LEAGUE_TABLES.items()}
+
+
 def stage(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Materialise candidate tables once, so checks, counts and the publish
     read them instead of recomputing the import."""
@@ -166,9 +178,12 @@ def csv_load_all(spark: SparkSession, folder: str, target: str, staging: str) ->
         loaded[name] = df
         cast_errors.append(bad)
     staged = stage(loaded, staging)
-    violations = checks.all_violations(staged)
-    for bad in cast_errors:
-        violations = violations.unionByName(bad)
+    uncast = cast_errors[0]
+    for bad in cast_errors[1:]:
+        uncast = uncast.unionByName(bad)
+    # a value that did not cast is missing now, which is no second fault
+    twice = uncast.withColumn("rule", F.regexp_replace("rule", "^cast:", "not_null:"))
+    violations = checks.all_violations(staged).exceptAll(twice).unionByName(uncast)
     counts = {r.table_name: r.n for r in violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean = all(counts.get(n, 0) == 0 for n in staged)
     if clean:
