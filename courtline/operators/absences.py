@@ -61,3 +61,28 @@ def injury_games_missed(typed: DataFrame, lines: DataFrame, games: DataFrame, ve
     return reports.join(counts, "injury_id", "left").select(
         "injury_id", "player_id", "team_id", "report_date", "expected_return_date",
         figure("n").alias("team_games"), figure("played").alias("games_played"), figure("missed").alias("games_missed"))
+
+
+# DuckDB statement of this job over the league-table expressions.
+INJURY_GAMES_MISSED_SQL = r"""
+, missing AS (
+    SELECT injury_id, player_id, report_date, expected_return_date FROM typed_injuries
+    WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'out'),
+placed AS (
+    SELECT m.*, CASE WHEN report_date IS NOT NULL THEN coalesce(
+        (SELECT arg_min(l.team_id, l.stat_id) FROM lines l WHERE l.player_id = m.player_id AND l.game_date <= m.report_date),
+        (SELECT arg_max(l.team_id, l.stat_id) FROM lines l WHERE l.player_id = m.player_id)) END AS team_id
+    FROM missing m),
+met AS (
+    SELECT p.injury_id, g.game_id, v.version,
+           EXISTS (SELECT 1 FROM lines l WHERE l.game_id = g.game_id AND l.player_id = p.player_id) AS played
+    FROM placed p JOIN games g ON p.team_id IN (g.home_team_id, g.away_team_id)
+        AND g.game_date >= p.report_date AND g.game_date < p.expected_return_date
+    JOIN versions v ON v.game_id = g.game_id)
+SELECT injury_id, player_id, team_id, report_date, expected_return_date,
+       CASE WHEN known THEN (SELECT count(*) FROM met WHERE met.injury_id = p.injury_id) END AS team_games,
+       CASE WHEN known THEN (SELECT count(*) FROM met WHERE met.injury_id = p.injury_id AND played) END AS games_played,
+       CASE WHEN known THEN (SELECT count(*) FROM met WHERE met.injury_id = p.injury_id AND NOT played AND version IS NOT NULL)
+       END AS games_missed
+FROM (SELECT *, team_id IS NOT NULL AND report_date IS NOT NULL AND expected_return_date IS NOT NULL AS known FROM placed) p
+"""

@@ -33,3 +33,24 @@ def daily_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     rank = F.rank().over(Window.partitionBy("season", "standings_date", "conference").orderBy(F.desc("win_pct")))
     return rows.select("season", "standings_date", "team_id", "conference", "wins", "losses", "win_pct",
                        rank.cast("bigint").alias("conference_rank"))
+
+
+# DuckDB statement of this job over the league-table expressions.
+DAILY_STANDINGS_SQL = """
+, sides AS (
+    SELECT season, game_date, home_team_id AS team_id, coalesce(home_score > away_score, FALSE) AS won FROM games
+    UNION ALL
+    SELECT season, game_date, away_team_id, NOT coalesce(home_score > away_score, FALSE) FROM games),
+days AS (SELECT DISTINCT season, game_date AS day FROM sides WHERE game_date IS NOT NULL),
+totals AS (
+    SELECT d.season, d.day, s.team_id, count(*) FILTER (s.won) AS wins, count(*) FILTER (NOT s.won) AS losses
+    FROM days d JOIN sides s ON s.season = d.season AND s.game_date <= d.day GROUP BY ALL),
+placed AS (
+    SELECT t.*, wins / (wins + losses) AS win_pct,
+           coalesce((SELECT min(conference) FROM teams WHERE teams.team_id = t.team_id), 'Unknown') AS conference
+    FROM totals t)
+SELECT season, day AS standings_date, team_id, conference, wins, losses, win_pct,
+       (SELECT 1 + count(*) FROM placed o WHERE o.season = p.season AND o.day = p.day AND o.conference = p.conference
+        AND o.win_pct > p.win_pct) AS conference_rank
+FROM placed p
+"""
