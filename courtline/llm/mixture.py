@@ -24,16 +24,22 @@ def apportion(shares: DataFrame, group: list[str], key: list[Column], weight: st
     gets: the next seat always goes to the largest weight / (2 * seats + 1),
     and to the first ``key`` among equals.
 
-    All seats but the last few of each row are sure, so only the quotients of
-    those few are put in order.
+    With n rows of total weight W, at most s seats have a quotient of
+    W / (2s - n) or more, and at least s have one of W / (2s + n) or more.
+    Those above the first bound are sure, those below the second are lost, and
+    only the few between them, about two a row, are put in order.
     """
     whole = Window.partitionBy(*group)
-    ideal = F.col(seats) * F.col(weight) / F.greatest(F.sum(weight).over(whole), F.lit(1))
-    sure = F.greatest(F.floor(ideal) - 2, F.lit(0)).cast("long")
-    open_rows = shares.withColumn("sure", sure).withColumn("left", F.col(seats) - F.sum("sure").over(whole))
-    order = whole.orderBy(F.desc("quotient"), *key, "more")
-    tried = open_rows.withColumn("more", F.explode(F.sequence(F.lit(0), F.lit(5)))) \
-        .withColumn("quotient", F.col(weight) / (2 * (F.col("sure") + F.col("more")) + 1)) \
+    total, rows = F.sum(weight).over(whole), F.sum((F.col(weight) > 0).cast("long")).over(whole)
+    reach = lambda bound: F.floor((F.col(weight) * F.greatest(bound, F.lit(0)) / F.greatest("total", F.lit(1)) + 1) / 2)
+    # one seat more on either side makes up for rounding
+    bounded = shares.withColumn("total", total).withColumn("rows", rows) \
+        .withColumn("sure", F.greatest(reach(2 * F.col(seats) - F.col("rows")) - 1, F.lit(0)).cast("long")) \
+        .withColumn("last", reach(2 * F.col(seats) + F.col("rows")).cast("long"))
+    open_rows = bounded.withColumn("left", F.col(seats) - F.sum("sure").over(whole))
+    order = whole.orderBy(F.desc("quotient"), *key, "seat")
+    tried = open_rows.withColumn("seat", F.explode(F.sequence("sure", F.greatest("sure", "last")))) \
+        .withColumn("quotient", F.col(weight) / (2 * F.col("seat") + 1)) \
         .withColumn("won", ((F.row_number().over(order) <= F.col("left")) & (F.col(weight) > 0)).cast("long"))
     names = [c for c in shares.columns if c != out]
     return tried.groupBy(*names, "sure").agg(F.sum("won").alias("won")) \
