@@ -1,8 +1,12 @@
 """Archives, URL verdicts and exact search on small made-up rows."""
 
+import gzip
+from datetime import datetime, timezone
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from courtline.llm import web_archive
 from courtline.llm.exact_topk import top_products
 from courtline.llm.url_templates import judge_urls
 from courtline.llm.web_archive import read_archives, write_archives
@@ -16,9 +20,42 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None)}
     assert bytes(rows[2].payload).decode() == "<p>é</p>" and len(rows[5].payload) == 99999
+    assert all(r.intact for r in rows.values())
     assert [r.page_id for r in read_archives(index.where("page_id = 5"), folder).collect()] == [5]
 
 
+def test_records_have_the_fields_that_readers_need(spark, tmp_path):
+    folder = f"file://{tmp_path}/warc"
+    pages = spark.createDataFrame([(1, "http://a/x", "same"), (2, "http://a/y", "same")], "page_id long, url string, html string")
+    for r in write_archives(pages.coalesce(1), folder, datetime(2024, 5, 1, tzinfo=timezone.utc)).collect():
+        with open(r.file, "rb") as file:
+            file.seek(r.offset)
+            head, _, block = gzip.decompress(file.read(r.length)).partition(b"\r\n\r\n")
+        fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+        assert fields["WARC-Date"] == "2024-05-01T00:00:00Z" and int(fields["Content-Length"]) == len(block) - 4
+        assert ("WARC-Profile" in fields) == (r.page_id == 1) and block.endswith(b"same\r\n\r\n" if r.page_id == 2 else b"")
+
+
+def test_a_changed_payload_is_told_and_large_archives_have_several_readers(spark, tmp_path, monkeypatch):
+    folder = f"file://{tmp_path}/warc"
+    rng = np.random.default_rng(1)
+    rows = [(i, "u", rng.bytes(3000).hex()) for i in range(40)]  # made-up payloads that hardly compress
+    index = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    row = index.where("page_id = 7").first()
+    with open(row.file, "r+b") as file:  # deliberately changed, with the gzip member whole
+        file.seek(row.offset)
+        record = gzip.decompress(file.read(row.length)).replace(rows[7][2].encode(), b"0" * 6000)
+        file.seek(row.offset)
+        packed = gzip.compress(record)
+        extra = row.length - len(packed)  # pads the member with a header field to keep its length
+        file.write(packed[:3] + b"\x04" + packed[4:10] + (extra - 2).to_bytes(2, "little") + b"x" * (extra - 2) + packed[10:])
+    monkeypatch.setattr(web_archive, "READ", 40_000)
+    found = read_archives(index, folder)
+    assert found.rdd.getNumPartitions() > 2
+    assert {r.page_id for r in found.collect() if not r.intact} == {7}
+    assert read_archives(index.limit(0), folder).collect() == []
+
+
 def test_url_rules_and_learned_templates(spark):
     urls = ["http://A.Example.ORG/x", "https://example.org/es/1", "https://b.example.org/en/12?q", "http://x.com/de/", None, "no url"]
     rows = [(i, u) for i, u in enumerate(urls)]
