@@ -22,6 +22,8 @@ from courtline.session import scratch_path
 
 ORDER, BITS = 4, 6
 COUNTED = 8 << 20
+#: Known good texts from which a language's band is drawn.
+ENOUGH = 20
 RULES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
          "n_repeat_words long, n_grams long, log_perplexity double")
 
@@ -104,6 +106,8 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
 def log_probabilities(model: list, codes: np.ndarray) -> np.ndarray:
     """Of the last character of each n-gram, given those before it."""
     out, open_at, weight = np.zeros(len(codes)), np.arange(len(codes)), np.zeros(len(codes))
+    if not len(codes):
+        return out
     for order in range(ORDER, 0, -1):
         keys, logs, _ = model[order - 1]
         own = codes[open_at] & np.uint32((1 << order * BITS) - 1)
@@ -186,12 +190,15 @@ def measure(docs: DataFrame) -> DataFrame:
     return spark.read.schema(RULES).parquet(path)
 
 
-def quality_rules(docs: DataFrame, width: float = 5.0) -> DataFrame:
+def quality_rules(docs: DataFrame, clean: DataFrame | None = None, width: float = 5.0) -> DataFrame:
     """Judge every text by its counts and by its language's perplexity bands.
 
-    A language's band reaches from its median ``width`` times as far down and
-    up as the middle two thirds of its texts do. Shorter texts scatter more,
-    and their band is wider. Texts without a language share one band.
+    ``clean`` holds the doc_id of texts that are known to be good. A language's
+    band reaches from their median, down and up, ``width`` times as far as the
+    wider half of their middle two thirds does, so noise does not widen it, however frequent
+    it is. Shorter texts scatter more, and their band is wider. A language with
+    fewer than ENOUGH such texts takes its band from all its texts. Texts
+    without a language share one band.
 
     Returns a row for each row of ``docs``: doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, base_failed (under 20 words, or
@@ -199,19 +206,32 @@ def quality_rules(docs: DataFrame, width: float = 5.0) -> DataFrame:
     under four bytes), low and high. A missing text has no words.
     """
     rows = measure(docs)
-    bands = rows.where("log_perplexity is not null and n_words >= 20").groupBy(F.col("lang").alias("name")).agg(
-        F.percentile_approx("log_perplexity", [0.17, 0.5, 0.83], 2000).alias("p"))
+    known = rows.where("log_perplexity is not null and n_words >= 20").select("doc_id", "lang", "log_perplexity")
+    if clean is None:
+        known = known.withColumn("good", F.lit(None).cast("double"))
+    else:
+        good = clean.select(F.col("doc_id").alias("id")).distinct()
+        known = known.join(good, F.col("doc_id") == F.col("id"), "left") \
+            .withColumn("good", F.when(F.col("id").isNotNull(), F.col("log_perplexity")))
+    middle = lambda name: F.percentile_approx(name, [0.17, 0.5, 0.83], 2000)
+    bands = known.groupBy(F.col("lang").alias("name")).agg(
+        F.when(F.count("good") >= ENOUGH, middle("good")).otherwise(middle("log_perplexity")).alias("p"))
     part = lambda k: F.get("p", F.lit(k))
-    wide = F.lit(width) * F.sqrt(1 + 500 / F.greatest("n_grams", F.lit(1)))
+    wide = F.lit(width) * F.greatest(part(1) - part(0), part(2) - part(1), F.lit(0.01)) * F.sqrt(1 + 500 / F.greatest("n_grams", F.lit(1)))
     judged = rows.join(bands, F.col("lang").eqNullSafe(F.col("name")), "left") \
-        .withColumn("low", part(1) - wide * F.greatest(part(1) - part(0), F.lit(0.01))) \
-        .withColumn("high", part(1) + wide * F.greatest(part(2) - part(1), F.lit(0.01))) \
+        .withColumn("low", part(1) - wide) \
+        .withColumn("high", part(1) + wide) \
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & inside).alias("kept"), "log_perplexity", "low", "high")
 
 
+def labelled_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents that people marked as good and not toxic."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, perplexity and verdict for every document."""
-    return quality_rules(spark.read.parquet(f"{folder}/documents.parquet"))
+    return quality_rules(spark.read.parquet(f"{folder}/documents.parquet"), labelled_clean(spark, folder))

@@ -1,14 +1,17 @@
 """Quality rules, licence scan, piece codec and source mix on small rows."""
 
+import heapq
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from courtline.llm.licenses import find_licenses
-from courtline.llm.mixture import mix
+from courtline.llm.mixture import apportion, mix
 from courtline.llm.perplexity import quality_rules
 from courtline.llm.piece_codec import decode, encode, load_pieces
 
@@ -40,6 +43,31 @@ def test_quality_counts_and_bands(spark):
     assert 200 not in kept and len(kept & set(range(200))) == 200
 
 
+@pytest.mark.parametrize("share", [0.02, 0.34])
+def test_noise_is_rejected_however_frequent(spark, share):
+    rng, good = random.Random(5), made_up(300)
+    noise = [" ".join("".join(rng.choice("bcdfgjkqvwxz") for _ in range(rng.randint(2, 9))) for _ in range(60))
+             for _ in range(int(300 * share / (1 - share)))]  # made-up junk words
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good + noise)], "doc_id long, text string, lang string")
+    clean = spark.createDataFrame([(i,) for i in range(0, 300, 3)], "doc_id long")
+    assert {r.doc_id for r in quality_rules(docs, clean).collect() if r.kept} == set(range(300))
+    assert quality_rules(docs.limit(0), clean).collect() == []
+
+
+def test_seats_go_to_the_highest_quotients(spark):
+    cases = [([100_000] + [49] * 1000, 1490), ([5, 3, 3, 0, 1], 7), ([1] * 10, 3), ([9, 3, 1], 0), ([0, 0], 4)]
+    rows = [(g, i, w, s) for g, (weights, s) in enumerate(cases) for i, w in enumerate(weights)]
+    found = apportion(spark.createDataFrame(rows, "g int, i int, w long, s long"), ["g"], [F.col("i")], "w", "s", "got").collect()
+    for g, (weights, seats) in enumerate(cases):
+        won, queue = Counter(), [(-Fraction(w), i) for i, w in enumerate(weights) if w]
+        heapq.heapify(queue)
+        for _ in range(seats if queue else 0):
+            _, i = heapq.heappop(queue)
+            won[i] += 1
+            heapq.heappush(queue, (-Fraction(weights[i], 2 * won[i] + 1), i))
+        assert {r.i: r.got for r in found if r.g == g} == {i: won[i] for i in range(len(weights))}
+
+
 def test_licences(spark):
     texts = ["Some text.\nreleased under the MIT  license\nmore", "Licensed under the Apache License, Version 2.0.",
              "The license of this poem is unknown", *ODD]
