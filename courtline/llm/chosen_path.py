@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import parts as P
@@ -34,7 +34,7 @@ NODE = 2048
 BAND = 1.05
 _MIXERS = np.random.default_rng(77).integers(0, 2**32, (TOKENS, 2), dtype=np.uint32) | np.uint32(1)
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-                     ("tokens", pa.list_(pa.int32()))])
+                     ("digest", pa.int64()), ("tokens", pa.list_(pa.int32()))])
 
 
 def shingle_sets(t: T.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +51,11 @@ def shingle_sets(t: T.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[first], row[first]
 
 
+def _digest() -> Column:
+    """What finds the text of a row without an id again."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("digest")
+
+
 def _sketch(docs: pa.Table, size: int) -> pa.Table:
     n = len(docs)
     count, set_id, tokens = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros((n, TOKENS), np.uint32)
@@ -65,6 +70,7 @@ def _sketch(docs: pa.Table, size: int) -> pa.Table:
                 tokens[own, k] = np.minimum.reduceat((short ^ a) * b, at)
     return pa.Table.from_arrays([
         docs["doc_id"].combine_chunks().cast(pa.int64()), pa.array(count), pa.array(set_id.view(np.int64)),
+        docs["digest"].combine_chunks(),
         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * TOKENS), pa.array(tokens.view(np.int32).ravel())),
     ], schema=_SKETCH)
 
@@ -80,8 +86,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             yield from _sketch(pa.Table.from_batches([batch]), size).to_batches()
 
-    return _staged(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, tokens array<int>"), "sketches")
+    return _staged(docs.select("doc_id", _digest(), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, set_id long, digest long, tokens array<int>"), "sketches")
 
 
 def blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -279,15 +285,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
     """
     rows = sketches(docs, size)
     classes = _staged(rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")), "classes")
+        F.min("doc_id").alias("doc_id"), F.min("digest").alias("digest"), F.first("tokens").alias("tokens")), "classes")
+    unnamed = docs.where("doc_id is null").select(_digest(), "text")
     family = _families(classes, threshold)
     member = checkpointed(family.select(F.col("label").alias("key"), F.col("node").alias("set_id")).unionByName(
         family.select(F.col("label").alias("key"), F.col("label").alias("set_id")).distinct()))
     sizes = checkpointed(member.groupBy("key").agg(F.count("*").alias("n")))
 
     def with_text(members: DataFrame) -> DataFrame:
-        return members.join(classes.select("set_id", "doc_id"), "set_id").join(
-            docs.select(F.col("doc_id").alias("id"), "text"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id")
+        known = members.join(classes.select("set_id", "doc_id", "digest"), "set_id")
+        named = known.drop("digest").join(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
+        return named.unionByName(known.where("doc_id is null").drop("doc_id").join(
+            unnamed.dropDuplicates(["digest"]), "digest").drop("digest"))
 
     full = with_text(blocks(member, sizes)).select("key", "block", "set_id", "text")
     groups = F.lit(4 * max(12, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))

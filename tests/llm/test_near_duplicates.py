@@ -89,3 +89,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.label for r in connected(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert found == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 160)}}
+
+
+def test_texts_without_ids_are_compared_once_each(spark):
+    rows = [(None, text) for _, text, *_ in made_up(30, 3)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string")
+    found = chosen_path.near_duplicates(docs).collect()
+    expected = chosen_path.near_duplicates(spark.createDataFrame(
+        [(i, t) for i, (_, t) in enumerate(rows + rows[:5])], "doc_id long, text string")).collect()
+    assert sorted(r.n_shingles for r in found) == sorted(r.n_shingles for r in expected)
+    assert all(r.component_id is None and r.kept for r in found)
