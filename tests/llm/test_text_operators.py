@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from courtline.llm.licenses import find_licenses
+from courtline.llm.licenses import NOTICES, TEXTS, find_licenses
 from courtline.llm.mixture import apportion, mix
 from courtline.llm.perplexity import quality_rules
 from courtline.llm.piece_codec import decode, encode, load_pieces
@@ -73,7 +73,39 @@ def test_licences(spark):
              "The license of this poem is unknown", *ODD]
     rows = {r.doc_id: r for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [rows[i].license for i in range(len(texts))] == ["MIT", "Apache-2.0"] + [None] * (len(texts) - 2)
-    assert rows[0].matched == "released under the MIT  license"
+    assert rows[0].matched == "under the MIT  license"
+
+
+def test_whole_licences_headers_and_mentions_in_prose(spark):
+    notice, code = NOTICES["MPL-2.0"].split(), "x = compute(y) + 1\n" * 3000
+    header = "".join(f" * {' '.join(notice[i:i + 9])}\n" for i in range(0, len(notice), 9))
+    texts = {p.stem: "Copyright (c) 2020 Someone\n\n" + p.read_text() for p in TEXTS.glob("*.txt")}
+    texts["MPL-2.0 "] = f"/*\n{header} */\n{code}"
+    texts["MIT "] = "We thank all who helped. The tools are released\nunder the MIT\nLicense, and the data are not."
+    texts["none"] = "It was sold under the terms of the contract. The MIT licence office is a short walk from here."
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in find_licenses(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [[] if k == "none" else [k.strip()] for k in texts]
+    assert find_licenses(rows.limit(0)).collect() == []
+
+
+def test_licence_windows_equal_a_plain_search(spark):
+    rng, words = random.Random(8), "a b c d e f g h".split()
+    template = [rng.choice(words) for _ in range(24)]
+    texts = []
+    for _ in range(150):
+        part = [w if rng.random() > 0.06 else rng.choice(words) for w in template[rng.randint(0, 3):]]
+        texts.append([rng.choice(words) for _ in range(rng.randint(0, 9))] + part + [rng.choice(words) for _ in range(rng.randint(0, 9))])
+    pairs = lambda x: list(zip(x, x[1:]))
+    wanted, length = set(pairs(template)), len(template) - 1
+    best = []
+    for text in texts:
+        windows = [set(pairs(text)[i:i + length]) for i, p in enumerate(pairs(text)) if p in wanted]
+        best.append(max((2 * len(x & wanted) / (len(x) + len(wanted)) for x in windows), default=0))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in find_licenses(rows, {"own": [" ".join(template)]}, 0.8).collect()}
+    assert [found[i] or 0 for i in range(len(texts))] == pytest.approx([b if b >= 0.8 else 0 for b in best])
+    assert 20 < sum(b >= 0.8 for b in best) < 140
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
