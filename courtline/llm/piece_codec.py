@@ -27,8 +27,12 @@ from courtline.llm import textarrays as T
 SPACE = "▁"
 #: Characters outside the model have this number plus their code point.
 OTHER = 1 << 24
+#: Stands before the first character of a word, and is in no piece.
+NOTHING = 0x110000
 #: Pairs of pieces whose merging is remembered, and words whose pieces are.
 PAIRS, WORDS = 1 << 20, 300_000
+#: Words over this many characters are encoded in stretches that advance together.
+STRETCH = 256
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -121,11 +125,26 @@ def _prefix_hashes(points: np.ndarray) -> np.ndarray:
 
 def _encode_equal(words: list[str], length: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of some words of one length, and how many each word has."""
-    points = _code_points(words, length)
-    sums, back = _prefix_hashes(points), T._powers(length + 1)[1]
     n = len(words)
+    last, size = _advance(_code_points(words, length), np.zeros((n, 1), np.int64), pieces)
+    found, at, rows = [], np.full(n, length), np.arange(n)
+    while len(rows):  # follow the backpointers of all words
+        found.append((rows, last[rows, at[rows]]))
+        at[rows] -= size[rows, at[rows]]
+        rows = rows[at[rows] > 0]
+    row, piece = np.concatenate([r for r, _ in found]), np.concatenate([p for _, p in found])
+    order = np.lexsort((-np.arange(len(row)), row))
+    return piece[order], np.bincount(row, minlength=n)
+
+
+def _advance(points: np.ndarray, before: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of characters, the piece that ends at each position and
+    its length. ``before`` holds those pieces for the first positions."""
+    (n, length), known = points.shape, before.shape[1]
+    sums, back = _prefix_hashes(points), T._powers(length + 1)[1]
     last, size = np.zeros((n, length + 1), np.int64), np.zeros((n, length + 1), np.int64)
-    for end in range(1, length + 1):
+    last[:, :known] = before
+    for end in range(known, length + 1):
         open_rows = np.arange(n)
         for long in range(min(end, pieces.longest), 0, -1):
             begin = end - long
@@ -141,14 +160,48 @@ def _encode_equal(words: list[str], length: int, pieces: Pieces) -> tuple[np.nda
             open_rows = np.delete(open_rows, good)
             if not len(open_rows):
                 break
-    found, at, rows = [], np.full(n, length), np.arange(n)
-    while len(rows):  # follow the backpointers of all words
-        found.append((rows, last[rows, at[rows]]))
-        at[rows] -= size[rows, at[rows]]
-        rows = rows[at[rows] > 0]
-    row, piece = np.concatenate([r for r, _ in found]), np.concatenate([p for _, p in found])
-    order = np.lexsort((-np.arange(len(row)), row))
-    return piece[order], np.bincount(row, minlength=n)
+    return last, size
+
+
+def _encode_long(word: str, pieces: Pieces) -> np.ndarray:
+    """Pieces of one long word.
+
+    The word is cut into stretches, each read together with the characters
+    before it. What a stretch makes of its characters depends on the pieces that
+    end at those before it. These are guessed at first, and a stretch is read
+    again only while the one before turns out to leave others than assumed.
+    Equal stretches after equal pieces are read once.
+    """
+    context, count = pieces.longest, -(-len(word) // STRETCH)
+    points = np.full(context + count * STRETCH, NOTHING, np.uint64)
+    points[context:context + len(word)] = _code_points([word], len(word))[0]
+    rows = np.lib.stride_tricks.sliding_window_view(points, context + STRETCH)[::STRETCH]
+    texts = [row.tobytes() for row in rows]
+    alone = (OTHER + rows[:, :context + 1].astype(np.int64))
+    alone[:, 1:] = alone[:, :-1].copy()  # position k ends with character k - 1
+    known: dict[tuple[bytes, bytes], np.ndarray] = {}
+    latest: dict[bytes, np.ndarray] = {}
+    wanted = {(text, alone[k].tobytes()): k for k, text in enumerate(texts)}
+    while wanted:
+        keys, step = list(wanted), max(1, (1 << 20) // (context + STRETCH))
+        for first in range(0, len(keys), step):
+            own = keys[first:first + step]
+            before = np.stack([np.frombuffer(b, np.int64) for _, b in own])
+            last, _ = _advance(rows[[wanted[key] for key in own]], before, pieces)
+            for key, found in zip(own, last.astype(np.int32)):
+                known[key] = latest[key[0]] = found
+        wanted, path, before = {}, [], alone[0]
+        for k, text in enumerate(texts):
+            key = text, before.tobytes()
+            if key not in known:
+                wanted[key] = k
+            path.append(known.get(key, latest[text]))
+            before = path[-1][-context - 1:].astype(np.int64)
+    last, at, out = np.concatenate([p[context + 1:] for p in path]), len(word), []
+    while at:
+        out.append(int(last[at - 1]))
+        at -= len(pieces.texts[out[-1]]) if out[-1] < OTHER else 1
+    return np.array(out[::-1], np.int64)
 
 
 def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +209,10 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     has. Unknown characters are encoded as their bytes."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     found, row = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for length in np.unique(lengths).tolist():
+    for i in np.flatnonzero(lengths > STRETCH).tolist():
+        found.append(_encode_long(words[i], pieces))
+        row.append(np.full(len(found[-1]), i))
+    for length in np.unique(lengths[lengths <= STRETCH]).tolist():
         rows = np.flatnonzero(lengths == length)
         step = max(1, (1 << 18) // length)
         for own in np.split(rows, range(step, len(rows), step)):

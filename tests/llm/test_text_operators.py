@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.llm.licenses import NOTICES, TEXTS, find_licenses
 from courtline.llm.mixture import apportion, mix
 from courtline.llm.perplexity import quality_rules
-from courtline.llm.piece_codec import decode, encode, load_pieces
+from courtline.llm.piece_codec import decode, encode, encode_words, load_pieces
 
 ODD = [None, "", " \n\t", "word", "日本語 🎉 ok", "  two  spaces\n\nand <s> <0x0A>", "a" * 3000, "x y " * 400]
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -118,6 +118,17 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert r.token_ids == (None if r.text is None else library.encode(r.text))
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
+def test_long_words_equal_the_library():
+    rng, pieces = random.Random(6), load_pieces(MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    signs = "".join(map(chr, range(48, 123)))
+    words = ["a" * 10_001, "ab=" * 900, "x" * 255 + "yz", "".join(rng.choice(signs) for _ in range(20_000)),
+             "".join(chr(rng.randint(0x4E00, 0x5200)) for _ in range(5000)), "internationalisation" * 400]
+    ids, counts = encode_words(["▁" + w for w in words], pieces)
+    assert ids.tolist() == [i for w in words for i in library.encode(w)] and len(counts) == len(words)
+
+
 def test_mix_meets_targets_and_limits(spark):
     rng = random.Random(4)
     size = {"a": 300, "b": 300, "c": 40, None: 4}
