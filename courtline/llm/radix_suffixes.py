@@ -10,7 +10,8 @@ repeated windows. A digit here is the fingerprint of a stretch of bytes:
    Anchors are picked by content, so equal windows have equal anchors, and
    one entry stands for the run of suffixes that has the anchor in common.
 2. The next digit is everything that such a run of suffixes reads. Runs that
-   agree in it are repeated as a whole, and go no further.
+   agree in it are repeated as a whole, and go no further. Each part of the
+   corpus tells this once for each first digit, however many pages share it.
 3. Only where one anchor has different surroundings, at the ends of repeated
    strings, are single suffixes ordered through all ``length`` bytes.
 """
@@ -91,18 +92,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
     runs_of = lambda docs: [(t, _runs(t, length, digit)) for t in T.texts(docs["text"], 1 << 17)]
 
     def first_digits(docs: pa.Table) -> pa.Table:
+        """Each digit once, with what its runs read, or 0 if that differs here."""
         found = [(r.digit, r.whole) for _, r in runs_of(docs)]
         digits, wholes = P.joined([d for d, _ in found]), P.joined([w for _, w in found])
-        wholes, at = np.unique(wholes, return_index=True)
-        return P.send(docs["part"][0].as_py(), wholes, n, digits[at].view(np.int64), by=digits[at])
+        order = np.lexsort((wholes, digits))
+        digits, wholes = digits[order], wholes[order]
+        wholes = np.where(_shared_digits(digits, wholes), np.uint64(0), wholes)
+        new = P.starts_group(digits)
+        return P.send(docs["part"][0].as_py(), digits[new], n, wholes[new].view(np.int64))
 
-    def order_runs(wholes: np.ndarray, parts: np.ndarray, digits: np.ndarray) -> np.ndarray:
-        order = np.lexsort((parts, wholes, digits))
+    def order_runs(digits: np.ndarray, parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+        order = np.lexsort((wholes, digits))
         d, w = digits[order], wholes[order]
-        new = P.starts_group(d, w)
-        size = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1]
+        group = np.cumsum(P.starts_group(d)) - 1
+        size = np.bincount(group)[group]
+        mixed = _shared_digits(d, w) | (w == 0)
         codes = np.zeros(len(order), np.uint8)
-        codes[order] = WHOLE * (size > 1) + SPLIT * (new & _shared_digits(d, w))
+        codes[order] = np.where(size > 1, np.where(mixed, SPLIT, WHOLE), 0)
         return codes
 
     def single_suffixes(docs: pa.Table, runs: pa.Table) -> pa.Table:
@@ -110,7 +116,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
             return P.send(0, np.zeros(0, np.uint64), n)
         split, keys = P.answers(runs, SPLIT), []
         for _, r in runs_of(docs):
-            at = np.flatnonzero(T.member(r.whole, split))
+            at = np.flatnonzero(T.member(r.digit, split))
             starts = _each(r.first[at], r.last[at])
             keys.append(np.unique(T.span_hash(r.sums, starts, starts + length)))
         return P.send(docs["part"][0].as_py(), np.unique(P.joined(keys)), n)
@@ -128,8 +134,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
         here[order] = _shared_digits(digits[order], wholes[order])
         one = np.zeros(len(order), bool)
         one[np.unique(wholes, return_index=True)[1]] = True
-        gone = P.repeated(wholes) | T.member(wholes, whole)
-        single = one & (here | (T.member(wholes, split) & ~gone))
+        gone = P.repeated(wholes) | T.member(digits, whole)
+        single = one & (here | (T.member(digits, split) & ~gone))
         starts, keys, done = [], [], 0
         for _, r in pieces:
             at = np.flatnonzero(single[done:done + len(r.first)])
@@ -162,7 +168,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
 
     by_part = lambda df: df.groupBy("part")
     runs = P.answer(by_part(dealt).applyInArrow(first_digits, P.SENT),
-                    lambda wholes, parts, ids: order_runs(wholes, parts, ids.view(np.uint64)))
+                    lambda digits, parts, ids: order_runs(digits, parts, ids.view(np.uint64)))
     windows = P.answer(by_part(dealt).cogroup(by_part(runs)).applyInArrow(single_suffixes, P.SENT),
                        lambda keys, parts, ids: WINDOW * P.repeated(keys))
     return by_part(dealt).cogroup(by_part(runs.unionByName(windows))).applyInArrow(

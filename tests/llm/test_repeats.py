@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from courtline.llm import parts
 from courtline.llm.radix_suffixes import remove_repeated_strings
 from courtline.llm.seed_extend import remove_repeats
 
@@ -80,3 +82,16 @@ def test_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(none).collect() == []
     assert remove_repeated_strings(none).collect() == []
+
+
+def test_many_parts_tell_a_common_banner_once_each(spark, made_up, monkeypatch):
+    rng, sent, answer = random.Random(9), [], parts.answer
+    banner = "Accept all cookies to read on, or choose which partners may store what they learn about you on your own device"
+    pages = [(200 + i, f"{rng.random()} {rng.random()} " * 6 + banner + f" {rng.random()}" * 12, "clash", 1) for i in range(300)]
+    monkeypatch.setattr(parts, "PART_BYTES", 20_000)
+    monkeypatch.setattr(parts, "answer", lambda rows, judge: sent.append(rows) or answer(rows, judge))
+    rows = remove_repeated_strings(spark.createDataFrame(made_up + pages, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in rows) == sorted(brute_strings(made_up + pages))
+    digits = sent[0].collect()
+    common = Counter(k for r in digits for k in np.frombuffer(r["keys"], np.uint64).tolist()).most_common(1)[0][1]
+    assert 10 < common <= len({r.part for r in digits}) < 50
