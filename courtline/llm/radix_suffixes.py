@@ -104,11 +104,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, digit: int = 80,
     def order_runs(digits: np.ndarray, parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
         order = np.lexsort((wholes, digits))
         d, w = digits[order], wholes[order]
-        group = np.cumsum(P.starts_group(d)) - 1
-        size = np.bincount(group)[group]
-        mixed = _shared_digits(d, w) | (w == 0)
+        new = P.starts_group(d, w)
+        count = lambda starts: np.bincount(np.cumsum(starts) - 1)[np.cumsum(starts) - 1]
+        again, elsewhere = count(new) > 1, count(P.starts_group(d)) > 1
         codes = np.zeros(len(order), np.uint8)
-        codes[order] = np.where(size > 1, np.where(mixed, SPLIT, WHOLE), 0)
+        # of equal runs, one part's suffixes speak for all
+        codes[order] = np.where(w == 0, SPLIT * elsewhere, WHOLE * again + SPLIT * (new & _shared_digits(d, w)))
         return codes
 
     def single_suffixes(docs: pa.Table, runs: pa.Table) -> pa.Table:
