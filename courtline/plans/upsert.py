@@ -105,10 +105,14 @@ class GameChangeLog:
               recompute: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
               feeds: tuple[str, ...]) -> None:
         """Land ``batches``, recompute the touched games from everything
-        landed so far, and record the results under ``run``."""
+        landed so far, and record the results under ``run``.
+
+        The ids of the touched games come from the landed files, so each batch
+        is read only once."""
         for feed, rows in batches.items():
             self.land(feed, rows, run)
-        touched = self.touched_games(batches).cache()
+        own = {feed: self.landed(feed).filter(F.col(RUN) == run) for feed in batches}
+        touched = self.touched_games(own).cache()
         try:
             buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]  # BUCKETS at most
             subset = {feed: self.landed_for(feed, touched, run, buckets) for feed in feeds}

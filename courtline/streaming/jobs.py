@@ -76,11 +76,11 @@ def _run_game_stream(spark: SparkSession, folder: str, out: str, feeds: tuple[st
     log = GameChangeLog(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            log.apply(batch_id + 1, _split(batch, feeds), recompute, feeds)
-        finally:
-            batch.unpersist()
+        # Kept in files and not in memory, so no task reads more than a piece of one,
+        # and each feed's rows are read without those of the others.
+        path = f"{out}/arrived/run={batch_id + 1}"
+        batch.write.mode("overwrite").parquet(path)
+        log.apply(batch_id + 1, _split(spark.read.schema(batch.schema).parquet(path), feeds), recompute, feeds)
 
     query = (feeds_as_one_stream(spark, folder, feeds, max_files_per_trigger)
              .writeStream.foreachBatch(handle)

@@ -57,6 +57,14 @@ def small(data_dir):
     return str(data_dir / "sf0.001")
 
 
+def test_stream_batches_are_not_held_in_memory(spark, small, monkeypatch, tmp_path):
+    """A first batch holds all that has landed, however much that is."""
+    held = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df) or df)
+    streams.stream_games(spark, small, str(tmp_path / "out"))
+    assert not held
+
+
 def test_stream_games_equals_batch_with_late_withdrawal(spark):
     with tempfile.TemporaryDirectory() as tmp:
         first = game_rows("0022300001", 1, 2, 100.0, 90.0, seq=0, landed=1) + \
