@@ -23,33 +23,23 @@ def round_scaled_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def _split(a: Column) -> tuple[Column, Column]:
-    """Dekker's split of a double into two halves of 26 bits each."""
-    c = F.lit(134217729.0) * a
-    hi = c - (c - a)
-    return hi, a - hi
-
-
 def round_nearest(c: Column, digits: int) -> Column:
     """Round to the decimal nearest the double's exact binary value, exact
-    halves to even (the rule of Python's ``round``).
+    halves to even (the rule of Python's ``round``), for up to 7 digits.
 
-    ``x * 10^d`` is formed exactly as ``p + e`` (Dekker's two-product, in
+    Only a product ``p = x * 10^d`` that looks like a tie needs more than
+    ``rint``. There its error ``e`` is formed exactly (Dekker's two-product, in
     plain double arithmetic), so a value whose shortest decimal text looks
     like a tie, such as ``0.0685``, rounds by the side its binary value
     actually lies on.
     """
-    scale = float(10 ** digits)
-    s_hi = float(int(scale) >> 26 << 26) if scale >= 2 ** 26 else scale
-    s_lo = scale - s_hi
-    p = c * F.lit(scale)
-    x_hi, x_lo = _split(c)
-    e = ((x_hi * F.lit(s_hi) - p) + x_hi * F.lit(s_lo) + x_lo * F.lit(s_hi)) + x_lo * F.lit(s_lo)
-    f = F.floor(p).cast("double")
-    frac = p - f
-    up = (frac > 0.5) | ((frac == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(f, F.lit(2.0)) == 1.0))))
-    rounded = F.when(up, f + 1.0).otherwise(f) / F.lit(scale)
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(rounded)
+    scale = F.lit(float(10 ** digits))
+    p = c * scale
+    wide = c * F.lit(134217729.0)
+    high = wide - (wide - c)  # the upper 26 bits of c
+    e = (high * scale - p) + (c - high) * scale
+    tie = F.abs(p - F.rint(p)) == 0.5
+    return (F.when(tie & (e != 0), F.rint(p + F.signum(e) * 0.25)).otherwise(F.rint(p)) + 0.0) / scale
 
 
 _COARSE = 2.0 ** 20

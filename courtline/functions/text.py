@@ -25,17 +25,17 @@ NOT_PLAYED_MINUTES = ("", "0", "0:00", "PT00M00.00S")
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def integer_or_null(c: Column) -> Column:
     """The integer a text spells (white space around it allowed), else NULL."""
-    return F.when(c.rlike(INTEGER_TEXT), strip_ws(c).try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
 def decimal_or_null(c: Column) -> Column:
     """The decimal number a text spells (white space allowed), else NULL."""
-    return F.when(c.rlike(DECIMAL_TEXT), strip_ws(c).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def is_played(player_id: Column, minutes_text: Column) -> Column:
@@ -55,35 +55,28 @@ def with_minutes(df: DataFrame, text_col: str, out: str) -> DataFrame:
     number (0 when it is none). Colon text needs two integers, otherwise
     the value is unknown (NULL). ``nan`` text is unknown as well.
 
-    The parts are parsed in one projection and combined in the next, so
-    each regular expression runs once per row.
+    The text is cut into its minutes and seconds first, then both are parsed,
+    then rounded once. That keeps the code that Spark generates small: the JVM
+    never compiles a method of more than 8,000 bytes, and interpreting it takes
+    several times as long.
     """
     c = F.col(text_col)
     after_m = F.regexp_extract(c, "^PT[^M]*M(.*)$", 1)
-    parts = df.withColumns({
-        "__iso_m": integer_or_null(F.regexp_extract(c, "^PT([^M]*)M", 1)),
-        "__iso_s": decimal_or_null(F.when(F.instr(after_m, "S") > 0, F.substring_index(after_m, "S", 1))
-                                   .otherwise(F.lit("0"))),
-        "__col_m": integer_or_null(F.substring_index(c, ":", 1)),
-        "__col_s": integer_or_null(F.substr(c, F.instr(c, ":") + 1)),
-        "__plain": F.when(c.rlike(NAN_TEXT), F.lit(None).cast("double"))
-                    .otherwise(F.coalesce(decimal_or_null(c), F.lit(0.0))),
-        "__kind": F.when(c.isNull(), F.lit(0))
-                   .when(c.startswith("PT") & (F.instr(c, "M") > 0), F.lit(1))
-                   .when(F.instr(c, ":") == 0, F.lit(2))
-                   .otherwise(F.lit(3)),
+    iso, colon = F.col("__kind") == 1, F.col("__kind") == 3
+    cut = df.withColumn("__kind", F.when(c.isNull(), 0).when(c.startswith("PT") & c.contains("M"), 1)
+                        .when(~c.contains(":"), 2).otherwise(3)).withColumns({
+        "__m": F.when(iso, F.substr(F.substring_index(c, "M", 1), F.lit(3))).when(colon, F.substring_index(c, ":", 1)),
+        "__s": F.when(iso, F.when(after_m.contains("S"), F.substring_index(after_m, "S", 1)).otherwise("0"))
+                .when(colon, F.substr(c, F.instr(c, ":") + 1)).otherwise(c),
     })
-    iso_ok = F.col("__iso_m").isNotNull() & F.col("__iso_s").isNotNull()
-    colon_ok = F.col("__col_m").isNotNull() & F.col("__col_s").isNotNull()
-    unrounded = parts.withColumn("__raw", (
-        F.when(F.col("__kind") == 1, F.when(iso_ok, F.col("__iso_m") + F.col("__iso_s") / 60.0))
-        .when(F.col("__kind") == 3, F.when(colon_ok, F.col("__col_m") + F.col("__col_s") / 60.0))))
-    value = (F.when(F.col("__kind") == 0, F.lit(0.0))
-             .when(F.col("__kind") == 1, F.coalesce(round_nearest(F.col("__raw"), 2), F.lit(0.0)))
-             .when(F.col("__kind") == 2, F.col("__plain"))
-             .otherwise(round_nearest(F.col("__raw"), 2)))
-    return unrounded.withColumn(out, value).drop("__iso_m", "__iso_s", "__col_m", "__col_s", "__plain",
-                                                 "__kind", "__raw")
+    parsed = cut.withColumns({
+        "__m": integer_or_null(F.col("__m")),
+        "__s": F.when(colon, integer_or_null(F.col("__s")).cast("double")).otherwise(decimal_or_null(F.col("__s"))),
+    }).withColumn("__raw", F.col("__m") + F.col("__s") / 60.0)
+    plain = F.when(~c.rlike(NAN_TEXT), F.coalesce("__s", F.lit(0.0)))
+    value = F.when(F.col("__kind") == 2, plain).otherwise(
+        F.coalesce(round_nearest(F.col("__raw"), 2), F.when(~colon, F.lit(0.0))))
+    return parsed.withColumn(out, value).drop("__kind", "__m", "__s", "__raw")
 
 
 def name_tokens(c: Column) -> Column:

@@ -83,16 +83,20 @@ def select_box_scores(games: DataFrame, box_trad_v3: DataFrame, box_trad_v2: Dat
 def latest_landing(keyed: DataFrame, id_col: str) -> DataFrame:
     """Rows of each game's latest landing in one feed, identical rows once.
 
-    ``keyed`` carries the integer ``game_id``. The window is partitioned by
-    game, so the shuffle is by game and the de-duplication that follows
-    reuses it. The feeds promise that rows equal in game id, landing time
-    and feed position are copies, so those three columns identify a row.
+    ``keyed`` carries the integer ``game_id``. The feeds promise that rows
+    equal in game id, landing time and feed position are copies, so those
+    three columns identify a row. One shuffle by game and one sort put the
+    latest landing first and copies next to each other.
     """
-    latest = F.max("landed_at").over(Window.partitionBy("game_id"))
-    return (keyed.withColumn("__latest", latest)
-            .filter(F.col("landed_at") == F.col("__latest"))
-            .drop("__latest")
-            .dropDuplicates(["game_id", id_col, "landed_at", "row_seq"]))
+    newest_first = Window.partitionBy("game_id").orderBy(F.col("landed_at").desc_nulls_last(), id_col, "row_seq")
+    before = lambda name: F.lag(name).over(newest_first)
+    return (keyed.withColumns({"__latest": F.first("landed_at").over(newest_first),
+                               "__place": F.row_number().over(newest_first),
+                               "__id": before(id_col), "__seq": before("row_seq")})
+            .filter((F.col("landed_at") == F.col("__latest"))
+                    & ((F.col("__place") == 1) | ~F.col("__id").eqNullSafe(F.col(id_col))
+                       | ~F.col("__seq").eqNullSafe(F.col("row_seq"))))
+            .drop("__latest", "__place", "__id", "__seq"))
 
 
 def _version_rows(feed: DataFrame, id_col: str, versions: DataFrame, version: str) -> DataFrame:

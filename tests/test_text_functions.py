@@ -29,6 +29,15 @@ def test_minutes_from_text(spark):
         assert value == want, (raw, value, want)
 
 
+def test_minutes_are_parsed_in_compiled_code(spark):
+    """The JVM leaves methods of more than 8,000 bytes to its interpreter."""
+    rows = text.with_minutes(spark.range(9).select(F.col("id").cast("string").alias("v")), "v", "out")
+    plan = rows._jdf.queryExecution().executedPlan()
+    stages = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000
+
+
 PLAYED = [(None, False), ("", False), ("0", False), ("0:00", False), (" 0:00 ", False),
           ("PT00M00.00S", False), ("\tPT00M00.00S ", False), ("00:00", True), ("0.0", True),
           ("DNP", True), ("8:15", True)]
