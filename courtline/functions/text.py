@@ -79,6 +79,16 @@ def with_minutes(df: DataFrame, text_col: str, out: str) -> DataFrame:
     return parsed.withColumn(out, value).drop("__kind", "__m", "__s", "__raw")
 
 
+def has_bad_minutes(c: Column) -> Column:
+    """Whether :func:`with_minutes` gives no value for a playing-time text:
+    colon text without two integers, and ``nan``. Filters on this test stay
+    small, where one on the value would repeat its whole calculation."""
+    whole = integer_or_null(F.substring_index(c, ":", 1)).isNotNull() & \
+        integer_or_null(F.substr(c, F.instr(c, ":") + 1)).isNotNull()
+    iso = c.startswith("PT") & c.contains("M")
+    return F.coalesce(~iso & F.when(c.contains(":"), ~whole).otherwise(c.rlike(NAN_TEXT)), F.lit(False))
+
+
 def name_tokens(c: Column) -> Column:
     """Tokens of a name split at runs of white space; NULL when blank."""
     stripped = strip_ws(c)

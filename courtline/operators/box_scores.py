@@ -16,6 +16,7 @@ from courtline.functions.text import (
     counter_value,
     first_name_of,
     game_key,
+    has_bad_minutes,
     is_played,
     last_name_of,
     metric_value,
@@ -139,9 +140,9 @@ def box_score_rejects(unified: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("player_id").isNull(), "no_player_id")
         .when(~is_played(F.col("player_id"), F.col("minutes_text")), "not_played")
-        .when(F.col("__minutes").isNull(), "bad_minutes")
+        .when(has_bad_minutes(F.col("minutes_text")), "bad_minutes")
     )
-    return (with_minutes(unified, "minutes_text", "__minutes").withColumn("reason", reason)
+    return (unified.withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select("game_id", "row_seq", "version", "player_id", "minutes_text", "reason"))
 

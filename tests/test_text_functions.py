@@ -38,6 +38,13 @@ def test_minutes_are_parsed_in_compiled_code(spark):
     assert sizes and max(sizes) < 8000
 
 
+def test_bad_minutes_are_those_without_a_value(spark):
+    values = [m for m, _ in MINUTES] + ["PTM:", ":", "5:", "99999999999999999999:1", "+nan "]
+    df = spark.createDataFrame([(m,) for m in values], "v string")
+    rows = text.with_minutes(df, "v", "out").withColumn("bad", text.has_bad_minutes(F.col("v"))).collect()
+    assert [r.bad for r in rows] == [r.out is None for r in rows]
+
+
 PLAYED = [(None, False), ("", False), ("0", False), ("0:00", False), (" 0:00 ", False),
           ("PT00M00.00S", False), ("\tPT00M00.00S ", False), ("00:00", True), ("0.0", True),
           ("DNP", True), ("8:15", True)]
