@@ -57,12 +57,13 @@ def small(data_dir):
     return str(data_dir / "sf0.001")
 
 
-def test_stream_batches_are_not_held_in_memory(spark, small, monkeypatch, tmp_path):
+def test_stream_batches_are_not_held_in_memory(spark, monkeypatch, tmp_path):
     """A first batch holds all that has landed, however much that is."""
     held = []
+    frame(spark, "game_log", game_rows("0022300001", 1, 2, 100.0, 90.0)).write.parquet(str(tmp_path / "land/game_log.parquet"))
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df) or df)
-    streams.stream_games(spark, small, str(tmp_path / "out"))
-    assert not held
+    games = streams.stream_games(spark, str(tmp_path / "land"), str(tmp_path / "out"))
+    assert games.count() == 1 and not held
 
 
 def test_stream_games_equals_batch_with_late_withdrawal(spark):
