@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.session import checkpointed
+from courtline.session import stored
 
 _PART = "__range_part"
 _OFFSET = "__range_offset"
@@ -41,7 +41,7 @@ def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
     """Add ``out`` = sum of ``weight`` over all rows up to and including this
     one in ``order``. ``order`` must be a total order (unique keys)."""
     n = _partitions(df, partitions)
-    ranged = checkpointed(
+    ranged = stored(
         df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
     )
     within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -56,16 +56,16 @@ def sequence_number(df: DataFrame, order: list[Column], out: str,
                     partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, 3, ... in ``order`` (a total order), gapless.
 
-    Rows are shuffled once. They are sorted inside their range before the
-    checkpoint, which also keeps the id that holds their range and position;
-    what follows only adds the range's offset.
+    Rows are shuffled once. They are sorted inside their range before they are
+    stored with the id that holds their range and position; what follows only
+    adds the range's offset.
     """
-    ranged = checkpointed(
+    ranged = stored(
         df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
         .withColumn(_ID, F.monotonically_increasing_id())
     ).withColumn(_PART, F.shiftright(_ID, _POSITION_BITS))
     position = F.col(_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    offsets = checkpointed(_offsets(ranged, F.lit(1)))  # counted once, however often the result is read
+    offsets = stored(_offsets(ranged, F.lit(1)))  # counted once, however often the result is read
     return (
         ranged.join(F.broadcast(offsets), _PART)
         .withColumn(out, (F.col(_OFFSET) + position + 1).cast("bigint"))

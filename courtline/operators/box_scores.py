@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.ordering import sequence_number
+from courtline.functions.ordering import running_total, sequence_number
 from courtline.functions.text import (
     counter_value,
     first_name_of,
@@ -49,6 +49,9 @@ METRIC_SOURCES = {
     "defensive_rating": ("defensiveRating", "DEF_RATING"),
 }
 
+#: Bits by which :func:`near_games` knows the games that it keeps.
+SLOTS = 1 << 23
+
 UNIFIED_COLUMNS = (
     ["game_id", "row_seq", "version", "team_id", "player_id", "first_name", "last_name",
      "position", "minutes_text"] + COUNTERS
@@ -81,6 +84,23 @@ def select_box_scores(games: DataFrame, box_trad_v3: DataFrame, box_trad_v2: Dat
     )
 
 
+def near_games(feed: DataFrame, id_col: str, games: DataFrame) -> DataFrame:
+    """The rows of ``feed`` without most of those of games outside ``games``.
+
+    Games are hashed to SLOTS bits, which fit in every task however many games
+    there are. Joining and sorting by game then moves only rows whose bit is
+    set. Some of them may belong to other games, so an exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64(game_key(F.col(id_col))), F.lit(SLOTS))
+    own = games.select(F.pmod(F.xxhash64("game_id"), F.lit(SLOTS)).alias("__slot"))
+    taken = own.groupBy(F.shiftright("__slot", 6).alias("__word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(__slot & 63 as int)))").alias("__bits"))
+    return (feed.withColumn("__slot", slot).withColumn("__word", F.shiftright("__slot", 6))
+            .join(F.broadcast(taken), "__word")
+            .where(F.getbit("__bits", F.col("__slot").bitwiseAND(F.lit(63)).cast("int")) == 1)
+            .select(*feed.columns))
+
+
 def latest_landing(keyed: DataFrame, id_col: str) -> DataFrame:
     """Rows of each game's latest landing in one feed, identical rows once.
 
@@ -151,17 +171,21 @@ def played_lines(unified: DataFrame, games: DataFrame, numbered: bool = True) ->
     """The played rows with their game's date and season, numbered.
 
     ``stat_id`` runs 1, 2, 3, ... by game date (newest first), game id and
-    feed position, computed with the distributed numbering of
-    :func:`courtline.functions.ordering.sequence_number`. With
-    ``numbered=False`` the rows carry no ``stat_id`` (incremental merges,
-    where ids are not stable across runs).
+    feed position. Games are put in order first, with the number of rows played
+    before each; a row then only needs its place in its own game. Both inputs
+    are read twice, so pass them stored. With ``numbered=False`` the rows carry
+    no ``stat_id`` (incremental merges, where ids are not stable across runs).
     """
-    played = (
-        with_minutes(unified.filter(is_played(F.col("player_id"), F.col("minutes_text"))),
-                     "minutes_text", "minutes_played")
-        .join(games.select("game_id", "game_date", "season"), "game_id")
-    )
-    return number_lines(played) if numbered else played
+    played = unified.filter(is_played(F.col("player_id"), F.col("minutes_text")))
+    games = games.select("game_id", "game_date", "season")
+    if not numbered:
+        return with_minutes(played, "minutes_text", "minutes_played").join(games, "game_id")
+    counted = games.join(played.groupBy("game_id").agg(F.count(F.lit(1)).alias("__n")), "game_id")
+    ordered = running_total(counted, [F.col("game_date").desc_nulls_last(), F.col("game_id").asc()], F.col("__n"), "__upto")
+    before = ordered.select("game_id", "game_date", "season", (F.col("__upto") - F.col("__n")).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("game_id", "__before").orderBy("row_seq"))
+    lines = played.join(before, "game_id").withColumn("stat_id", F.col("__before") + place).drop("__before")
+    return with_minutes(lines, "minutes_text", "minutes_played")
 
 
 def number_lines(played: DataFrame) -> DataFrame:

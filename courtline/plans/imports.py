@@ -21,7 +21,7 @@ from courtline.operators import games as games_ops
 from courtline.operators.box_scores import FEED_NAMES
 from courtline.plans.league import build_league, season_values
 from courtline.plans.storage import gate_and_publish
-from courtline.session import checkpointed, scratch_path
+from courtline.session import scratch_path, stored
 from courtline.sources import fs
 from courtline.sources.feeds import Feeds
 
@@ -34,7 +34,7 @@ class NoGamesFound(ValueError):
 
 def _require_games(games: DataFrame, what: str) -> DataFrame:
     """``games``, paired once and kept for the import."""
-    games = checkpointed(games)
+    games = stored(games)
     if games.isEmpty():
         raise NoGamesFound(f"no valid game found for {what}")
     return games
@@ -98,7 +98,7 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
         season_dir = f"{target}/season={season}"
         done = f"{season_dir}/_RESULT"
         if not fs.exists(spark, done):
-            games = checkpointed(games_ops.import_games(feeds.game_log, [season]))
+            games = stored(games_ops.import_games(feeds.game_log, [season]))
             if games.isEmpty():
                 continue
             of_season = of_season or split_by_season(feeds, scratch_path(spark, "season-feeds"))

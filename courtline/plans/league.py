@@ -2,9 +2,9 @@
 
 :func:`build_league` declares the whole import as DataFrames: games,
 version choice, unified box scores, the numbered played rows, players,
-metrics, teams and injuries. The unified box scores and the matched advanced
-rows feed several tables, so they are checkpointed once in the shared work
-folder; the numbering checkpoints its own ranged input.
+metrics, teams and injuries. What feeds several tables is stored once as
+Parquet in the shared work folder. The box-score feeds are freed of other games
+and versions before they are shuffled.
 
 :func:`league_tables` stages a full build (every season) as Parquet under
 the work folder, keyed by the landing folder's file fingerprint, so that
@@ -21,10 +21,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.operators import box_scores, games as games_ops, injuries, metrics, players, teams
-from courtline.session import checkpointed, work_dir
+from courtline.session import scratch_path, stored, work_dir
 from courtline.sources.feeds import Feeds
 from courtline.sources import fs
 
@@ -52,30 +53,35 @@ def build_games(feeds: Feeds, seasons: Iterable[str] | None) -> DataFrame:
     return games_ops.import_games(feeds.game_log, seasons)
 
 
-def build_box_scores(feeds: Feeds, games: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Versions, unified rows and numbered played rows for ``games``."""
-    versions = checkpointed(box_scores.select_box_scores(games, feeds.box_trad_v3, feeds.box_trad_v2,
-                                                         feeds.box_adv_v3))
-    unified = checkpointed(box_scores.unify_box_scores(versions, feeds.box_trad_v3, feeds.box_trad_v2))
-    lines = box_scores.played_lines(unified, games)
-    return versions, unified, lines
+def _near_version(feeds: Feeds, kind: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newer and the older feed of one kind, each without most rows of
+    games that take the other version or are not imported."""
+    return tuple(
+        box_scores.near_games(feeds.table(f"{kind}_{version.lower()}"), schemas.GAME_ID_COLUMN[f"{kind}_{version.lower()}"],
+                              versions.where(F.col("version") == version)) for version in ("V3", "V2"))
 
 
 def build_league(feeds: Feeds, seasons: Iterable[str] | None = games_ops.DEFAULT_SEASONS,
                  include_injuries: bool = True, player_details: bool = False,
-                 games: DataFrame | None = None) -> League:
+                 games: DataFrame | None = None, folder: str | None = None) -> League:
     """The six candidate tables for the chosen seasons (``None`` = all).
 
     ``games`` overrides the game selection (for example the newest few). It is
-    read several times, so pass it checkpointed.
+    read several times, so pass it stored. What several tables are made from is
+    stored under ``folder`` by its name in STORED, or else in the work folder.
     """
-    games_df = checkpointed(build_games(feeds, seasons)) if games is None else games
-    versions, unified, lines = build_box_scores(feeds, games_df)
+    folder = folder or scratch_path(feeds.spark, "league-parts")
+    keep = lambda name, df: stored(df, f"{folder}/{name}")
+    games_df = keep("games", build_games(feeds, seasons)) if games is None else games
+    versions = keep("versions", box_scores.select_box_scores(games_df, feeds.box_trad_v3, feeds.box_trad_v2, feeds.box_adv_v3))
+    unified = keep("unified", box_scores.unify_box_scores(versions, *_near_version(feeds, "box_trad", versions)))
+    lines = keep("lines", box_scores.played_lines(unified, games_df))
     if player_details:
         players_df = players.import_players_with_profiles(lines, feeds.player_profile)
     else:
         players_df = players.import_players(lines)
-    matched = checkpointed(box_scores.match_advanced_rows(lines, versions, feeds.box_adv_v3, feeds.box_adv_v2))
+    players_df = keep("players", players_df)
+    matched = keep("matched", box_scores.match_advanced_rows(lines, versions, *_near_version(feeds, "box_adv", versions)))
     metrics_df = metrics.import_advanced_metrics(matched)
     if include_injuries:
         injuries_df = injuries.import_injuries(injuries.type_injury_rows(feeds.injury_reports), players_df)
@@ -113,8 +119,10 @@ def _fingerprint(spark: SparkSession, root: str, extra: dict) -> str:
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
 
-STAGED = ("teams", "players", "games", "player_game_stats", "injuries", "advanced_player_metrics",
-          "lines", "matched", "versions", "unified")
+#: Tables that the build itself stores, and those that are written after it.
+#: The fact table is some columns of the played rows, so it takes no files.
+STORED = ("players", "games", "lines", "matched", "versions", "unified")
+STAGED = ("teams", "injuries", "advanced_player_metrics", *STORED)
 
 
 def league_tables(spark: SparkSession, root: str, seasons: Iterable[str] | None = None) -> League:
@@ -134,13 +142,14 @@ def league_tables(spark: SparkSession, root: str, seasons: Iterable[str] | None
         # Each build writes its own folder and then names it in the pointer,
         # so two concurrent builds never write into the same files.
         base = f"{work_dir(spark)}/staged-league/{key}-{uuid.uuid4().hex[:12]}"
-        league = build_league(Feeds(spark, root), seasons=chosen)
+        league = build_league(Feeds(spark, root), seasons=chosen, folder=base)
         for name in STAGED:
-            getattr(league, name).write.mode("overwrite").parquet(f"{base}/{name}")
+            if name not in STORED:
+                getattr(league, name).write.parquet(f"{base}/{name}")
         if not fs.write_new(spark, pointer, base):
             base = fs.read_text(spark, pointer)
     frames = {name: spark.read.parquet(f"{base.strip()}/{name}") for name in STAGED}
-    return League(**frames)
+    return League(player_game_stats=box_scores.player_game_stats(frames["lines"]), **frames)
 
 
 def season_values(feeds: Feeds) -> list[str]:

@@ -76,3 +76,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet, to a new folder of the work folder unless
+    ``path`` names one, and read from there.
+
+    Reading a few of its columns costs only those, and the files take a fraction
+    of what checkpointed rows do.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

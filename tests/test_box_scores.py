@@ -1,7 +1,10 @@
 """Version choice, latest landings, the fact table, players and season
 metrics on a made-up three-game league."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import box_scores
 from courtline.plans.league import build_league
@@ -89,3 +92,25 @@ def test_metrics_average_matched_games_only(built):
     assert (row.metric_id, row.player_id, row.season) == (1, 100, "2023-24")
     assert row.usage_rate == 0.15
     assert row.offensive_rating == 105.0
+
+
+def test_rows_of_other_games_go_before_the_shuffle(spark):
+    feed = spark.range(20_000).select(F.format_string("%010d", F.col("id") % 10_000).alias("gameId"), F.col("id").alias("row_seq"))
+    games = spark.range(0, 10_000, 100).withColumnRenamed("id", "game_id")
+    near = box_scores.near_games(feed, "gameId", games)
+    assert near.columns == feed.columns
+    kept = [r.row_seq for r in near.collect()]
+    assert len(kept) == len(set(kept)) < 400  # 200 are wanted
+    assert set(range(0, 20_000, 100)) <= set(kept)
+
+
+def test_rows_are_numbered_by_day_game_and_place(spark):
+    day = datetime.date(2024, 1, 5)
+    # the second game has no date, the third is listed on two days, the fourth has no played row
+    games = spark.createDataFrame([(1, day, "a"), (2, None, "a"), (3, day, "a"), (3, day.replace(day=6), "b"), (4, day, "a")],
+                                  "game_id long, game_date date, season string")
+    unified = spark.createDataFrame([(g, s, 10 + s, None if s == 1 else "12:30") for g in (3, 2, 1) for s in (2, 1, 0)] + [(4, 0, 10, "0:00")],
+                                    "game_id long, row_seq long, player_id long, minutes_text string")
+    got = sorted(box_scores.played_lines(unified, games).select("stat_id", "season", "game_id", "row_seq", "minutes_played").collect())
+    assert [tuple(r) for r in got] == [(i + 1, *x, 12.5) for i, x in enumerate(
+        [("b", 3, 0), ("b", 3, 2), ("a", 1, 0), ("a", 1, 2), ("a", 3, 0), ("a", 3, 2), ("a", 2, 0), ("a", 2, 2)])]
