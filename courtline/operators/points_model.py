@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from courtline.session import stored
+
 #: Pseudo-games at the broader mean that each mean starts from.
 CAREER_PRIOR, SEASON_PRIOR, RECENT_PRIOR, OPPONENT_PRIOR = 3.0, 5.0, 4.0, 10.0
 RECENT_DAYS = 21
@@ -52,11 +54,15 @@ def _form(rows: DataFrame, usual: float) -> DataFrame:
 
 def player_points_forecast(log: DataFrame) -> DataFrame:
     """A forecast for every row of the latest season in the player game log.
-    Without an earlier season it is the player's own form so far."""
+    Without an earlier season it is the player's own form so far.
+
+    The log and the features are read several times, so both are stored."""
+    log = stored(log.select("stat_id", "game_id", "player_id", "season", "game_date", "opponent_team_id", "is_home", "points"))
     latest = log.agg(F.max("season")).first()[0]
     earlier = log.where(F.col("season") < F.lit(latest))
     usual = earlier.agg(F.avg("points")).first()[0]
-    rows = _form(log, usual or 0.0).withColumn("label", F.coalesce("points", F.lit(0)).cast("double"))
+    rows = stored(_form(log, usual or 0.0).withColumn("label", F.coalesce("points", F.lit(0)).cast("double"))
+                  .select("stat_id", "game_id", "player_id", "season", "points", "label", *FEATURES))
     test = rows.where(F.col("season") == F.lit(latest))
     if usual is None:
         predicted = test.withColumn("prediction", F.col("recent"))

@@ -1,13 +1,14 @@
 """Standings, absences, corrections and the points forecast."""
 
 import collections
+import datetime
 import math
 
 import duckdb
 import pytest
 
 from courtline import jobs, schemas
-from courtline.operators import absences, box_scores, outcome_model, standings
+from courtline.operators import absences, box_scores, outcome_model, points_model, standings
 from courtline.plans.league import league_tables_sql
 
 
@@ -96,3 +97,13 @@ def test_a_game_without_a_date_is_scored(spark):
                                         "away_team_id long, home_score long, away_score long").selectExpr(
         "game_id", "cast(game_date as date) game_date", "season", "home_team_id", "away_team_id", "home_score", "away_score")
     assert {r.game_id for r in outcome_model.game_outcome_model(games).collect()} == set(range(30, 60))
+
+
+def test_forecast_joins_form_once(spark):
+    day = datetime.date(2024, 1, 1)
+    log = spark.createDataFrame([(i, i, i % 3, s, day + datetime.timedelta(i), i % 2, True, i) for s in ("2022-23", "2023-24") for i in range(20)],
+                                "stat_id long, game_id long, player_id long, season string, game_date date, opponent_team_id long, "
+                                "is_home boolean, points long")
+    forecast = points_model.player_points_forecast(log)
+    assert forecast.count() == 20
+    assert "Join" not in forecast._jdf.queryExecution().optimizedPlan().toString()
