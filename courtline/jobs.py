@@ -44,7 +44,7 @@ from courtline.plans import imports, quarantine, storage
 from courtline.plans.incremental import IncrementalImport, landing_cuts
 from courtline.plans.league import League, build_league, league_tables
 from courtline.plans.refresh import LeagueRefresh
-from courtline.session import scratch_path
+from courtline.session import scratch_path, stored
 from courtline.sources.feeds import Feeds
 from courtline.streaming import jobs as streams
 
@@ -349,7 +349,7 @@ def analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
     """The interactive analysis in one run: roster, reports, statistics and
     a top-five query, each written in full; returns their rows and seconds."""
     lg = _league(spark, root)
-    lines = reports.stat_lines(lg.player_game_stats, lg.players, lg.teams)
+    lines = stored(reports.stat_lines(lg.player_game_stats, lg.players, lg.teams))  # three steps read them
     steps = {
         "roster": reports.roster(lg.players, lg.teams),
         "top_scoring": reports.top_scoring(lg.player_game_stats, lg.players, lg.teams, lg.games),

@@ -83,14 +83,16 @@ def stat_lines(player_game_stats: DataFrame, players: DataFrame, teams: DataFram
 
 def team_summary(player_game_stats: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Per team: mean points, rebounds and assists per player-game, and
-    made over attempted field goals. The aggregation is partial per task,
-    so a team holding many rows does not weigh on one task."""
-    rows = _with_player_team(player_game_stats, players, teams)
+    made over attempted field goals. Games are summed per player first, so
+    only one row a player is joined, however many games there are."""
+    means, shots = ["points", "rebounds", "assists"], ["field_goals_made", "field_goals_attempted"]
+    per_player = player_game_stats.groupBy("player_id").agg(
+        *[F.sum(c).alias(c) for c in means + shots], *[F.count(c).alias(f"{c}_n") for c in means])
+    rows = _with_player_team(per_player, players, teams)
+    mean = lambda c: round_half_away(F.try_divide(F.sum(c).cast("double"), F.sum(f"{c}_n").cast("double")), 2)
     return (
         rows.groupBy("team_id", "team").agg(
-            round_half_away(F.avg("points"), 2).alias("average_points"),
-            round_half_away(F.avg("rebounds"), 2).alias("average_rebounds"),
-            round_half_away(F.avg("assists"), 2).alias("average_assists"),
+            *[mean(c).alias(f"average_{c}") for c in means],
             round_half_away(F.try_divide(F.sum("field_goals_made").cast("double"),
                                          F.sum("field_goals_attempted").cast("double")), 3).alias("field_goal_pct"),
         )
@@ -101,9 +103,11 @@ def team_summary(player_game_stats: DataFrame, players: DataFrame, teams: DataFr
 
 def top_scoring(player_game_stats: DataFrame, players: DataFrame, teams: DataFrame,
                 games: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` highest-scoring player games with player, team and date."""
-    rows = _with_player_team(player_game_stats, players, teams) \
+    """The ``k`` highest-scoring player games with player, team and date.
+    Games are joined first, while the rows hold numbers only."""
+    dated = player_game_stats.select("stat_id", "game_id", "player_id", "points", "rebounds", "assists") \
         .join(games.select("game_id", "game_date"), "game_id")
+    rows = _with_player_team(dated, players, teams)
     return (rows.orderBy(F.col("points").desc(), F.col("stat_id").asc()).limit(k)
             .select(display_name().alias("player"), "team", "game_date", "points", "rebounds", "assists"))
 

@@ -134,23 +134,26 @@ def player_summary_by_id(lines: DataFrame) -> DataFrame:
                     "average_rebounds", "average_assists"))
 
 
-def _pearson(x: str, y: str) -> F.Column:
-    sxy = F.regr_sxy(F.col(y), F.col(x))
-    sxx = F.regr_sxx(F.col(y), F.col(x))
-    syy = F.regr_syy(F.col(y), F.col(x))
+def _pearson() -> F.Column:
+    sxy, sxx, syy = F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x")
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
 def correlation_matrix(rows: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """Pearson correlation of every pair of measures over rows where both
-    are present, 3 places; NULL for a constant measure. One aggregate."""
+    are present, 3 places; NULL for a constant measure.
+
+    Each pair is a group of one aggregate. With columns for every pair instead,
+    there are too many for Spark to compile, and it takes several times as long.
+    """
     pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i:]]
-    agg = rows.agg(*[_pearson(a, b).alias(f"{a}__{b}") for a, b in pairs])
-    cells = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("measure"), F.lit(b).alias("other"), F.col(f"{a}__{b}").alias("r"))
-        for a, b in pairs] + [
-        F.struct(F.lit(b).alias("measure"), F.lit(a).alias("other"), F.col(f"{a}__{b}").alias("r"))
-        for a, b in pairs if a != b])))
+    values = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                       for i, (a, b) in enumerate(pairs)])
+    found = rows.select(F.inline(values)).groupBy("pair").agg(_pearson().alias("r"))
+    names = F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in pairs])
+    named = found.select(F.get(names, F.col("pair")).alias("of"), "r")
+    cells = named.select(F.col("of")[0].alias("measure"), F.col("of")[1].alias("other"), "r").unionByName(
+        named.where(F.col("of")[0] != F.col("of")[1]).select(F.col("of")[1].alias("measure"), F.col("of")[0].alias("other"), "r"))
     spark = rows.sparkSession
     order = spark.createDataFrame([(m, i) for i, m in enumerate(measures)], "measure string, ord int")
     wide = cells.groupBy("measure").pivot("other", measures).agg(F.first("r"))

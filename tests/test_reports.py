@@ -54,6 +54,12 @@ def test_team_summary_rounding_and_order(league):
     assert [(r.team, r.average_points, r.field_goal_pct) for r in rows] == [("AAA", 28.33, 0.528), ("BBB", 28.0, None)]
 
 
+def test_team_summary_joins_one_row_a_player(league):
+    plan = reports.team_summary(league["pgs"], league["players"], league["teams"])._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.rindex("Join Inner"):]
+    assert "Aggregate [player_id" in below_join
+
+
 def test_top_scoring_drops_rows_without_team(league):
     rows = reports.top_scoring(league["pgs"], league["players"], league["teams"], league["games"], 2).collect()
     assert [(r.player, r.points) for r in rows] == [("Ann Lee", 30), ("Bo Ray", 28)]
@@ -97,6 +103,13 @@ def test_correlation_matches_pandas_and_nulls_constants(spark):
     assert got["c"]["c"] is None and got["a"]["c"] is None
 
 
+def test_correlations_need_few_aggregated_columns(spark):
+    """Spark doesn't compile operators of more than 100 columns."""
+    df = spark.createDataFrame([(1.0,) * 5], ", ".join(f"{m} double" for m in stats.MEASURES))
+    plan = stats.correlation_matrix(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert max(line.count("regr_s") for line in plan.splitlines()) <= 6
+
+
 def test_line_fit_matches_numpy(spark):
     rng = np.random.default_rng(5)
     x = rng.uniform(0, 40, 200)
