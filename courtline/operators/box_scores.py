@@ -120,10 +120,20 @@ def latest_landing(keyed: DataFrame, id_col: str) -> DataFrame:
             .drop("__latest", "__place", "__id", "__seq"))
 
 
+def _of_version(rows: DataFrame, versions: DataFrame, version: str) -> DataFrame:
+    """The rows of games that take ``version``.
+
+    Join what is already sorted by game: its order serves the join too. An inner
+    join stays where it is put, while Spark moves a semi join below the sort,
+    which then has to be done twice.
+    """
+    chosen = versions.filter(F.col("version") == version).select("game_id").distinct()
+    return rows.join(chosen, "game_id").withColumn("version", F.lit(version))
+
+
 def _version_rows(feed: DataFrame, id_col: str, versions: DataFrame, version: str) -> DataFrame:
-    chosen = versions.filter(F.col("version") == version).select("game_id", "version")
-    keyed = feed.withColumn("game_id", game_key(F.col(id_col))).join(chosen, "game_id", "left_semi")
-    return latest_landing(keyed, id_col).withColumn("version", F.lit(version))
+    keyed = feed.withColumn("game_id", game_key(F.col(id_col))).where("game_id is not null")
+    return _of_version(latest_landing(keyed, id_col), versions, version)
 
 
 def unify_box_scores(versions: DataFrame, box_trad_v3: DataFrame, box_trad_v2: DataFrame) -> DataFrame:
@@ -206,14 +216,17 @@ def player_game_stats(lines: DataFrame) -> DataFrame:
 
 def _advanced_rows(feed: DataFrame, id_col: str, player_col: str, versions: DataFrame,
                    version: str, which: int) -> DataFrame:
-    rows = _version_rows(feed, id_col, versions, version).filter(F.col(player_col).isNotNull())
-    best = F.struct(
-        "row_seq", *[metric_value(F.col(src[which])).alias(name) for name, src in METRIC_SOURCES.items()]
-    )
-    return (rows.groupBy("game_id", F.col(player_col).alias("player_id"))
-            .agg(F.max_by(best, F.col("row_seq")).alias("m"))
-            .select("game_id", "player_id", *[F.col(f"m.{m}").alias(m) for m in METRICS])
-            .withColumn("version", F.lit(version)))
+    """Each player's row with the highest feed position in the game's latest
+    landing. Rows are sorted once, by game and player. A row without a player
+    only tells when its game landed, and one without a position has no figures."""
+    placed = F.col("row_seq").isNotNull()
+    keyed = feed.select(game_key(F.col(id_col)).alias("game_id"), F.col(player_col).alias("player_id"), "landed_at", "row_seq",
+                        *[F.when(placed, metric_value(F.col(src[which]))).alias(name) for name, src in METRIC_SOURCES.items()])
+    newest = keyed.where("game_id is not null and landed_at is not null").repartition("game_id").groupBy("game_id", "player_id").agg(
+        F.max_by(F.struct("landed_at", *METRICS), F.struct("landed_at", "row_seq")).alias("m"))
+    latest = newest.withColumn("__latest", F.max("m.landed_at").over(Window.partitionBy("game_id"))) \
+        .where((F.col("m.landed_at") == F.col("__latest")) & F.col("player_id").isNotNull())
+    return _of_version(latest.select("game_id", "player_id", *[F.col(f"m.{m}").alias(m) for m in METRICS]), versions, version)
 
 
 def match_advanced_rows(lines: DataFrame, versions: DataFrame, box_adv_v3: DataFrame,

@@ -114,3 +114,18 @@ def test_rows_are_numbered_by_day_game_and_place(spark):
     got = sorted(box_scores.played_lines(unified, games).select("stat_id", "season", "game_id", "row_seq", "minutes_played").collect())
     assert [tuple(r) for r in got] == [(i + 1, *x, 12.5) for i, x in enumerate(
         [("b", 3, 0), ("b", 3, 2), ("a", 1, 0), ("a", 1, 2), ("a", 3, 0), ("a", 3, 2), ("a", 2, 0), ("a", 2, 2)])]
+
+
+def test_advanced_rows_are_sorted_once_and_only_the_latest_landing_counts(spark):
+    """Made-up rows: player 101 is missing from the latest landing, which a row without a player tells of too."""
+    row = lambda person, seq, landed, usage: dict(gameId="0022300001", teamId=1, personId=person, row_seq=seq,
+                                                  usagePercentage=usage, landed_at=at(landed))
+    landed = feeds(spark, box_adv_v3=[row(100, 0, 0, 0.1), row(101, 1, 0, 0.2), row(100, 0, 5, 0.3), row(100, 4, 5, 0.4),
+                                      row(None, 5, 5, 0.5), dict(row(102, 0, 9, 0.6), gameId="0022300002"),
+                                      dict(row(None, 1, 10, 0.7), gameId="0022300002")])
+    versions = spark.createDataFrame([(22300001, "V3"), (22300002, "V3")], "game_id long, version string")
+    lines = spark.createDataFrame([(1, 22300001, 100, "V3", "S"), (2, 22300001, 101, "V3", "S"), (3, 22300002, 102, "V3", "S")],
+                                  "stat_id long, game_id long, player_id long, version string, season string")
+    matched = box_scores.match_advanced_rows(lines, versions, landed.box_adv_v3, landed.box_adv_v2)
+    assert [(r.stat_id, r.usage_rate) for r in matched.collect()] == [(1, 0.4)]
+    assert "row_number" not in matched._jdf.queryExecution().optimizedPlan().toString()
