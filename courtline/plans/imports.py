@@ -10,6 +10,7 @@ integrity checks, and publish them together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from courtline.session import scratch_path, stored
 from courtline.sources import fs
 from courtline.sources.feeds import Feeds
 
+#: Seasons whose tables :func:`history_backfill` builds side by side.
+SEASONS_AT_ONCE = 4
 RESULT_SCHEMA = "table_name string, candidate_rows bigint, violations bigint, published boolean"
 
 
@@ -91,26 +94,32 @@ def history_backfill(feeds: Feeds, target: str, staging: str) -> DataFrame:
     the others published. Results are kept per season next to the tables,
     so a restart skips seasons already published and reports them as before;
     a refused season is tried again.
+
+    Much of a season's import is many short jobs, so the tables of
+    SEASONS_AT_ONCE seasons are built side by side. They are checked and
+    published in order.
     """
     spark = feeds.spark
-    results, of_season = [], None
-    for season in season_values(feeds):
-        season_dir = f"{target}/season={season}"
-        done = f"{season_dir}/_RESULT"
-        if not fs.exists(spark, done):
-            games = stored(games_ops.import_games(feeds.game_log, [season]))
-            if games.isEmpty():
-                continue
-            of_season = of_season or split_by_season(feeds, scratch_path(spark, "season-feeds"))
-            league = build_league(of_season(season), [season], True, False, games=games)
-            rows = gate_and_publish(league.tables(), season_dir, f"{staging}/season={season}")
-            if not all(published for *_, published in rows):  # tried again next time
-                results += [(season, *row) for row in rows]
-                continue
-            fs.write_new(spark, done, "\n".join(f"{n},{r},{v},{p}" for n, r, v, p in rows))
-        for line in (fs.read_text(spark, done) or "").splitlines():
-            n, r, v, p = line.split(",")
-            results.append((season, n, int(r), int(v), p == "True"))
+    done = lambda season: f"{target}/season={season}/_RESULT"
+    seasons, imported = season_values(feeds), {}
+    with ThreadPoolExecutor(SEASONS_AT_ONCE) as pool:
+        waiting = [s for s in seasons if not fs.exists(spark, done(s))]
+        games = dict(zip(waiting, pool.map(lambda s: stored(games_ops.import_games(feeds.game_log, [s])), waiting)))
+        waiting = [s for s in waiting if not games[s].isEmpty()]
+        of_season = split_by_season(feeds, scratch_path(spark, "season-feeds")) if waiting else None
+        leagues = pool.map(lambda s: build_league(of_season(s), [s], True, False, games=games[s]), waiting)
+        for season, league in zip(waiting, leagues):
+            rows = gate_and_publish(league.tables(), f"{target}/season={season}", f"{staging}/season={season}")
+            if all(published for *_, published in rows):  # else tried again next time
+                fs.write_new(spark, done(season), "\n".join(f"{n},{r},{v},{p}" for n, r, v, p in rows))
+            imported[season] = rows
+    results = []
+    for season in seasons:
+        rows = imported.get(season)
+        if rows is None:
+            lines = [line.split(",") for line in (fs.read_text(spark, done(season)) or "").splitlines()]
+            rows = [(n, int(r), int(v), p == "True") for n, r, v, p in lines]
+        results += [(season, *row) for row in rows]
     return spark.createDataFrame(
         results, "season string, table_name string, candidate_rows bigint, violations bigint, published boolean")
 

@@ -131,6 +131,21 @@ def test_backfill_skips_published_seasons_and_retries_refused_ones(spark, data_d
     assert tried == ["2022-23", "2023-24", "2022-23"]
 
 
+def test_backfill_builds_seasons_side_by_side(spark, data_dir, monkeypatch, tmp_path):
+    from threading import Barrier
+    from types import SimpleNamespace
+
+    from courtline.plans import imports
+    from courtline.sources.feeds import Feeds
+
+    both = Barrier(2, timeout=60)  # fails unless two seasons wait at once
+    monkeypatch.setattr(imports, "season_values", lambda feeds: ["2022-23", "2023-24"])
+    monkeypatch.setattr(imports, "build_league", lambda *args, **more: both.wait() + 1 and SimpleNamespace(tables=dict))
+    monkeypatch.setattr(imports, "gate_and_publish", lambda tables, target, staging: [("games", 1, 0, True)])
+    rows = imports.history_backfill(Feeds(spark, str(data_dir / "sf0.001")), f"{tmp_path}/out", f"{tmp_path}/stage").collect()
+    assert [(r.season, r.published) for r in rows] == [("2022-23", True), ("2023-24", True)]
+
+
 def test_csv_fields_written_by_another_program(spark, tmp_path):
     import csv
 
