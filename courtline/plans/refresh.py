@@ -22,7 +22,7 @@ from courtline.operators import box_scores, games as games_ops, injuries, metric
 from courtline.plans import quarantine, storage
 from courtline.plans.incremental import GAME_FEEDS, newly_landed
 from courtline.plans.upsert import RUN, GameChangeLog
-from courtline.session import scratch_path
+from courtline.session import scratch_path, stored
 from courtline.sources import fs
 from courtline.sources.feeds import Feeds
 
@@ -69,11 +69,12 @@ class LeagueRefresh:
 
     def _results(self, subset: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Games, played rows and matched advanced rows of the touched games.
-        A row is known by its game and place in the feed."""
-        games = games_ops.import_games(subset["game_log"], self.seasons)
-        versions = box_scores.select_box_scores(games, subset["box_trad_v3"], subset["box_trad_v2"], subset["box_adv_v3"])
+        A row is known by its game and place in the feed. What several results
+        are made from is stored once."""
+        games = stored(games_ops.import_games(subset["game_log"], self.seasons))
+        versions = stored(box_scores.select_box_scores(games, subset["box_trad_v3"], subset["box_trad_v2"], subset["box_adv_v3"]))
         unified = box_scores.unify_box_scores(versions, subset["box_trad_v3"], subset["box_trad_v2"])
-        lines = box_scores.played_lines(unified, games, numbered=False)
+        lines = stored(box_scores.played_lines(unified, games, numbered=False))
         matched = box_scores.match_advanced_rows(lines.withColumn("stat_id", F.col("row_seq")), versions,
                                                  subset["box_adv_v3"], subset["box_adv_v2"])
         return {"games": games, "lines": lines.select(*LINES.fieldNames()),

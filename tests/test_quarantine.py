@@ -8,6 +8,7 @@ import pytest
 from courtline import jobs, schemas
 from courtline.operators import checks
 from courtline.plans import quarantine, storage
+from courtline.plans.incremental import GAME_FEEDS
 from courtline.plans.league import league_tables_sql
 from courtline.plans.refresh import LeagueRefresh
 from feedrows import at, feeds, game_rows
@@ -81,3 +82,13 @@ def test_runs_add_up_and_later_rows_mend_earlier_ones(spark, tmp_path):
     assert job.run(whole) == []
     counts = {r.table_name: tuple(r)[1:] for r in quarantine.row_counts(job.tables(), job.held()).collect()}
     assert counts["games"] == (2, 0) and counts["teams"] == (2, 0)
+
+
+def test_refreshed_results_are_worked_out_once(spark, tmp_path):
+    """Games, played rows and advanced rows come from shared steps, which are stored."""
+    landed = feeds(spark, game_log=game_rows("0022300001", 1, 2, 101.0, 99.0))
+    results = LeagueRefresh(spark, str(tmp_path))._results({name: landed.table(name) for name in GAME_FEEDS})
+    assert results["games"].count() == 1
+    for name in ("games", "lines"):
+        plan = results[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and "Join" not in plan
