@@ -15,9 +15,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.near import near_rows
 from courtline.llm import parts as P
 from courtline.llm import textarrays as T
 from courtline.llm.chosen_path import shingle_sets
@@ -26,7 +27,7 @@ from courtline.session import scratch_path
 
 #: Shingles are counted in 2**SLOT_BITS slots, by which they are ordered.
 SLOT_BITS = 18
-#: Groups with one prefix shingle that one task compares.
+#: Groups of one run that one task compares.
 RUN = 4096
 #: Shingles of the documents that one task compares.
 BLOCK = 1 << 21
@@ -191,12 +192,12 @@ def _similar_groups(rows: pa.Table, percent: int) -> pa.Table:
     """Groups of each run that may link. Two sets have no more in common than
     what their prefixes share, plus what the shorter rest holds after the last
     shared shingle, or what follows on one of the prefixes."""
-    rows = rows.sort_by([("shingle", "ascending"), ("group_id", "ascending")])
+    rows = rows.sort_by([("run", "ascending"), ("group_id", "ascending")])
     ids, n = rows["group_id"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
     beyond = -(-percent * n // 100) - 1
     (values, sizes), places = _flat(rows["shared"]), _flat(rows["places"])[0].astype(np.int64)
     start, found = np.append(0, np.cumsum(sizes)), []
-    at = np.append(np.flatnonzero(P.starts_group(rows["shingle"].to_numpy())), len(ids))
+    at = np.append(np.flatnonzero(P.starts_group(rows["run"].to_numpy())), len(ids))
 
     def alike(both: np.ndarray, here: np.ndarray, there: np.ndarray, i: np.ndarray, k: np.ndarray) -> np.ndarray:
         most = np.minimum(np.minimum(n[i] - here, n[k] - there), np.maximum(beyond[i], beyond[k]))
@@ -224,25 +225,42 @@ def _by_task(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("task", F.pmod(F.xxhash64(*keys), F.lit(n))).repartition(n, "task").groupBy("task")
 
 
+def prefix_runs(groups: DataFrame, percent: int) -> DataFrame:
+    """(shingle, place, group_id, n, run, groups, members) of the groups that
+    share a prefix shingle with others of near sizes.
+
+    In order of size, the groups of a shingle fall into runs wherever the next
+    one is too large to link to the one before. Most shingles have one group, so
+    they are shuffled once and dropped where they arrive.
+    """
+    single = groups.select("group_id", F.col("n").cast("long").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    by_size = Window.partitionBy("shingle").orderBy("n", "group_id")
+    near = lambda smaller, larger: F.coalesce(100 * smaller >= percent * larger, F.lit(False))
+    met = single.withColumns({"follows": near(F.lag("n").over(by_size), F.col("n")),
+                              "leads": near(F.col("n"), F.lead("n").over(by_size))}).where("follows or leads")
+    begun = F.count_if(~F.col("follows")).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    own = Window.partitionBy("shingle", "begun")
+    return met.withColumn("begun", begun).select(
+        "shingle", "place", "group_id", "n", F.xxhash64("shingle", "begun").alias("run"),
+        F.count("*").over(own).alias("groups"), F.bit_xor(F.xxhash64("group_id")).over(own).alias("members"))
+
+
 def group_families(rows: DataFrame, percent: int) -> DataFrame:
     """(node, label) of the groups that may hold links to others."""
     groups = rows.where("n_shingles > 0").groupBy("group_id").agg(
-        F.first("n_shingles").cast("int").alias("n"), F.first("prefix").alias("prefix"))
-    # one shuffle serves both the counts and the join
-    single = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle")).repartition("shingle")
-    runs = single.groupBy("shingle").agg(F.count("*").alias("groups"), F.bit_xor(F.xxhash64("group_id")).alias("members")).where("groups > 1")
-    runs = _staged(single.join(runs, "shingle"), "prefix-runs")
+        F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    runs = _staged(prefix_runs(groups, percent), "prefix-runs")
     of = F.collect_list(F.struct("shingle", (F.col("place") + 1).alias("place")))
     shared = runs.groupBy("group_id").agg(of.alias("of")).select(
         "group_id", F.col("of.shingle").alias("shared"), F.col("of.place").alias("places"))
     # copies share many shingles: runs of the same groups are compared once
-    first = _staged(runs.where(F.col("groups") <= RUN).groupBy("groups", "members").agg(F.min("shingle").alias("shingle"))
-                    .select("shingle"), "different-runs")
-    links = _by_task(runs.join(first, "shingle", "left_semi").select("shingle", "group_id", "n").join(shared, "group_id"), "shingle") \
+    first = _staged(runs.where(F.col("groups") <= RUN).groupBy("groups", "members").agg(F.min("run").alias("run"))
+                    .select("run"), "different-runs")
+    links = _by_task(runs.join(first, "run", "left_semi").select("run", "group_id", "n").join(shared, "group_id"), "run") \
         .applyInArrow(lambda t: _similar_groups(t, percent), "u long, v long")
     # a longer run is one family as it stands
-    long = runs.where(F.col("groups") > RUN).select("shingle", "group_id")
-    crowds = long.join(long.groupBy("shingle").agg(F.min("group_id").alias("v")), "shingle")
+    long = runs.where(F.col("groups") > RUN).select("run", "group_id")
+    crowds = long.join(long.groupBy("run").agg(F.min("group_id").alias("v")), "run")
     return connected(_staged(links.unionByName(crowds.select(F.col("group_id").alias("u"), "v")), "group-links"))
 
 
@@ -272,6 +290,8 @@ def _linked_members(rows: pa.Table, size: int, percent: int) -> pa.Table:
 def _compared(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links among the members of each block, by the texts that they name."""
     wanted = _staged(members.select("family", "block", "set_id", "text_id", "id"), "wanted-texts")
+    # most texts are not wanted, and are left out before the join moves them
+    docs = near_rows(docs, F.col("text_id"), wanted.select("text_id"))
     # rows that repeat a text have one set
     found = docs.where("doc_id is not null").join(
         wanted.withColumnRenamed("id", "doc_id"), ["text_id", "doc_id"]).select("family", "block", "set_id", "text")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.near import near_rows
 from courtline.functions.ordering import running_total, sequence_number
 from courtline.functions.text import (
     counter_value,
@@ -49,9 +50,6 @@ METRIC_SOURCES = {
     "defensive_rating": ("defensiveRating", "DEF_RATING"),
 }
 
-#: Bits by which :func:`near_games` knows the games that it keeps.
-SLOTS = 1 << 23
-
 UNIFIED_COLUMNS = (
     ["game_id", "row_seq", "version", "team_id", "player_id", "first_name", "last_name",
      "position", "minutes_text"] + COUNTERS
@@ -85,20 +83,8 @@ def select_box_scores(games: DataFrame, box_trad_v3: DataFrame, box_trad_v2: Dat
 
 
 def near_games(feed: DataFrame, id_col: str, games: DataFrame) -> DataFrame:
-    """The rows of ``feed`` without most of those of games outside ``games``.
-
-    Games are hashed to SLOTS bits, which fit in every task however many games
-    there are. Joining and sorting by game then moves only rows whose bit is
-    set. Some of them may belong to other games, so an exact join must follow.
-    """
-    slot = F.pmod(F.xxhash64(game_key(F.col(id_col))), F.lit(SLOTS))
-    own = games.select(F.pmod(F.xxhash64("game_id"), F.lit(SLOTS)).alias("__slot"))
-    taken = own.groupBy(F.shiftright("__slot", 6).alias("__word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(__slot & 63 as int)))").alias("__bits"))
-    return (feed.withColumn("__slot", slot).withColumn("__word", F.shiftright("__slot", 6))
-            .join(F.broadcast(taken), "__word")
-            .where(F.getbit("__bits", F.col("__slot").bitwiseAND(F.lit(63)).cast("int")) == 1)
-            .select(*feed.columns))
+    """The rows of ``feed`` without most of those of games outside ``games``."""
+    return near_rows(feed, game_key(F.col(id_col)), games.select("game_id"))
 
 
 def latest_landing(keyed: DataFrame, id_col: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_finds_every_link(spark, monkeypatch, run, block):
 
 def test_empty_table(spark):
     assert shingle_groups.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_groups_of_other_sizes_are_left_out(spark):
+    """A shingle leads to comparisons only among groups of near sizes."""
+    groups = spark.createDataFrame([(1, 100, [7, 8]), (2, 90, [7, 9]), (3, 40, [7]), (4, 36, [9, 7]), (5, 10, [7, 8]), (6, 500, [6])],
+                                   "group_id long, n long, prefix array<long>")
+    runs = {}
+    for r in shingle_groups.prefix_runs(groups, 85).collect():
+        runs.setdefault((r.shingle, r.run), set()).add((r.group_id, r.place, r.groups))
+    assert sorted(map(sorted, runs.values())) == [[(1, 0, 2), (2, 0, 2)], [(3, 0, 2), (4, 1, 2)]]
