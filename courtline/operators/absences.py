@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.text import strip_ws
+from courtline.session import stored
 
 
 def _with_team(reports: DataFrame, lines: DataFrame) -> DataFrame:
@@ -30,17 +31,24 @@ def _with_team(reports: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select("report.*", F.when(F.col("day").isNotNull(), F.coalesce("last", "first"))["team_id"].alias("team_id"))
 
 
+def team_days(team_games: DataFrame) -> DataFrame:
+    """How many games each team had on each day, and how many with a box score."""
+    return team_games.groupBy("team_id", "month", "game_date").agg(
+        F.count("*").alias("n"), F.count_if("boxed").alias("n_boxed"))
+
+
 def injury_games_missed(typed: DataFrame, lines: DataFrame, games: DataFrame, versions: DataFrame) -> DataFrame:
     """For each report marked out: the team's games from the report's date to
     the day before the expected return, those in which the player did play, and
     those missed. A game without a box score counts for the team only.
 
-    Reports and games meet by team and month, so that neither a team nor a long
-    absence has to be compared with all games.
+    A report meets its team's days, not its games, and of the games only those
+    that its player played, month by month. So neither more games a day nor a
+    long absence makes it meet all games.
     """
     out = typed.where(F.lower(strip_ws(F.col("status"))) == "out").select(
         "injury_id", "player_id", "report_date", "expected_return_date")
-    reports = _with_team(out, lines)
+    reports = stored(_with_team(out, lines))
     month = lambda day: F.trunc(day, "month")
     team_games = games.select("game_id", "game_date", F.explode(F.array_distinct(F.array("home_team_id", "away_team_id"))).alias("team_id")) \
         .where("game_date is not null").join(versions.select("game_id", F.col("version").isNotNull().alias("boxed")), "game_id") \
@@ -51,11 +59,17 @@ def injury_games_missed(typed: DataFrame, lines: DataFrame, games: DataFrame, ve
     spans = reports.where(F.col("team_id").isNotNull() & (begin <= end)).select(
         "injury_id", "player_id", "team_id", "report_date", "expected_return_date",
         F.explode(F.sequence(month(begin), month(end), F.expr("interval 1 month"))).alias("month"))
-    within = spans.join(team_games, ["team_id", "month"]).where("game_date >= report_date and game_date < expected_return_date")
-    played = lines.select("player_id", "game_id", F.lit(True).alias("played")).distinct()
-    counts = within.join(played, ["player_id", "game_id"], "left").groupBy("injury_id").agg(
-        F.count("*").alias("n"), F.count("played").alias("played"),
-        F.count_if(F.col("boxed") & F.col("played").isNull()).alias("missed"))
+    within = "game_date >= report_date and game_date < expected_return_date"
+    of_team = spans.join(team_days(team_games), ["team_id", "month"]).where(within).groupBy("injury_id").agg(
+        F.sum("n").alias("n"), F.sum("n_boxed").alias("n_boxed"))
+    # one shuffle serves both the distinct rows and the join
+    played = lines.select("player_id", "game_id", "game_date", month(F.col("game_date")).alias("month")) \
+        .repartition("player_id", "month").distinct()
+    of_player = spans.join(played, ["player_id", "month"]).where(within) \
+        .join(team_games.select("game_id", "game_date", "team_id", "boxed"), ["game_id", "game_date", "team_id"]) \
+        .groupBy("injury_id").agg(F.count("*").alias("played"), F.count_if("boxed").alias("played_boxed"))
+    counts = of_team.join(of_player, "injury_id", "left").select(
+        "injury_id", "n", "played", (F.col("n_boxed") - F.coalesce("played_boxed", F.lit(0))).alias("missed"))
     known = F.col("team_id").isNotNull() & F.col("report_date").isNotNull() & F.col("expected_return_date").isNotNull()
     figure = lambda name: F.when(known, F.coalesce(name, F.lit(0)))
     return reports.join(counts, "injury_id", "left").select(
